@@ -19,10 +19,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# One octet 0-255, leading zeros allowed: validated by the pattern itself, so
+# the numeric parts can be cast without range checks or overflow.
+_OCTET = r"0*(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# A prefix length 0-32, leading zeros allowed.
+_PREFIX = r"0*(?:3[0-2]|[12]?\d)"
 # Full-match patterns; ``\z`` anchors at the true end (``$`` would also accept a
-# trailing newline).
-ADDRESS_PATTERN = r"^(\d+)\.(\d+)\.(\d+)\.(\d+)\z"
-CIDR_PATTERN = r"^(\d+)\.(\d+)\.(\d+)\.(\d+)/(\d+)\z"
+# trailing newline) and ``\d`` matches ASCII digits only.
+ADDRESS_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+CIDR_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}/{_PREFIX}\z"
 
 MAX_USABLE_PREFIX = 30
 
@@ -31,42 +36,40 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _octet_key(text: Column, pattern: str) -> Column:
-    """Numeric key of the four leading octet groups of ``pattern``, or null.
-
-    Each octet is parsed with ``try_cast`` so absurdly long digit strings become
-    null instead of raising; anything above 255 also makes the key null.
-    """
-    octets = [F.regexp_extract(text, pattern, i).try_cast("bigint") for i in range(1, 5)]
-    in_range = None
-    for o in octets:
-        cond = o.isNotNull() & (o <= 255)
-        in_range = cond if in_range is None else (in_range & cond)
-    key = octets[0] * F.lit(16777216) + octets[1] * F.lit(65536) + octets[2] * F.lit(256) + octets[3]
-    return F.when(text.rlike(pattern) & in_range, key)
+def dotted_key(text: Column | str) -> Column:
+    """Key of text already known to be four dot-separated numbers 0-255."""
+    text = _col(text)
+    parts = [
+        F.substring_index(text, ".", 1),
+        F.substring_index(F.substring_index(text, ".", 2), ".", -1),
+        F.substring_index(F.substring_index(text, ".", 3), ".", -1),
+        F.substring_index(text, ".", -1),
+    ]
+    a, b, c, d = (p.cast("bigint") for p in parts)
+    return a * F.lit(16777216) + b * F.lit(65536) + c * F.lit(256) + d
 
 
 def ipv4_key(address: Column | str) -> Column:
     """The bigint key of a dotted IPv4 address, null when it is not valid."""
-    return _octet_key(_col(address), ADDRESS_PATTERN)
+    text = _col(address)
+    return F.when(text.rlike(ADDRESS_PATTERN), dotted_key(text))
 
 
 def is_valid_ipv4(address: Column | str) -> Column:
     """True for a valid dotted IPv4 address, false otherwise (null input gives false)."""
-    return F.coalesce(ipv4_key(address).isNotNull(), F.lit(False))
+    return F.coalesce(_col(address).rlike(ADDRESS_PATTERN), F.lit(False))
 
 
 def cidr_prefix(network: Column | str) -> Column:
-    """Prefix length of a well-formed CIDR string, null when malformed."""
+    """Prefix length 0-32 of a well-formed CIDR string, null when malformed."""
     text = _col(network)
-    prefix = F.regexp_extract(text, CIDR_PATTERN, 5).try_cast("int")
-    ok = text.rlike(CIDR_PATTERN) & (_octet_key(text, CIDR_PATTERN).isNotNull())
-    return F.when(ok & prefix.between(0, 32), prefix)
+    return F.when(text.rlike(CIDR_PATTERN), F.substring_index(text, "/", -1).cast("int"))
 
 
 def cidr_address(network: Column | str) -> Column:
-    """Numeric key of the address part of a CIDR string (host bits kept), or null."""
-    return _octet_key(_col(network), CIDR_PATTERN)
+    """Numeric key of the address part of a well-formed CIDR string (host bits kept)."""
+    text = _col(network)
+    return F.when(text.rlike(CIDR_PATTERN), dotted_key(F.substring_index(text, "/", 1)))
 
 
 def block_size(prefix: Column) -> Column:

@@ -20,22 +20,25 @@ nested loop.  The lookup here is built in three Spark steps:
 3. ``attach_country``: purchases join the segments on bucket equality plus
    ``BETWEEN``.  Segments are disjoint, so no purchase is ever duplicated.
 
-The lookup is broadcast only behind a size check: an upper bound on its row
-count is computed from the network table (one small aggregate) and compared
-with ``broadcast_row_limit``.  Beyond it the join shuffles on the bucket and
-adaptive execution splits a hot bucket on the purchase side.
+The lookup is broadcast only behind a size check: it is persisted, counted
+exactly and compared with ``broadcast_row_limit``.  Beyond it the join
+shuffles on the bucket and adaptive execution splits a hot bucket on the
+purchase side.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.ipv4 import (
+    ADDRESS_PATTERN,
     MAX_USABLE_PREFIX,
     block_base,
     cidr_address,
     cidr_prefix,
+    dotted_key,
     host_high,
     host_low,
     ipv4_key,
@@ -277,11 +280,10 @@ def _merge_runs(segs: DataFrame, partition: list[str]) -> DataFrame:
 def location_segments(networks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """The lookup table: ``bucket, seg_low, seg_high, country_name``.
 
-    Segments are disjoint, lie inside one bucket each, and touching segments of
-    one country inside a bucket are merged.
+    Segments are disjoint and each lies inside one bucket; every address of a
+    segment has the segment's country.
     """
-    nodes = range_nodes(networks)
-    return _merge_runs(_winning_segments(nodes, bucket_bits), ["bucket"])
+    return _winning_segments(range_nodes(networks), bucket_bits)
 
 
 def collapse_network_ranges(networks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
@@ -292,7 +294,7 @@ def collapse_network_ranges(networks: DataFrame, bucket_bits: int = DEFAULT_BUCK
     per bucket (2^(33 - bucket_bits) in all), so that final merge works on a
     table whose size is bounded by the address space, not by the data.
     """
-    segs = location_segments(networks, bucket_bits)
+    segs = _merge_runs(location_segments(networks, bucket_bits), ["bucket"])
     b = bucket_bits
     touches = (F.col("seg_low") == F.shiftleft(F.col("bucket"), b)) | (
         F.col("seg_high") == F.shiftleft(F.col("bucket") + F.lit(1), b) - F.lit(1)
@@ -304,17 +306,64 @@ def collapse_network_ranges(networks: DataFrame, bucket_bits: int = DEFAULT_BUCK
     )
 
 
-def lookup_row_bound(networks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> int:
-    """A proven upper bound on the rows of ``location_segments``.
+FINE_BITS = 8
+MAX_SEGMENTS_PER_BUCKET = 8
+
+
+def _lookup_keys(
+    networks: DataFrame, bucket_bits: int, max_segments_per_bucket: int
+) -> tuple[DataFrame, DataFrame]:
+    """Key the segments for the join and list the buckets keyed finely.
 
-    Each usable row contributes at most two cut points plus one piece per
-    bucket it touches; segments never outnumber cut points.
+    A bucket holding more than ``max_segments_per_bucket`` segments is
+    re-keyed by its ``2^FINE_BITS``-address sub-buckets, so a probe compares
+    against few segments even where small blocks crowd together.  Keys of the
+    two levels never collide: coarse keys are bucket numbers (< 2^(32-bits)),
+    fine keys are offset past them.
     """
-    r = network_ranges(networks)
-    b = bucket_bits
-    spans = F.shiftright(F.col("high_ip"), b) - F.shiftright(F.col("low_ip"), b) + F.lit(3)
-    total = r.agg(F.coalesce(F.sum(spans), F.lit(0)).alias("n")).first()["n"]
-    return int(total)
+    segs = location_segments(networks, bucket_bits)
+    dense = (
+        segs.groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > max_segments_per_bucket)
+        .select("bucket")
+    )
+    offset = F.lit(1 << (32 - bucket_bits))
+    coarse = segs.join(dense, "bucket", "left_anti").select(
+        F.col("bucket").alias("key"), "seg_low", "seg_high", "country_name"
+    )
+    fine = (
+        segs.join(dense, "bucket", "left_semi")
+        .withColumn("_sub", F.explode(F.sequence(F.shiftright("seg_low", FINE_BITS), F.shiftright("seg_high", FINE_BITS))))
+        .select(
+            (offset + F.col("_sub")).alias("key"),
+            F.greatest(F.col("seg_low"), F.shiftleft(F.col("_sub"), FINE_BITS)).alias("seg_low"),
+            F.least(F.col("seg_high"), F.shiftleft(F.col("_sub") + F.lit(1), FINE_BITS) - F.lit(1)).alias("seg_high"),
+            "country_name",
+        )
+    )
+    return coarse.unionByName(fine), dense
+
+
+def location_lookup(
+    networks: DataFrame,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    max_segments_per_bucket: int = MAX_SEGMENTS_PER_BUCKET,
+) -> tuple[DataFrame, DataFrame, bool]:
+    """The persisted lookup, the finely keyed buckets, and whether both broadcast.
+
+    Both tables are persisted (memory, spilling to disk; lost blocks are rebuilt
+    from lineage) and counted exactly, so the broadcast decision rests on real
+    sizes.  The dense-bucket list can never exceed ``2^(32 - bucket_bits)`` rows.
+    Spark's cache manager matches later plans over the same network table to
+    these entries, so several reports in one session share one build.
+    """
+    lookup, dense = _lookup_keys(networks, bucket_bits, max_segments_per_bucket)
+    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    dense = dense.persist(StorageLevel.MEMORY_AND_DISK)
+    small = lookup.count() <= broadcast_row_limit and dense.count() <= broadcast_row_limit
+    return lookup, dense, small
 
 
 def attach_country(
@@ -333,14 +382,29 @@ def attach_country(
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    segs = location_segments(networks, bucket_bits)
-    if lookup_row_bound(networks, bucket_bits) <= broadcast_row_limit:
-        segs = F.broadcast(segs)
-    keyed = purchases.withColumn("_ip", ipv4_key(address)).withColumn(
-        "_bucket", F.shiftright(F.col("_ip"), bucket_bits)
+    lookup, dense, small = location_lookup(networks, bucket_bits, broadcast_row_limit)
+    if small:
+        lookup, dense = F.broadcast(lookup), F.broadcast(dense)
+    if how == "inner":
+        # Filter on the pattern once; the key of valid text needs no CASE, so
+        # the join's inferred not-null filter stays cheap.
+        keyed = purchases.where(F.col(address).rlike(ADDRESS_PATTERN)).withColumn("_ip", dotted_key(address))
+    else:
+        keyed = purchases.withColumn("_ip", ipv4_key(address))
+    marks = dense.select(F.col("bucket").alias("_bucket"), F.lit(True).alias("_fine"))
+    keyed = keyed.withColumn("_bucket", F.shiftright(F.col("_ip"), bucket_bits)).join(marks, "_bucket", "left")
+    probe = F.when(
+        F.col("_fine"), F.lit(1 << (32 - bucket_bits)) + F.shiftright(F.col("_ip"), FINE_BITS)
+    ).otherwise(F.col("_bucket"))
+    keyed = keyed.withColumn("_key", probe)
+    lookup = lookup.select(
+        F.col("key").alias("_lkey"),
+        F.col("seg_low").alias("_llow"),
+        F.col("seg_high").alias("_lhigh"),
+        F.col("country_name").alias("_lcountry"),
     )
-    cond = (keyed["_bucket"] == segs["bucket"]) & keyed["_ip"].between(segs["seg_low"], segs["seg_high"])
-    return keyed.join(segs, cond, how).select(*purchases.columns, segs["country_name"])
+    cond = (F.col("_key") == F.col("_lkey")) & F.col("_ip").between(F.col("_llow"), F.col("_lhigh"))
+    return keyed.join(lookup, cond, how).select(*purchases.columns, F.col("_lcountry").alias("country_name"))
 
 
 def locate_purchases(purchases: DataFrame, networks: DataFrame, **kw) -> DataFrame:
