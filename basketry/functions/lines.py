@@ -43,7 +43,7 @@ def _col(c: Column | str) -> Column:
 
 def split_fields(line: Column | str) -> Column:
     """The line's fields as an array, trailing empty fields removed."""
-    return F.split(F.regexp_replace(_col(line), r",+\z", ""), ",")
+    return F.split(F.rtrim(_col(line), F.lit(",")), ",")
 
 
 def field(fields: Column, position: int) -> Column:

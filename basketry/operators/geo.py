@@ -309,6 +309,9 @@ def collapse_network_ranges(networks: DataFrame, bucket_bits: int = DEFAULT_BUCK
 FINE_BITS = 8
 MAX_SEGMENTS_PER_BUCKET = 8
 
+# Lookups built in this process, by application, network plan and settings.
+_LOOKUPS: dict[tuple, tuple[DataFrame, DataFrame, bool]] = {}
+
 
 def _lookup_keys(
     networks: DataFrame, bucket_bits: int, max_segments_per_bucket: int
@@ -356,16 +359,36 @@ def location_lookup(
     Both tables are persisted (memory, spilling to disk; lost blocks are rebuilt
     from lineage) and counted exactly, so the broadcast decision rests on real
     sizes.  The dense-bucket list can never exceed ``2^(32 - bucket_bits)`` rows.
-    Spark's cache manager matches later plans over the same network table to
-    these entries, so several reports in one session share one build.
+    Like Spark's own cache, the build is reused for any later network table
+    with the same plan in the same application, so several reports in one
+    session share one build and one size check; ``clear_location_lookups``
+    forgets them.
     """
+    memo_key = (
+        networks.sparkSession.sparkContext.applicationId,
+        networks.semanticHash(),
+        bucket_bits,
+        broadcast_row_limit,
+        max_segments_per_bucket,
+    )
+    if memo_key in _LOOKUPS:
+        return _LOOKUPS[memo_key]
     lookup, dense = _lookup_keys(networks, bucket_bits, max_segments_per_bucket)
     lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     dense = dense.persist(StorageLevel.MEMORY_AND_DISK)
     small = lookup.count() <= broadcast_row_limit and dense.count() <= broadcast_row_limit
+    _LOOKUPS[memo_key] = (lookup, dense, small)
     return lookup, dense, small
 
 
+def clear_location_lookups() -> None:
+    """Drop the persisted lookups built in this process (e.g. after the network table changed)."""
+    for lookup, dense, _ in _LOOKUPS.values():
+        lookup.unpersist()
+        dense.unpersist()
+    _LOOKUPS.clear()
+
+
 def attach_country(
     purchases: DataFrame,
     networks: DataFrame,
