@@ -354,7 +354,7 @@ def location_lookup(
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
     max_segments_per_bucket: int = MAX_SEGMENTS_PER_BUCKET,
 ) -> tuple[DataFrame, DataFrame, bool]:
-    """The persisted lookup, the finely keyed buckets, and whether both broadcast.
+    """The persisted lookup, the finely keyed buckets, and whether the lookup broadcasts.
 
     Both tables are persisted (memory, spilling to disk; lost blocks are rebuilt
     from lineage) and counted exactly, so the broadcast decision rests on real
@@ -376,7 +376,7 @@ def location_lookup(
     lookup, dense = _lookup_keys(networks, bucket_bits, max_segments_per_bucket)
     lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     dense = dense.persist(StorageLevel.MEMORY_AND_DISK)
-    small = lookup.count() <= broadcast_row_limit and dense.count() <= broadcast_row_limit
+    small = lookup.count() <= broadcast_row_limit
     _LOOKUPS[memo_key] = (lookup, dense, small)
     return lookup, dense, small
 
@@ -407,7 +407,9 @@ def attach_country(
         raise ValueError("how must be 'left' or 'inner'")
     lookup, dense, small = location_lookup(networks, bucket_bits, broadcast_row_limit)
     if small:
-        lookup, dense = F.broadcast(lookup), F.broadcast(dense)
+        lookup = F.broadcast(lookup)
+    # The dense-bucket list has at most one row per bucket: always broadcast.
+    dense = F.broadcast(dense)
     if how == "inner":
         # Filter on the pattern once; the key of valid text needs no CASE, so
         # the join's inferred not-null filter stays cheap.

@@ -120,19 +120,18 @@ def duplicate_purchases(purchases: DataFrame) -> DataFrame:
 def category_share(purchases: DataFrame) -> DataFrame:
     """Each category's fraction of all purchases and of all spend.
 
-    Totals include rows with null category; each is a scalar subquery that
-    Spark evaluates once and inlines as a constant.
+    One aggregate per category, the null category included, carries
+    everything: the totals are sums over that small table (scalar subqueries
+    that reuse its exchange), so the log is scanned once.
     """
-    all_rows = purchases.select(F.count(F.lit(1))).scalar()
-    all_spend = purchases.select(F.sum("product_price")).scalar()
-    per = purchases.where(F.col("category").isNotNull()).groupBy("category").agg(
-        agg.row_count("_rows"), agg.exact_spend(name="_spend")
-    )
+    per = purchases.groupBy("category").agg(agg.row_count("_rows"), F.sum("product_price").alias("_spend"))
+    all_rows = per.select(F.sum("_rows")).scalar()
+    all_spend = per.select(F.sum("_spend")).scalar()
     spend_share = F.when(
         all_spend.isNotNull() & (all_spend != 0),
-        F.col("_spend").cast("double") / all_spend.cast("double"),
+        F.coalesce(F.col("_spend"), F.lit(0)).cast("double") / all_spend.cast("double"),
     )
-    return per.select(
+    return per.where(F.col("category").isNotNull()).select(
         "category",
         (F.col("_rows") / all_rows).cast("double").alias("purchase_share"),
         spend_share.alias("spend_share"),

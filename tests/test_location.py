@@ -239,10 +239,16 @@ def test_located_purchases_plan_has_no_nested_loop_or_python(purchases, networks
     geo.clear_location_lookups()
 
 
-def test_shuffled_join_when_lookup_is_large(purchases, networks):
-    geo.clear_location_lookups()
-    df = geo.locate_purchases(purchases, networks, broadcast_row_limit=0)
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" not in plan.lower() or "strategy=broadcast" not in plan.lower()
+def test_lookup_broadcast_only_under_the_limit(purchases, networks):
+    """The lookup is hinted for broadcast only under the limit; the bounded dense list always is."""
+
+    def hints(limit):
+        geo.clear_location_lookups()
+        df = geo.locate_purchases(purchases, networks, broadcast_row_limit=limit)
+        return df._jdf.queryExecution().analyzed().toString().count("strategy=broadcast"), df
+
+    assert hints(geo.BROADCAST_ROW_LIMIT)[0] == 2
+    n, df = hints(0)
+    assert n == 1
     assert df.where(F.col("country_name").isNull()).count() == 0
     geo.clear_location_lookups()

@@ -88,3 +88,14 @@ def test_publish_run_is_idempotent(spark, tmp_path):
     publish_run(report, table, "r2")  # rerun after a partial attempt
     rows = read_table(spark, table).groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()
     assert sorted((r["run_id"], r["n"]) for r in rows) == [("r1", 2), ("r2", 2)]
+
+
+def test_network_table_from_text(spark, tmp_path):
+    from basketry.sources.logs import read_network_lines
+
+    # Invented network file: a country name with a comma is cut at it.
+    path = tmp_path / "nets" / "a" / "countries.csv"
+    path.parent.mkdir(parents=True)
+    path.write_text("10.1.0.0/16,aa,Alpha\n192.168.1.0/24,bb,Beta, Republic of\n")
+    got = sorted(map(tuple, read_network_lines(spark, str(tmp_path / "nets")).collect()))
+    assert got == [("10.1.0.0/16", "aa", "Alpha"), ("192.168.1.0/24", "bb", "Beta")]
