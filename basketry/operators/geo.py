@@ -121,15 +121,28 @@ def range_nodes(networks: DataFrame) -> DataFrame:
     )
 
 
-def _enclosing_candidates(df: DataFrame, low: str, prefix: Column, inclusive: bool) -> DataFrame:
+def present_prefixes(ranges: DataFrame) -> list[int]:
+    """The distinct prefix lengths of usable ranges: at most 31 values (0-30)."""
+    return sorted(r["prefix"] for r in ranges.select("prefix").distinct().collect())
+
+
+def _enclosing_candidates(
+    df: DataFrame, low: str, prefix: Column, inclusive: bool, prefixes: list[int] | None = None
+) -> DataFrame:
     """Explode each row over the prefix lengths q of blocks that could hold it.
 
-    ``_q`` runs over 0..prefix-1 (or 0..prefix when ``inclusive``) and ``_qbase``
-    is the network address of the length-q block containing ``low``.
+    ``_q`` runs over the listed ``prefixes`` (all of 0-30 when not given) up to
+    ``prefix - 1``, or up to ``prefix`` when ``inclusive``; ``_qbase`` is the
+    network address of the length-q block containing ``low``.
     """
     top = prefix if inclusive else prefix - F.lit(1)
-    qs = F.when(top >= 0, F.sequence(F.lit(0), top))
-    return df.withColumn("_q", F.explode(qs)).withColumn("_qbase", block_base(F.col(low), F.col("_q")))
+    candidates = list(range(MAX_USABLE_PREFIX + 1)) if prefixes is None else list(prefixes)
+    qs = F.array(*[F.lit(q) for q in candidates]).cast("array<int>")
+    return (
+        df.withColumn("_q", F.explode(qs))
+        .where(F.col("_q") <= top)
+        .withColumn("_qbase", block_base(F.col(low), F.col("_q")))
+    )
 
 
 def _node_keys(nodes: DataFrame, prefix: str = "prefix") -> DataFrame:
@@ -247,7 +260,7 @@ def _elementary_segments(nodes: DataFrame, bucket_bits: int) -> DataFrame:
 def _winning_segments(nodes: DataFrame, bucket_bits: int) -> DataFrame:
     """Each covered elementary segment with the country of its narrowest range."""
     segs = _elementary_segments(nodes, bucket_bits)
-    cand = _enclosing_candidates(segs, "seg_low", F.lit(MAX_USABLE_PREFIX), inclusive=True)
+    cand = _enclosing_candidates(segs, "seg_low", F.lit(MAX_USABLE_PREFIX), inclusive=True, prefixes=present_prefixes(nodes))
     keyed = _node_keys(nodes).select("_nprefix", "_nbase", "low_ip", "high_ip", "country_name")
     hits = cand.join(
         keyed,
