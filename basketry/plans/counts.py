@@ -436,3 +436,22 @@ SELECT ip_address, count(*) AS purchases, coalesce(sum(product_price), 0)::DECIM
        count(DISTINCT category) AS categories
 FROM purchases WHERE ip_address IS NOT NULL GROUP BY ip_address
 """
+
+CATEGORY_SHARE_SQL = """
+SELECT category, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM purchases) AS purchase_share,
+       CASE WHEN (SELECT sum(product_price) FROM purchases) <> 0
+            THEN CAST(coalesce(sum(product_price), 0) AS DOUBLE) / CAST((SELECT sum(product_price) FROM purchases) AS DOUBLE)
+       END AS spend_share
+FROM purchases WHERE category IS NOT NULL GROUP BY category
+"""
+
+CATEGORY_VARIANTS_SQL = """
+SELECT normal_form, count(*) AS spellings, sum(n)::BIGINT AS purchases, list(category ORDER BY category) AS variants
+FROM (SELECT category, count(*) AS n,
+             lower(trim(category, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30)
+               || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194)
+               || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202)
+               || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) AS normal_form
+      FROM purchases WHERE category IS NOT NULL GROUP BY category)
+GROUP BY normal_form HAVING count(*) >= 2
+"""

@@ -418,3 +418,33 @@ FROM (SELECT country_name, CAST(purchase_date AT TIME ZONE 'UTC' AS DATE) AS day
 """
 
 TOP_COUNTRIES_PREAGGREGATED_SQL = TOP_COUNTRIES_SQL
+
+LARGEST_PURCHASES_PER_COUNTRY_SQL = "WITH " + LOCATED_ALL_SQL + """
+SELECT country_name, rank, product_name, product_price, purchase_date, category, ip_address FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY country_name ORDER BY product_price DESC, purchase_date,
+                 product_name, category NULLS FIRST, ip_address) AS INTEGER) AS rank
+  FROM located WHERE product_price IS NOT NULL)
+WHERE rank <= 10
+"""
+
+_NODES_SQL = "WITH " + NETWORK_PARTS_SQL + """,
+nodes AS (SELECT DISTINCT low_ip, high_ip, p FROM ranges)"""
+
+NETWORK_NESTING_SQL = _NODES_SQL + """
+SELECT n.low_ip, n.high_ip,
+       arg_max(a.low_ip, a.p) AS parent_low, arg_max(a.high_ip, a.p) AS parent_high,
+       CAST(count(a.low_ip) AS INTEGER) AS depth
+FROM nodes n LEFT JOIN nodes a
+  ON a.low_ip <= n.low_ip AND n.high_ip <= a.high_ip AND (a.low_ip, a.high_ip) <> (n.low_ip, n.high_ip)
+GROUP BY n.low_ip, n.high_ip
+"""
+
+NETWORK_CONFLICTS_SQL = "WITH " + NETWORK_PARTS_SQL + """,
+entries AS (SELECT low_ip, high_ip, p, country_name, min(network) AS network FROM ranges GROUP BY ALL),
+pairs AS (
+  SELECT x.network AS network_a, x.country_name AS country_a, y.network AS network_b, y.country_name AS country_b
+  FROM entries x JOIN entries y
+    ON x.country_name <> y.country_name AND x.low_ip <= y.high_ip AND y.low_ip <= x.high_ip
+   AND (x.p < y.p OR (x.p = y.p AND (x.network, x.country_name) < (y.network, y.country_name))))
+SELECT * FROM pairs
+"""
