@@ -19,7 +19,7 @@ DEFAULT_N = 10
 FORECAST_DAYS = 28
 ANOMALY_WINDOW_DAYS = 28
 ANOMALY_MIN_HISTORY = 14
-ANOMALY_Z = 3.0
+ANOMALY_Z = 3.5
 
 
 def hourly_purchase_profile(purchases: DataFrame) -> DataFrame:
@@ -144,29 +144,34 @@ def purchase_anomaly_days(
 ) -> DataFrame:
     """Days on which a category's purchases stray from its recent level.
 
-    The baseline is the mean and standard deviation of the category's
-    zero-filled daily counts over the preceding ``window_days`` days (the day
-    itself excluded).  A day is flagged when at least ``min_history`` days of
-    baseline exist and ``|count - mean| >= z * stddev`` (stddev > 0).
-    Output: ``category, day, purchases, expected, stddev, z_score, direction``.
+    The baseline is robust, so one earlier outlier does not hide the next:
+    ``expected`` is the median of the category's zero-filled daily counts over
+    the preceding ``window_days`` days (the day itself excluded), and the
+    spread is the interquartile range / 1.349, floored at ``sqrt(median)`` (the
+    Poisson noise of a count).  A day is flagged when at least ``min_history``
+    baseline days exist and ``|count - expected| >= z * spread``.
+    Output: ``category, day, purchases, expected, spread, z_score, direction``.
     """
     hist = _zero_filled_daily(purchases)
     w = Window.partitionBy("category").orderBy("t").rowsBetween(-window_days, -1)
+    q = F.percentile(F.col("purchases"), [0.25, 0.5, 0.75]).over(w)
     scored = (
-        hist.withColumn("expected", F.avg("purchases").over(w))
-        .withColumn("stddev", F.stddev_samp("purchases").over(w))
+        hist.withColumn("_q", q)
         .withColumn("_n", F.count("purchases").over(w))
-        .withColumn("z_score", (F.col("purchases") - F.col("expected")) / F.col("stddev"))
-    )
-    flagged = scored.where(
-        (F.col("_n") >= min_history) & (F.col("stddev") > 0) & (F.abs(F.col("z_score")) >= z)
+        .withColumn("expected", F.col("_q")[1])
+        .withColumn(
+            "spread",
+            F.greatest((F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349), F.sqrt(F.greatest(F.col("expected"), F.lit(1.0)))),
+        )
+        .withColumn("z_score", (F.col("purchases") - F.col("expected")) / F.col("spread"))
     )
+    flagged = scored.where((F.col("_n") >= min_history) & (F.abs(F.col("z_score")) >= z))
     return flagged.select(
         "category",
         "day",
         F.col("purchases").cast("bigint").alias("purchases"),
         "expected",
-        "stddev",
+        "spread",
         "z_score",
         F.when(F.col("z_score") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
     )
