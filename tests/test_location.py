@@ -252,3 +252,37 @@ def test_lookup_broadcast_only_under_the_limit(purchases, networks):
     assert n == 1
     assert df.where(F.col("country_name").isNull()).count() == 0
     geo.clear_location_lookups()
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
+def test_random_nested_tables_match_model(spark, seed):
+    """Random blocks crowded into a small region: join and collapse agree with the model."""
+    rnd = random.Random(seed)
+    nets = []
+    for _ in range(rnd.randrange(5, 60)):
+        p = rnd.choice([12, 15, 16, 20, 23, 24, 24, 26, 28, 29, 30, 31, 32])
+        addr = (10 << 24) | rnd.randrange(1 << 18)
+        text = f"{addr >> 24}.{addr >> 16 & 255}.{addr >> 8 & 255}.{addr & 255}/{p}"
+        nets.append((text, "xx", rnd.choice(["A", "B", "C", "D"])))
+        if rnd.random() < 0.1:
+            nets.append((text, "xx", rnd.choice(["A", "B", "C", "D"])))
+    addrs = [
+        f"10.{a >> 16 & 255}.{a >> 8 & 255}.{a & 255}"
+        for a in (rnd.randrange(1 << 18) for _ in range(400))
+    ]
+    ranges = model_ranges(nets)
+    for _, lo, hi, _, _ in ranges[:20]:
+        addrs += [f"{k >> 24}.{k >> 16 & 255}.{k >> 8 & 255}.{k & 255}" for k in (lo - 1, lo, hi, hi + 1)]
+    networks = spark.createDataFrame(nets, schemas.NETWORKS)
+    rows = [("p", None, None, "c", a) for a in addrs]
+    purchases = spark.createDataFrame(rows, "product_name string, product_price decimal(38,12), purchase_date timestamp, category string, ip_address string")
+    geo.clear_location_lookups()
+    got = geo.attach_country(purchases, networks).select("ip_address", "country_name").collect()
+    assert bag(got) == bag([(a, model_country(model_key(a), ranges)) for a in addrs])
+    collapsed = [(r["low_ip"], r["high_ip"], r["country_name"]) for r in geo.collapse_network_ranges(networks).collect()]
+    for a in addrs:
+        key = model_key(a)
+        owner = [c for lo, hi, c in collapsed if lo <= key <= hi]
+        expected = model_country(key, ranges)
+        assert owner == ([expected] if expected else [])
+    geo.clear_location_lookups()
