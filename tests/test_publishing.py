@@ -99,3 +99,12 @@ def test_network_table_from_text(spark, tmp_path):
     path.write_text("10.1.0.0/16,aa,Alpha\n192.168.1.0/24,bb,Beta, Republic of\n")
     got = sorted(map(tuple, read_network_lines(spark, str(tmp_path / "nets")).collect()))
     assert got == [("10.1.0.0/16", "aa", "Alpha"), ("192.168.1.0/24", "bb", "Beta")]
+
+
+@pytest.mark.parametrize("job", ["top_categories_job", "top_products_job", "top_products_ranked_job"])
+def test_jobs_reject_n_below_one_before_writing(spark, tmp_path, job):
+    logs = _write_tree(str(tmp_path / "logs"), GOOD)
+    table = str(tmp_path / "report")
+    with pytest.raises(ValueError):
+        getattr(publishing, job)(spark, logs, table, n=0)
+    assert not os.path.exists(table)
