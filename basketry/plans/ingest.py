@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from basketry.functions import lines as L
 from basketry.sources.tables import read_purchase_lines
 
-TYPED_COLUMNS = ["product_name", "product_price", "purchase_date", "category", "ip_address"]
+LINE_IDS = ("path", "line_no")
+
+
+def _ids(lines: DataFrame) -> list[str]:
+    """The line identifiers present in ``lines`` (file path, line number)."""
+    return [c for c in LINE_IDS if c in lines.columns]
 
 
 def with_verdict(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -41,7 +46,7 @@ def fail_on_malformed(checked: DataFrame, context: list[str] | None = None) -> D
 def type_lines(lines: DataFrame, keep: list[str] | None = None, line: str = "line") -> DataFrame:
     """Strictly type raw lines: the five purchase columns, plus ``keep`` columns first."""
     keep = keep or []
-    checked = fail_on_malformed(with_verdict(lines, line), [c for c in ("path", "line_no") if c in lines.columns])
+    checked = fail_on_malformed(with_verdict(lines, line), _ids(lines))
     return checked.select(*keep, *L.typed_columns(F.col("_fields")))
 
 
@@ -63,15 +68,15 @@ def validate_purchase_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
-    """Typed rows of the well-formed lines, with ``path`` and ``line_no``."""
+    """Typed rows of the well-formed lines, after ``path`` and ``line_no`` when present."""
     checked = with_verdict(lines)
-    return checked.where(F.col("reason").isNull()).select("path", "line_no", *L.typed_columns(F.col("_fields")))
+    return checked.where(F.col("reason").isNull()).select(*_ids(lines), *L.typed_columns(F.col("_fields")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Malformed lines unchanged, with ``path``, ``line_no`` and a ``reason``."""
+    """Malformed lines unchanged with a ``reason``, after ``path`` and ``line_no`` when present."""
     checked = with_verdict(lines)
-    return checked.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    return checked.where(F.col("reason").isNotNull()).select(*_ids(lines), "line", "reason")
 
 
 def ingest_purchase_lines(

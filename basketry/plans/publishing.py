@@ -113,18 +113,10 @@ def top_countries_lenient_job(
     ``purchase_lines`` table); malformed lines are left out here and reported
     by ``plans.ingest.rejected_lines``.
     """
-    purchases = accepted_lines(lines) if "path" in lines.columns else _accepted_text(lines)
-    report = geography.top_countries(purchases, networks, n)
+    report = geography.top_countries(accepted_lines(lines), networks, n)
     return _finish(report, report_location)
 
 
-def _accepted_text(lines: DataFrame) -> DataFrame:
-    from basketry.functions import lines as L
-
-    f = L.split_fields(F.col("line"))
-    return lines.where(L.line_reason(f).isNull()).select(*L.typed_columns(f))
-
-
 # --------------------------------------------------------------------------
 # Appending the current report to an existing report table
 # --------------------------------------------------------------------------
