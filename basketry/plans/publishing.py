@@ -1,6 +1,7 @@
 """Report jobs: read purchase logs, compute a report, append it to a table.
 
-A job validates its input first.  The strict jobs fail on any malformed log
+Every job appends to a ``ReportSink``: a file table (give a path) or a
+database table over JDBC.  A job validates its input first.  The strict jobs fail on any malformed log
 line (and, for the spend report, on an invalid address or a malformed network
 row); the lenient spend job sets bad lines aside instead.  The finished report
 (at most N rows per group) is checkpointed into the cluster's checkpoint
@@ -20,16 +21,16 @@ from basketry.functions.ipv4 import ADDRESS_PATTERN, cidr_prefix
 from basketry.plans import counts, geography
 from basketry.plans.ingest import accepted_lines, type_lines
 from basketry.sources.logs import read_log_lines
-from basketry.sources.report_tables import append_table, publish_run, read_table
+from basketry.sources.report_tables import ReportSink, publish_run, read_table
 from basketry.sources.tables import read_networks, read_purchase_lines, read_purchases
 
 DEFAULT_N = 10
 
 
-def _finish(report: DataFrame, location: str) -> DataFrame:
-    """Materialise the report reliably, append it to ``location``, return it."""
+def _finish(report: DataFrame, target: ReportSink | str) -> DataFrame:
+    """Materialise the report reliably, append it to ``target``, return it."""
     done = report.checkpoint(eager=True)
-    append_table(done, location)
+    ReportSink.of(target).append(done)
     return done
 
 
@@ -59,7 +60,7 @@ def require_wellformed_networks(networks: DataFrame) -> DataFrame:
 
 
 def top_categories_job(
-    spark: SparkSession, log_paths: str | Sequence[str], report_location: str, n: int = DEFAULT_N
+    spark: SparkSession, log_paths: str | Sequence[str], report_location: ReportSink | str, n: int = DEFAULT_N
 ) -> DataFrame:
     """Top ``n`` categories of the log files, appended to the report table."""
     report = counts.top_categories(strict_purchases_from_logs(spark, log_paths), n)
@@ -67,7 +68,7 @@ def top_categories_job(
 
 
 def top_products_job(
-    spark: SparkSession, log_paths: str | Sequence[str], report_location: str, n: int = DEFAULT_N
+    spark: SparkSession, log_paths: str | Sequence[str], report_location: ReportSink | str, n: int = DEFAULT_N
 ) -> DataFrame:
     """Each category's ``n`` most purchased products, appended to the report table."""
     report = counts.top_products(strict_purchases_from_logs(spark, log_paths), n)
@@ -75,7 +76,7 @@ def top_products_job(
 
 
 def top_products_ranked_job(
-    spark: SparkSession, log_paths: str | Sequence[str], report_location: str, n: int = DEFAULT_N
+    spark: SparkSession, log_paths: str | Sequence[str], report_location: ReportSink | str, n: int = DEFAULT_N
 ) -> DataFrame:
     """Ranks 1 to n-1 of each category's products with the rank, appended."""
     report = counts.top_products_ranked(strict_purchases_from_logs(spark, log_paths), n)
@@ -86,7 +87,7 @@ def top_countries_job(
     spark: SparkSession,
     log_paths: str | Sequence[str],
     networks: DataFrame,
-    report_location: str,
+    report_location: ReportSink | str,
     n: int = DEFAULT_N,
     preaggregate: bool = False,
 ) -> DataFrame:
@@ -105,7 +106,7 @@ def top_countries_job(
 
 
 def top_countries_lenient_job(
-    lines: DataFrame, networks: DataFrame, report_location: str, n: int = DEFAULT_N
+    lines: DataFrame, networks: DataFrame, report_location: ReportSink | str, n: int = DEFAULT_N
 ) -> DataFrame:
     """Top ``n`` spending countries, skipping malformed lines, networks and addresses.
 
@@ -122,22 +123,22 @@ def top_countries_lenient_job(
 # --------------------------------------------------------------------------
 
 
-def append_report(report: DataFrame, report_location: str, schema) -> DataFrame:
+def append_report(report: DataFrame, report_location: ReportSink | str, schema) -> DataFrame:
     """Append ``report`` to the table and return the whole table after the append."""
     _finish(report, report_location)
-    return read_table(report.sparkSession, report_location, schema)
+    return ReportSink.of(report_location).read(report.sparkSession, schema)
 
 
-def append_top_categories_report(purchases: DataFrame, report_location: str, n: int = DEFAULT_N) -> DataFrame:
+def append_top_categories_report(purchases: DataFrame, report_location: ReportSink | str, n: int = DEFAULT_N) -> DataFrame:
     return append_report(counts.top_categories(purchases, n), report_location, schemas.CATEGORY_REPORT)
 
 
-def append_top_products_report(purchases: DataFrame, report_location: str, n: int = DEFAULT_N) -> DataFrame:
+def append_top_products_report(purchases: DataFrame, report_location: ReportSink | str, n: int = DEFAULT_N) -> DataFrame:
     return append_report(counts.top_products(purchases, n), report_location, schemas.PRODUCT_REPORT)
 
 
 def append_top_countries_report(
-    purchases: DataFrame, networks: DataFrame, report_location: str, n: int = DEFAULT_N
+    purchases: DataFrame, networks: DataFrame, report_location: ReportSink | str, n: int = DEFAULT_N
 ) -> DataFrame:
     report = geography.top_countries(purchases, networks, n)
     return append_report(report, report_location, schemas.COUNTRY_REPORT)
@@ -149,7 +150,7 @@ def append_top_countries_report(
 
 
 def publish_top_categories_run(
-    lines: DataFrame, report_location: str, run_id: str, n: int = DEFAULT_N
+    lines: DataFrame, report_location: ReportSink | str, run_id: str, n: int = DEFAULT_N
 ) -> DataFrame:
     """Publish the top categories of ``lines`` as run ``run_id``; safe to rerun.
 
@@ -167,17 +168,17 @@ def publish_top_categories_run(
 # --------------------------------------------------------------------------
 
 
-def run_append_top_categories_report(spark: SparkSession, folder: str, report_location: str) -> DataFrame:
+def run_append_top_categories_report(spark: SparkSession, folder: str, report_location: ReportSink | str) -> DataFrame:
     return append_top_categories_report(read_purchases(spark, folder), report_location)
 
 
-def run_append_top_products_report(spark: SparkSession, folder: str, report_location: str) -> DataFrame:
+def run_append_top_products_report(spark: SparkSession, folder: str, report_location: ReportSink | str) -> DataFrame:
     return append_top_products_report(read_purchases(spark, folder), report_location)
 
 
-def run_append_top_countries_report(spark: SparkSession, folder: str, report_location: str) -> DataFrame:
+def run_append_top_countries_report(spark: SparkSession, folder: str, report_location: ReportSink | str) -> DataFrame:
     return append_top_countries_report(read_purchases(spark, folder), read_networks(spark, folder), report_location)
 
 
-def run_top_countries_lenient_job(spark: SparkSession, folder: str, report_location: str) -> DataFrame:
+def run_top_countries_lenient_job(spark: SparkSession, folder: str, report_location: ReportSink | str) -> DataFrame:
     return top_countries_lenient_job(read_purchase_lines(spark, folder), read_networks(spark, folder), report_location)

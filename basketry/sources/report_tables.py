@@ -70,3 +70,49 @@ def publish_run(report: DataFrame, location: str, run_id: str, fmt: str = "parqu
         )
     finally:
         spark.conf.set(key, before)
+
+
+class ReportSink:
+    """Where a report job appends: a file table (a path) or a database table (JDBC).
+
+    ``ReportSink.files(path)`` appends Parquet through Spark's commit protocol;
+    ``ReportSink.jdbc(url, table, properties)`` appends over JDBC, keeping decimal
+    precision.  Jobs accept a sink or a plain path (taken as a file table).
+    """
+
+    def __init__(self, kind: str, location: str, table: str | None = None, properties: dict[str, str] | None = None):
+        if kind not in ("files", "jdbc"):
+            raise ValueError("kind must be 'files' or 'jdbc'")
+        if kind == "jdbc" and not table:
+            raise ValueError("a JDBC sink needs a table name")
+        self.kind, self.location, self.table, self.properties = kind, location, table, dict(properties or {})
+
+    @classmethod
+    def files(cls, path: str) -> "ReportSink":
+        return cls("files", path)
+
+    @classmethod
+    def jdbc(cls, url: str, table: str, properties: dict[str, str] | None = None) -> "ReportSink":
+        return cls("jdbc", url, table, properties)
+
+    @classmethod
+    def of(cls, target: "ReportSink | str") -> "ReportSink":
+        return target if isinstance(target, ReportSink) else cls.files(target)
+
+    def append(self, report: DataFrame) -> None:
+        if self.kind == "files":
+            append_table(report, self.location)
+        else:
+            append_jdbc(report, self.location, self.table, self.properties)
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        if self.kind == "files":
+            return read_table(spark, self.location, schema)
+        df = spark.read.jdbc(self.location, self.table, properties=self.properties)
+        if schema is not None:
+            df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df
+
+    def __repr__(self) -> str:
+        where = self.location if self.kind == "files" else f"{self.table} at {self.location}"
+        return f"ReportSink({self.kind}: {where})"

@@ -108,3 +108,14 @@ def test_jobs_reject_n_below_one_before_writing(spark, tmp_path, job):
     with pytest.raises(ValueError):
         getattr(publishing, job)(spark, logs, table, n=0)
     assert not os.path.exists(table)
+
+
+def test_report_sink_targets(spark, tmp_path):
+    from basketry.sources.report_tables import ReportSink
+
+    with pytest.raises(ValueError):
+        ReportSink.jdbc("jdbc:none:nowhere", "")
+    sink = ReportSink.files(str(tmp_path / "t"))
+    logs = _write_tree(str(tmp_path / "logs"), GOOD)
+    publishing.top_categories_job(spark, logs, sink)
+    assert sink.read(spark, schemas.CATEGORY_REPORT).count() == 3
