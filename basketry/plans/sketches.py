@@ -40,12 +40,13 @@ def _summaries(keys: list[str], k: int) -> callable:
         # Misra-Gries reduction: subtract the (k+1)-th largest count (per group
         # for grouped keys) and keep the positive counters.
         if by_group:
-            sizes = counts.groupby(level=0, sort=False).transform("size")
-            if int(sizes.max()) <= k:
+            ordered = counts.sort_values(ascending=False, kind="stable")
+            position = ordered.groupby(level=0, sort=False).cumcount()
+            if int(position.max()) < k:
                 return counts
-            kth = counts.groupby(level=0, sort=False).transform(
-                lambda s: s.nlargest(k + 1).iloc[-1] if len(s) > k else 0
-            )
+            # The (k+1)-th largest count of each group that has that many.
+            kth_by_group = ordered[position.to_numpy() == k].groupby(level=0, sort=False).first()
+            kth = pd.Series(counts.index.get_level_values(0), index=counts.index).map(kth_by_group).fillna(0)
         else:
             if len(counts) <= k:
                 return counts
