@@ -21,7 +21,7 @@ from basketry.functions.ipv4 import ADDRESS_PATTERN, cidr_prefix
 from basketry.plans import counts, geography
 from basketry.plans.ingest import accepted_lines, type_lines
 from basketry.sources.logs import read_log_lines
-from basketry.sources.report_tables import ReportSink, publish_run, read_table
+from basketry.sources.report_tables import ReportSink, publish_run, read_runs
 from basketry.sources.tables import read_networks, read_purchase_lines, read_purchases
 
 DEFAULT_N = 10
@@ -155,12 +155,12 @@ def publish_top_categories_run(
     """Publish the top categories of ``lines`` as run ``run_id``; safe to rerun.
 
     Malformed lines are left out.  A rerun after a stop part-way through the
-    write replaces the run's partition, so the table holds the run once.
+    write supersedes the stopped attempt, so the table shows the run once.
     Returns the table after publishing: ``category, count, run_id``.
     """
     report = counts.top_categories(accepted_lines(lines), n).checkpoint(eager=True)
     publish_run(report, report_location, run_id)
-    return read_table(lines.sparkSession, report_location).select("category", "count", "run_id")
+    return read_runs(lines.sparkSession, report_location).select("category", "count", "run_id")
 
 
 # --------------------------------------------------------------------------

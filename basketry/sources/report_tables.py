@@ -3,11 +3,15 @@
 Reports are appended: earlier rows stay, and running a job twice appends its
 rows twice.  A file table is written through Spark's commit protocol, so a
 job that fails part-way appends nothing.  ``publish_run`` adds an idempotent
-form: each run owns a partition, and rerunning the run replaces it.
+form that is still append-only: each attempt of a run is appended with a
+commit record, and readers see only the latest committed attempt of a run.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
@@ -49,27 +53,53 @@ def append_jdbc(report: DataFrame, url: str, table: str, properties: dict[str, s
     writer.jdbc(url, table, properties=dict(properties or {}))
 
 
-def publish_run(report: DataFrame, location: str, run_id: str, fmt: str = "parquet") -> None:
-    """Write ``report`` as run ``run_id`` of the table at ``location``, replacing any earlier attempt.
+COMMITS = "_commits"
+
+
+def append_attempt(df: DataFrame, location: str, unit_keys: list[str], units: list[tuple]) -> str:
+    """Append ``df`` as a new attempt for ``units``, then record the commit.
 
-    Rows are stored in partition ``run_id=<id>`` with dynamic partition
-    overwrite: a rerun after a stop part-way through the write leaves exactly
-    one copy of the run, and other runs are untouched.
+    ``df`` carries the ``unit_keys`` columns (a run id, a batch id, a key
+    bucket).  Its rows go to a new ``attempt=<id>`` partition, and only then one
+    row per unit is appended to the commit log ``<location>/_commits`` (hidden
+    from readers of the table).  Nothing is overwritten or deleted: an attempt
+    stopped before its commit stays invisible, and a rerun adds a newer
+    committed attempt that ``read_committed`` prefers.
     """
-    spark = report.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        (
-            report.withColumn("run_id", F.lit(run_id))
-            .write.mode("overwrite")
-            .partitionBy("run_id")
-            .format(fmt)
-            .save(location)
-        )
-    finally:
-        spark.conf.set(key, before)
+    spark = df.sparkSession
+    attempt = "a" + uuid.uuid4().hex
+    df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*unit_keys, "attempt").parquet(location)
+    stamp = time.time_ns()
+    rows = [tuple(str(v) for v in unit) + (attempt, stamp) for unit in units]
+    schema = ", ".join(f"`{k}` string" for k in unit_keys) + ", attempt string, committed_ns bigint"
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{location}/{COMMITS}")
+    return attempt
+
+
+def read_committed(spark: SparkSession, location: str, unit_keys: list[str]) -> DataFrame:
+    """The rows of the latest committed attempt of every unit (without ``attempt``)."""
+    data = spark.read.parquet(location)
+    commits = spark.read.parquet(f"{location}/{COMMITS}")
+    latest = commits.groupBy(*unit_keys).agg(F.max_by("attempt", "committed_ns").alias("_attempt"))
+    cond = F.col("attempt") == latest["_attempt"]
+    for k in unit_keys:
+        cond = cond & (data[k].cast("string") == latest[k])
+    return data.join(latest, cond, "left_semi").drop("attempt")
+
+
+def publish_run(report: DataFrame, location: str, run_id: str) -> None:
+    """Write ``report`` as run ``run_id`` of the table at ``location``; safe to rerun.
+
+    Rows carry a ``run_id`` column.  A rerun after a stop part-way through the
+    write leaves exactly one visible copy of the run (``read_runs``), other
+    runs are untouched, and no file is ever removed.
+    """
+    append_attempt(report.withColumn("run_id", F.lit(run_id)), location, ["run_id"], [(run_id,)])
+
+
+def read_runs(spark: SparkSession, location: str) -> DataFrame:
+    """Every run published to ``location``, each exactly once."""
+    return read_committed(spark, location, ["run_id"])
 
 
 class ReportSink:

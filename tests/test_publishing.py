@@ -80,14 +80,21 @@ def test_append_keeps_earlier_rows_and_twelve_decimals(spark, tmp_path, data_roo
     assert after.exceptAll(earlier).count() == 10
 
 
-def test_publish_run_is_idempotent(spark, tmp_path):
+def test_publish_run_is_idempotent_and_append_only(spark, tmp_path):
+    from basketry.sources.report_tables import read_runs
+
     table = str(tmp_path / "published")
     report = spark.createDataFrame([("a", 3), ("b", 2)], schemas.CATEGORY_REPORT)
     publish_run(report, table, "r1")
-    publish_run(report.limit(1), table, "r2")
-    publish_run(report, table, "r2")  # rerun after a partial attempt
-    rows = read_table(spark, table).groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    # An attempt of r2 that wrote its rows but stopped before its commit.
+    report.withColumn("run_id", F.lit("r2")).withColumn("attempt", F.lit("astopped")).write.partitionBy(
+        "run_id", "attempt"
+    ).mode("append").parquet(table)
+    publish_run(report, table, "r2")
+    publish_run(report, table, "r2")  # a second rerun is harmless too
+    rows = read_runs(spark, table).groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()
     assert sorted((r["run_id"], r["n"]) for r in rows) == [("r1", 2), ("r2", 2)]
+    assert spark.read.parquet(table).count() == 8  # nothing was removed
 
 
 def test_network_table_from_text(spark, tmp_path):
