@@ -242,18 +242,20 @@ def _bucket_pieces(nodes: DataFrame, bucket_bits: int) -> DataFrame:
 
 
 def _elementary_segments(nodes: DataFrame, bucket_bits: int) -> DataFrame:
-    """Disjoint segments, per bucket, bounded by every clipped range's ends."""
+    """Disjoint segments, per bucket, bounded by every clipped range's ends.
+
+    Each bucket's cut points are gathered into one sorted array (at most
+    ``2^bucket_bits + 1`` values, whatever the data) and paired with their
+    successors.  One shuffle by bucket; the segments stay partitioned by bucket,
+    so the later steps keyed by bucket need no further exchange.
+    """
     pieces = _bucket_pieces(nodes, bucket_bits)
-    points = (
-        pieces.select("bucket", F.col("lo").alias("pt"))
-        .unionByName(pieces.select("bucket", (F.col("hi") + F.lit(1)).alias("pt")))
-        .distinct()
-    )
-    w = Window.partitionBy("bucket").orderBy("pt")
-    return (
-        points.withColumn("_next", F.lead("pt").over(w))
-        .where(F.col("_next").isNotNull())
-        .select("bucket", F.col("pt").alias("seg_low"), (F.col("_next") - F.lit(1)).alias("seg_high"))
+    points = pieces.select("bucket", F.explode(F.array(F.col("lo"), F.col("hi") + F.lit(1))).alias("pt"))
+    cuts = points.groupBy("bucket").agg(F.array_sort(F.collect_set("pt")).alias("_pts"))
+    n = F.size("_pts") - F.lit(1)
+    pairs = F.arrays_zip(F.slice("_pts", F.lit(1), n).alias("lo"), F.slice("_pts", F.lit(2), n).alias("nx"))
+    return cuts.select("bucket", F.explode(pairs).alias("_p")).select(
+        "bucket", F.col("_p.lo").alias("seg_low"), (F.col("_p.nx") - F.lit(1)).alias("seg_high")
     )
 
 
@@ -327,7 +329,7 @@ _LOOKUPS: dict[tuple, tuple[DataFrame, DataFrame, bool]] = {}
 
 
 def _lookup_keys(
-    networks: DataFrame, bucket_bits: int, max_segments_per_bucket: int
+    segs: DataFrame, bucket_bits: int, max_segments_per_bucket: int
 ) -> tuple[DataFrame, DataFrame]:
     """Key the segments for the join and list the buckets keyed finely.
 
@@ -337,7 +339,6 @@ def _lookup_keys(
     two levels never collide: coarse keys are bucket numbers (< 2^(32-bits)),
     fine keys are offset past them.
     """
-    segs = location_segments(networks, bucket_bits)
     dense = (
         segs.groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -386,10 +387,16 @@ def location_lookup(
     )
     if memo_key in _LOOKUPS:
         return _LOOKUPS[memo_key]
-    lookup, dense = _lookup_keys(networks, bucket_bits, max_segments_per_bucket)
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    dense = dense.persist(StorageLevel.MEMORY_AND_DISK)
-    small = lookup.count() <= broadcast_row_limit
+    # The segments feed three steps below: compute them once for the build.
+    segs = location_segments(networks, bucket_bits).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lookup, dense = _lookup_keys(segs, bucket_bits, max_segments_per_bucket)
+        lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+        dense = dense.persist(StorageLevel.MEMORY_AND_DISK)
+        small = lookup.count() <= broadcast_row_limit
+        dense.count()
+    finally:
+        segs.unpersist()
     _LOOKUPS[memo_key] = (lookup, dense, small)
     return lookup, dense, small
 
