@@ -246,8 +246,8 @@ def _elementary_segments(nodes: DataFrame, bucket_bits: int) -> DataFrame:
 
     Each bucket's cut points are gathered into one sorted array (at most
     ``2^bucket_bits + 1`` values, whatever the data) and paired with their
-    successors.  One shuffle by bucket; the segments stay partitioned by bucket,
-    so the later steps keyed by bucket need no further exchange.
+    successors: one shuffle by bucket, and no task holds more than one
+    bucket's points.
     """
     pieces = _bucket_pieces(nodes, bucket_bits)
     points = pieces.select("bucket", F.explode(F.array(F.col("lo"), F.col("hi") + F.lit(1))).alias("pt"))
@@ -346,11 +346,13 @@ def _lookup_keys(
         .select("bucket")
     )
     offset = F.lit(1 << (32 - bucket_bits))
-    coarse = segs.join(dense, "bucket", "left_anti").select(
+    # At most one row per bucket: broadcast.
+    dense_b = F.broadcast(dense)
+    coarse = segs.join(dense_b, "bucket", "left_anti").select(
         F.col("bucket").alias("key"), "seg_low", "seg_high", "country_name"
     )
     fine = (
-        segs.join(dense, "bucket", "left_semi")
+        segs.join(dense_b, "bucket", "left_semi")
         .withColumn("_sub", F.explode(F.sequence(F.shiftright("seg_low", FINE_BITS), F.shiftright("seg_high", FINE_BITS))))
         .select(
             (offset + F.col("_sub")).alias("key"),
