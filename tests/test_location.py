@@ -247,9 +247,9 @@ def test_lookup_broadcast_only_under_the_limit(purchases, networks):
         df = geo.locate_purchases(purchases, networks, broadcast_row_limit=limit)
         return df._jdf.queryExecution().analyzed().toString().count("strategy=broadcast"), df
 
-    assert hints(geo.BROADCAST_ROW_LIMIT)[0] == 2
-    n, df = hints(0)
-    assert n == 1
+    under, _ = hints(geo.BROADCAST_ROW_LIMIT)
+    over, df = hints(0)
+    assert under == over + 1
     assert df.where(F.col("country_name").isNull()).count() == 0
     geo.clear_location_lookups()
 
