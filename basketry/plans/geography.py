@@ -205,7 +205,8 @@ def run_located_purchases(spark: SparkSession, folder: str, write_to: str | None
     if write_to is None:
         return located
     geo.write_located(located, write_to)
-    return spark.read.parquet(write_to).select(*located.columns)
+    # The declared schema keeps country_name a string whatever the names look like.
+    return spark.read.schema(located.schema).parquet(write_to).select(*located.columns)
 
 
 def run_location_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -286,3 +286,16 @@ def test_random_nested_tables_match_model(spark, seed):
         expected = model_country(key, ranges)
         assert owner == ([expected] if expected else [])
     geo.clear_location_lookups()
+
+
+def test_located_purchases_partitioned_round_trip(spark, data_root, tmp_path):
+    """Writing located purchases partitioned by country and reading back is exact."""
+    from basketry.plans import geography
+
+    folder = f"{data_root}/odd"
+    out = str(tmp_path / "located")
+    written = geography.run_located_purchases(spark, folder, write_to=out)
+    expected = geography.run_located_purchases(spark, folder)
+    assert written.columns == expected.columns
+    assert bag(written.collect()) == bag(expected.collect())
+    geo.clear_location_lookups()
