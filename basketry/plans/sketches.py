@@ -28,31 +28,36 @@ QUANTILE_ACCURACY = 1000
 DISTINCT_RSD = 0.01
 
 
-def _summaries(keys: list[str], k: int) -> callable:
+def _summaries(keys: list[str], k: int, keep: int) -> callable:
     """A ``mapInPandas`` function emitting one Misra-Gries summary per partition.
 
-    Everything the task needs is defined inside, so it ships to executors by
-    value and needs nothing from this package there.
+    Besides the positive counters, each summary keeps its ``keep`` largest
+    counters (per group), clipped at 0, so a group with at least ``keep`` keys
+    always offers that many candidates; a clipped counter still undercounts by
+    no more than the summary's total decrement.  Everything the task needs is
+    defined inside, so it ships to executors by value.
     """
     by_group = len(keys) > 1
 
     def prune(counts: pd.Series) -> pd.Series:
         # Misra-Gries reduction: subtract the (k+1)-th largest count (per group
-        # for grouped keys) and keep the positive counters.
+        # for grouped keys) and keep the positive counters and the top ``keep``.
+        ordered = counts.sort_values(ascending=False, kind="stable")
         if by_group:
-            ordered = counts.sort_values(ascending=False, kind="stable")
             position = ordered.groupby(level=0, sort=False).cumcount()
             if int(position.max()) < k:
                 return counts
             # The (k+1)-th largest count of each group that has that many.
             kth_by_group = ordered[position.to_numpy() == k].groupby(level=0, sort=False).first()
             kth = pd.Series(counts.index.get_level_values(0), index=counts.index).map(kth_by_group).fillna(0)
+            top = ordered.index[position.to_numpy() < keep]
         else:
             if len(counts) <= k:
                 return counts
-            kth = counts.nlargest(k + 1).iloc[-1]
-        out = counts - kth
-        return out[out > 0]
+            kth = ordered.iloc[k]
+            top = ordered.index[:keep]
+        out = (counts - kth).clip(lower=0)
+        return out[(out > 0) | out.index.isin(top)]
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
@@ -68,7 +73,7 @@ def _summaries(keys: list[str], k: int) -> callable:
     return summarise
 
 
-def heavy_hitters(df: DataFrame, keys: list[str], epsilon: float = DEFAULT_EPSILON) -> DataFrame:
+def heavy_hitters(df: DataFrame, keys: list[str], epsilon: float = DEFAULT_EPSILON, keep: int = DEFAULT_N) -> DataFrame:
     """Approximate counts of the frequent values of ``keys`` (last key counted within the others).
 
     Returns ``*keys, count``: merged Misra-Gries estimates, each within
@@ -78,14 +83,14 @@ def heavy_hitters(df: DataFrame, keys: list[str], epsilon: float = DEFAULT_EPSIL
         raise ValueError("epsilon must be in (0, 1)")
     k = math.ceil(1 / epsilon)
     schema = ", ".join(f"`{c}` string" for c in keys) + ", `count` bigint"
-    summaries = df.select(*keys).mapInPandas(_summaries(keys, k), schema)
+    summaries = df.select(*keys).mapInPandas(_summaries(keys, k, keep), schema)
     return summaries.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def approx_top_categories(purchases: DataFrame, n: int = DEFAULT_N, epsilon: float = DEFAULT_EPSILON) -> DataFrame:
     """Approximate top ``n`` categories by purchases from Misra-Gries summaries."""
     ranking.check_n(n)
-    est = heavy_hitters(purchases.where(F.col("category").isNotNull()), ["category"], epsilon)
+    est = heavy_hitters(purchases.where(F.col("category").isNotNull()), ["category"], epsilon, keep=n)
     return ranking.top_n(est, "count", ["category"], n)
 
 
@@ -94,7 +99,9 @@ def approx_top_products_per_category(
 ) -> DataFrame:
     """Approximate top ``n`` products of each category, bounded memory per category."""
     ranking.check_n(n)
-    est = heavy_hitters(purchases.where(F.col("category").isNotNull()), ["category", "product_name"], epsilon)
+    est = heavy_hitters(
+        purchases.where(F.col("category").isNotNull()), ["category", "product_name"], epsilon, keep=n
+    )
     return ranking.top_n_per_group(est, ["category"], "count", ["product_name"], n).select(
         "category", "product_name", "count"
     )

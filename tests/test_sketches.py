@@ -82,3 +82,16 @@ def test_distinct_products_within_tolerance(skewed):
     errors = [abs(got[c] - len(s)) / len(s) for c, s in exact.items()]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_flat_tails_still_give_n_rows(spark):
+    # Invented log: a category whose 3,000 products are each bought once, and
+    # 3,000 categories bought once each; exact counts can never reach a counter.
+    rows = [(f"p{i}", None, None, "flat", "1.2.3.4") for i in range(3000)]
+    rows += [("x", None, None, f"c{i}", "1.2.3.4") for i in range(3000)]
+    df = spark.createDataFrame(rows, schemas.PURCHASES).repartition(3)
+    eps = 0.001
+    prods = sketches.approx_top_products_per_category(df, 10, eps).where("category = 'flat'").collect()
+    assert len(prods) == 10 and all(abs(r["count"] - 1) <= eps * 3000 for r in prods)
+    cats = sketches.approx_top_categories(df, 10, eps).collect()
+    assert len(cats) == 10 and all(abs(r["count"] - (3000 if r["category"] == "flat" else 1)) <= eps * 6000 for r in cats)
