@@ -85,16 +85,6 @@ def top_spending_addresses(purchases: DataFrame, n: int = DEFAULT_N) -> DataFram
     return ranking.top_n(agg.spend_by_ip(purchases), "total_purchases", ["ip_address"], n)
 
 
-def split_by_name_parity(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two disjoint halves by product: even-length names, odd-length names.
-
-    Every product lands wholly in one half, so per-half product counts are
-    complete and the halves' top-N tables can be merged.
-    """
-    even = F.length("product_name") % 2 == 0
-    return purchases.where(even), purchases.where(~even)
-
-
 def merge_top_products(parts: list[DataFrame], n: int = DEFAULT_N) -> DataFrame:
     """Merge per-part top-N product tables (each counting its products fully)."""
     return ranking.merge_top_n(parts, ["category"], "count", ["product_name"], n).select(
@@ -285,13 +275,6 @@ def run_top_spending_addresses(spark: SparkSession, folder: str, n: int = DEFAUL
     return top_spending_addresses(read_purchases(spark, folder), n)
 
 
-def run_merge_top_products(spark: SparkSession, folder: str, n: int = DEFAULT_N) -> DataFrame:
-    """Top products computed separately for two product halves, then merged."""
-    purchases = read_purchases(spark, folder)
-    even, odd = split_by_name_parity(purchases.where(F.col("category").isNotNull()))
-    return merge_top_products([top_products(even, n), top_products(odd, n)], n)
-
-
 def run_top_categories_deduplicated(spark: SparkSession, folder: str, n: int = DEFAULT_N) -> DataFrame:
     return top_categories_deduplicated(read_purchases(spark, folder), n)
 
@@ -395,8 +378,6 @@ SELECT ip_address, total_purchases FROM (""" + SPEND_BY_IP_SQL + """)
 ORDER BY total_purchases DESC, ip_address LIMIT 10
 """
 
-MERGE_TOP_PRODUCTS_SQL = TOP_PRODUCTS_SQL
-
 TOP_CATEGORIES_DEDUPLICATED_SQL = """
 SELECT category, count(*) AS count FROM (SELECT DISTINCT * FROM (
   SELECT product_name, product_price, purchase_date, category, ip_address FROM purchases))
