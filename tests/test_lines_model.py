@@ -1,4 +1,7 @@
-"""Line validation and typing agree with a plain-Python model of the rules on random lines."""
+"""Line validation and typing agree with a plain-Python model of the rules on random lines.
+
+All lines are generated for the test, many deliberately malformed.
+"""
 
 from __future__ import annotations
 

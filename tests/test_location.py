@@ -59,6 +59,7 @@ def model_country(key, ranges):
     return min(hits)[1] if hits else None
 
 
+# Invented network table (made up for the test), dirty on purpose.
 NETWORKS = [
     ("10.0.0.0/8", "aa", "Alpha"),
     ("10.1.0.0/16", "bb", "Beta"),
@@ -84,6 +85,7 @@ NETWORKS = [
 
 
 def _addresses(seed: int = 7, n: int = 600) -> list[str | None]:
+    """Invented buyer addresses: edge cases first, then random ones."""
     rnd = random.Random(seed)
     out: list[str | None] = [
         None,
