@@ -95,3 +95,47 @@ def test_flat_tails_still_give_n_rows(spark):
     assert len(prods) == 10 and all(abs(r["count"] - 1) <= eps * 3000 for r in prods)
     cats = sketches.approx_top_categories(df, 10, eps).collect()
     assert len(cats) == 10 and all(abs(r["count"] - (3000 if r["category"] == "flat" else 1)) <= eps * 6000 for r in cats)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sketches_on_given_tables_meet_their_bounds(spark, data_root, scale):
+    import os
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_root, scale)
+    table = pq.read_table(os.path.join(folder, "purchases.parquet"), columns=["category", "product_name", "product_price"]).to_pylist()
+    rows = [r for r in table if r["category"] is not None]
+    exact = Counter((r["category"], r["product_name"]) for r in rows)
+    per_cat = Counter(r["category"] for r in rows)
+    counts_by_cat = defaultdict(list)
+    for (cat, _), n in exact.items():
+        counts_by_cat[cat].append(n)
+    got = defaultdict(dict)
+    for r in sketches.run_approx_top_products_per_category(spark, folder).collect():
+        got[r["category"]][r["product_name"]] = r["count"]
+    for cat, values in counts_by_cat.items():
+        values.sort(reverse=True)
+        e = 0.001 * per_cat[cat]
+        c = values[min(10, len(values)) - 1]
+        assert len(got[cat]) == min(10, len(values))
+        for product, est in got[cat].items():
+            true = exact[(cat, product)]
+            assert abs(est - true) <= e and true >= c - 2 * e
+        assert all(p in got[cat] for (k, p), n in exact.items() if k == cat and n > c + 2 * e)
+    distinct = defaultdict(set)
+    prices = defaultdict(list)
+    for r in rows:
+        distinct[r["category"]].add(r["product_name"])
+        if r["product_price"] is not None:
+            prices[r["category"]].append(r["product_price"])
+    est = {r["category"]: r["products"] for r in sketches.run_approx_distinct_products_per_category(spark, folder).collect()}
+    assert all(abs(est[k] - len(v)) <= 0.15 * len(v) for k, v in distinct.items())
+    for r in sketches.run_approx_price_quantiles_per_category(spark, folder).collect():
+        values = sorted(prices[r["category"]])
+        n = len(values)
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert v in values and lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
