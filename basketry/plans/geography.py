@@ -152,6 +152,20 @@ def running_country_spend(purchases: DataFrame, networks: DataFrame) -> DataFram
     return daily.withColumn("to_date", F.sum("day_spend").over(w).cast("decimal(38,12)"))
 
 
+def country_repeat_buyers(purchases: DataFrame, networks: DataFrame) -> DataFrame:
+    """Per located country: distinct buyer addresses, those that bought more than once, and their share.
+
+    Addresses are counted per (country, address) first, so a busy address is
+    one row before the per-country totals.
+    """
+    per_buyer = agg.count_by(geo.locate_purchases(purchases, networks), ["country_name", "ip_address"])
+    return per_buyer.groupBy("country_name").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("count") > 1, F.lit(1))).alias("repeat_buyers"),
+        (F.count(F.when(F.col("count") > 1, F.lit(1))) / F.count(F.lit(1))).cast("double").alias("repeat_share"),
+    )
+
+
 def approx_distinct_addresses_per_country(
     purchases: DataFrame, networks: DataFrame, rsd: float = 0.01
 ) -> DataFrame:
@@ -261,6 +275,10 @@ def run_running_country_spend(spark: SparkSession, folder: str) -> DataFrame:
     return running_country_spend(*_tables(spark, folder))
 
 
+def run_country_repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return country_repeat_buyers(*_tables(spark, folder))
+
+
 def run_approx_distinct_addresses_per_country(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_addresses_per_country(*_tables(spark, folder))
 
@@ -420,6 +438,13 @@ FROM (SELECT country_name, CAST(purchase_date AT TIME ZONE 'UTC' AS DATE) AS day
 
 TOP_COUNTRIES_PREAGGREGATED_SQL = TOP_COUNTRIES_SQL
 
+COUNTRY_REPEAT_BUYERS_SQL = "WITH " + LOCATED_ALL_SQL + """
+SELECT country_name, count(*) AS buyers, count(*) FILTER (WHERE n > 1) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE n > 1) AS DOUBLE) / count(*) AS repeat_share
+FROM (SELECT country_name, ip_address, count(*) AS n FROM located GROUP BY ALL)
+GROUP BY country_name
+"""
+
 LARGEST_PURCHASES_PER_COUNTRY_SQL = "WITH " + LOCATED_ALL_SQL + """
 SELECT country_name, rank, product_name, product_price, purchase_date, category, ip_address FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY country_name ORDER BY product_price DESC, purchase_date,

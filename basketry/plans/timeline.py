@@ -47,6 +47,15 @@ def top_categories_per_day(purchases: DataFrame, n: int = DEFAULT_N) -> DataFram
     return ranking.top_n_per_group(counts, ["day"], "count", ["category"], n).select("day", "category", "count")
 
 
+def top_categories_per_month(purchases: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """Each UTC month's ``n`` categories with most purchases (``month`` is its first day)."""
+    counts = agg.count_by(
+        purchases.where(F.col("category").isNotNull()).withColumn("month", utc_month("purchase_date")),
+        ["month", "category"],
+    )
+    return ranking.top_n_per_group(counts, ["month"], "count", ["category"], n).select("month", "category", "count")
+
+
 def new_products_per_month(purchases: DataFrame) -> DataFrame:
     """Products first bought in each UTC month, per category."""
     first = (
@@ -239,6 +248,10 @@ def run_top_categories_per_day(spark: SparkSession, folder: str, n: int = DEFAUL
     return top_categories_per_day(read_purchases(spark, folder), n)
 
 
+def run_top_categories_per_month(spark: SparkSession, folder: str, n: int = DEFAULT_N) -> DataFrame:
+    return top_categories_per_month(read_purchases(spark, folder), n)
+
+
 def run_new_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return new_products_per_month(read_purchases(spark, folder))
 
@@ -283,6 +296,14 @@ SELECT day, category, count FROM (
 WHERE rn <= 10
 """
 
+TOP_CATEGORIES_PER_MONTH_SQL = """
+SELECT month, category, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY count DESC, category) AS rn FROM (
+    SELECT CAST(date_trunc('month', purchase_date AT TIME ZONE 'UTC') AS DATE) AS month, category, count(*) AS count
+    FROM purchases WHERE category IS NOT NULL GROUP BY 1, 2))
+WHERE rn <= 10
+"""
+
 NEW_PRODUCTS_PER_MONTH_SQL = """
 SELECT category, month, count(*) AS new_products FROM (
   SELECT category, product_name,
