@@ -35,8 +35,11 @@ def _finish(report: DataFrame, target: ReportSink | str) -> DataFrame:
 
 
 def strict_purchases_from_logs(spark: SparkSession, log_paths: str | Sequence[str]) -> DataFrame:
-    """Typed purchases of every file under ``log_paths``; fails on a malformed line."""
-    return type_lines(read_log_lines(spark, log_paths, recursive=True))
+    """Typed purchases of every file under ``log_paths``; fails on a malformed line.
+
+    The error names the file holding the first malformed line found.
+    """
+    return type_lines(read_log_lines(spark, log_paths, recursive=True, with_path=True))
 
 
 def require_valid_addresses(purchases: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_malformed_line_fails_and_appends_nothing(spark, tmp_path):
     logs = _write_tree(str(tmp_path / "logs"), files)
     table = str(tmp_path / "report")
     append_table(spark.createDataFrame([("old", 7)], schemas.CATEGORY_REPORT), table)
-    with pytest.raises(Exception, match="malformed purchase line"):
+    with pytest.raises(Exception, match="malformed purchase line path=.*u2-c.csv"):
         publishing.top_categories_job(spark, logs, table)
     assert [tuple(r) for r in read_table(spark, table).collect()] == [("old", 7)]
 
