@@ -43,3 +43,16 @@ def test_located_spend_reads_two_columns_and_never_loops(spark, folder):
 def test_strict_validation_survives_column_pruning(spark, folder):
     typed = ingest.type_purchase_lines(read_purchase_lines(spark, folder)).select("category")
     assert "raise_error" in _plan(typed)
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    purchases, networks = read_purchases(spark, folder), read_networks(spark, folder)
+    spread = purchases.repartition(13)
+    for report in (counts.top_categories, counts.top_products, counts.top_products_ranked, counts.top_categories_with_ties):
+        assert sorted(map(tuple, report(purchases).collect())) == sorted(map(tuple, report(spread).collect()))
+    for report in (geography.top_countries, geography.top_countries_preaggregated, geography.largest_purchases_per_country):
+        a = report(purchases, networks).collect()
+        b = report(spread, networks.repartition(5)).collect()
+        assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    geo.clear_location_lookups()
