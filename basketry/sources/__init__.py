@@ -1,0 +1 @@
+"""Readers for tables and raw log files, and report sinks."""
