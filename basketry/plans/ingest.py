@@ -146,6 +146,16 @@ c AS (
 v AS (SELECT *, coalesce(enough AND price_ok AND time_ok, false) AS valid FROM c)
 """
 
+# The first failed check, in the order the checks run, with this library's wording.
+_REASON_SQL = f"""
+  CASE WHEN NOT enough THEN '{L.REASON_FIELDS}'
+       WHEN NOT price_ok THEN '{L.REASON_PRICE}'
+       WHEN TRY_CAST(f[2] AS DECIMAL(38,12)) IS NULL THEN '{L.REASON_PRICE_RANGE}'
+       WHEN NOT regexp_full_match(f[3], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,9}})?')
+         THEN '{L.REASON_TIME}'
+       WHEN NOT time_ok THEN '{L.REASON_TIME_VALUE}'
+  END"""
+
 INGEST_PURCHASE_LINES_SQL = _SPLIT_SQL + r"""
 SELECT path, line_no, f[1] AS product_name, CAST(f[2] AS DECIMAL(38,12)) AS product_price,
        timezone('UTC', CAST(f[3] AS TIMESTAMP)) AS purchase_date, f[4] AS category, f[5] AS ip_address
@@ -160,3 +170,15 @@ SELECT path, line_no, valid,
          false) AS address_ok
 FROM v
 """
+
+VALIDATE_PURCHASE_LINES_SQL = (
+    "SELECT path, line_no, valid, address_ok, reason FROM (SELECT * FROM ("
+    + LINE_VERDICT_FLAGS_SQL
+    + ") flags JOIN ("
+    + _SPLIT_SQL
+    + " SELECT path, line_no, CASE WHEN valid THEN NULL ELSE "
+    + _REASON_SQL
+    + " END AS reason FROM v) reasons USING (path, line_no))"
+)
+
+PURCHASE_LINE_REJECTS_SQL = _SPLIT_SQL + " SELECT path, line_no, line, " + _REASON_SQL + " AS reason FROM v WHERE NOT valid"
