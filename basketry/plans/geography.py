@@ -474,3 +474,20 @@ pairs AS (
    AND (x.p < y.p OR (x.p = y.p AND (x.network, x.country_name) < (y.network, y.country_name))))
 SELECT * FROM pairs
 """
+
+COLLAPSE_NETWORK_RANGES_SQL = _NODES_SQL + """,
+winners AS (SELECT low_ip, high_ip, p, min(country_name) AS country_name FROM ranges GROUP BY ALL),
+cuts AS (SELECT DISTINCT pt FROM (SELECT low_ip AS pt FROM winners UNION ALL SELECT high_ip + 1 FROM winners)),
+segs AS (SELECT pt AS seg_low, lead(pt) OVER (ORDER BY pt) - 1 AS seg_high FROM cuts),
+owned AS (
+  SELECT s.seg_low, s.seg_high, first(w.country_name ORDER BY w.p DESC) AS country_name
+  FROM segs s JOIN winners w ON s.seg_low BETWEEN w.low_ip AND w.high_ip
+  WHERE s.seg_high IS NOT NULL
+  GROUP BY s.seg_low, s.seg_high),
+flagged AS (
+  SELECT *, CASE WHEN lag(seg_high) OVER (ORDER BY seg_low) + 1 = seg_low
+                  AND lag(country_name) OVER (ORDER BY seg_low) = country_name THEN 0 ELSE 1 END AS starts
+  FROM owned),
+runs AS (SELECT *, sum(starts) OVER (ORDER BY seg_low) AS run FROM flagged)
+SELECT min(seg_low) AS low_ip, max(seg_high) AS high_ip, first(country_name) AS country_name FROM runs GROUP BY run
+"""
