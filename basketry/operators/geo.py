@@ -21,7 +21,8 @@ nested loop.  The lookup here is built in three Spark steps:
    ``BETWEEN``.  Segments are disjoint, so no purchase is ever duplicated.
 
 The lookup is broadcast only behind a size check: it is persisted, counted
-exactly and compared with ``broadcast_row_limit``.  Beyond it the join
+exactly and compared with the row limit (``BROADCAST_ROW_LIMIT``, or the
+session setting ``spark.basketry.location.broadcastRowLimit``).  Beyond it the join
 shuffles on the bucket and adaptive execution splits a hot bucket on the
 purchase side.
 """
@@ -46,6 +47,15 @@ from basketry.functions.ipv4 import (
 
 DEFAULT_BUCKET_BITS = 16
 BROADCAST_ROW_LIMIT = 2_000_000
+# Session setting that overrides BROADCAST_ROW_LIMIT for a cluster.
+BROADCAST_ROW_LIMIT_CONF = "spark.basketry.location.broadcastRowLimit"
+
+
+def _row_limit(spark, given: int | None) -> int:
+    """The broadcast limit: the argument, else the session setting, else the default."""
+    if given is not None:
+        return int(given)
+    return int(spark.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
 
 PROBLEM_MALFORMED = "malformed"
 PROBLEM_NO_HOSTS = "no_hosts"
@@ -367,7 +377,7 @@ def _lookup_keys(
 def location_lookup(
     networks: DataFrame,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_row_limit: int | None = None,
     max_segments_per_bucket: int = MAX_SEGMENTS_PER_BUCKET,
 ) -> tuple[DataFrame, DataFrame, bool]:
     """The persisted lookup, the finely keyed buckets, and whether the lookup broadcasts.
@@ -380,6 +390,7 @@ def location_lookup(
     session share one build and one size check; ``clear_location_lookups``
     forgets them.
     """
+    broadcast_row_limit = _row_limit(networks.sparkSession, broadcast_row_limit)
     memo_key = (
         networks.sparkSession.sparkContext.applicationId,
         networks.semanticHash(),
@@ -417,7 +428,7 @@ def attach_country(
     how: str = "left",
     address: str = "ip_address",
     bucket_bits: int = DEFAULT_BUCKET_BITS,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_row_limit: int | None = None,
 ) -> DataFrame:
     """Add ``country_name`` to every row by its address (point-in-range join).
 

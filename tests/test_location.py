@@ -301,3 +301,15 @@ def test_located_purchases_partitioned_round_trip(spark, data_root, tmp_path):
     assert written.columns == expected.columns
     assert bag(written.collect()) == bag(expected.collect())
     geo.clear_location_lookups()
+
+
+def test_session_setting_sets_the_broadcast_limit(spark, purchases, networks):
+    spark.conf.set(geo.BROADCAST_ROW_LIMIT_CONF, "0")
+    try:
+        geo.clear_location_lookups()
+        assert geo.location_lookup(networks)[2] is False
+    finally:
+        spark.conf.unset(geo.BROADCAST_ROW_LIMIT_CONF)
+        geo.clear_location_lookups()
+    assert geo.location_lookup(networks)[2] is True
+    geo.clear_location_lookups()
