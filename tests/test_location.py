@@ -313,3 +313,20 @@ def test_session_setting_sets_the_broadcast_limit(spark, purchases, networks):
         geo.clear_location_lookups()
     assert geo.location_lookup(networks)[2] is True
     geo.clear_location_lookups()
+
+
+def test_slash_zero_block_and_empty_network_table(spark, purchases):
+    """A /0 block holds every address but the first and last; no networks locate nothing."""
+    nets = [("0.0.0.0/0", "ww", "World"), ("10.1.2.0/24", "gg", "Gamma")]  # invented
+    networks = spark.createDataFrame(nets, schemas.NETWORKS)
+    geo.clear_location_lookups()
+    got = geo.attach_country(purchases, networks).select("ip_address", "country_name").collect()
+    ranges = model_ranges(nets)
+    assert bag(got) == bag([(a, model_country(model_key(a), ranges) if model_key(a) is not None else None) for a in _addresses()])
+    collapsed = sorted(tuple(r) for r in geo.collapse_network_ranges(networks).collect())
+    assert collapsed[0][0] == 1 and collapsed[-1][1] == (1 << 32) - 2
+    empty = spark.createDataFrame([], schemas.NETWORKS)
+    geo.clear_location_lookups()
+    assert geo.locate_purchases(purchases, empty).count() == 0
+    assert geo.attach_country(purchases, empty).where("country_name is not null").count() == 0
+    geo.clear_location_lookups()

@@ -126,3 +126,14 @@ def test_report_sink_targets(spark, tmp_path):
     logs = _write_tree(str(tmp_path / "logs"), GOOD)
     publishing.top_categories_job(spark, logs, sink)
     assert sink.read(spark, schemas.CATEGORY_REPORT).count() == 3
+
+
+def test_log_paths_as_glob_and_list(spark, tmp_path):
+    from basketry.sources.logs import read_log_lines
+
+    root = _write_tree(str(tmp_path / "logs"), GOOD)
+    assert read_log_lines(spark, root).count() == 5
+    assert read_log_lines(spark, f"{root}/2020/01/0*").count() == 5
+    assert read_log_lines(spark, [f"{root}/2020/01/01", f"{root}/2020/01/02/u1-b.csv"]).count() == 4
+    with pytest.raises(ValueError):
+        read_log_lines(spark, [])

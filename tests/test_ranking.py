@@ -59,3 +59,13 @@ def test_top_products_is_ranked_report_at_n_plus_one(spark, data_root):
     a = counts.top_products(purchases, 10)
     b = counts.top_products_ranked(purchases, 11).drop("row_number")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_empty_log_gives_empty_reports(spark):
+    from basketry import schemas
+
+    empty = spark.createDataFrame([], schemas.PURCHASES)
+    assert counts.top_categories(empty).count() == 0
+    assert counts.top_products(empty).count() == 0
+    assert counts.top_categories_with_ties(empty).count() == 0
+    assert counts.top_products_ranked(empty, 1).count() == 0
