@@ -69,3 +69,15 @@ def test_empty_log_gives_empty_reports(spark):
     assert counts.top_products(empty).count() == 0
     assert counts.top_categories_with_ties(empty).count() == 0
     assert counts.top_products_ranked(empty, 1).count() == 0
+
+
+def test_overflowing_spend_raises_instead_of_going_null(spark):
+    from decimal import Decimal
+
+    from basketry import schemas
+    from basketry.operators import aggregate as agg
+
+    big = Decimal("9" * 26 + "." + "9" * 12)  # invented: the largest decimal(38,12) price
+    df = spark.createDataFrame([("p", big, None, "c", "1.2.3.4")] * 2, schemas.PURCHASES)
+    with pytest.raises(Exception, match="(?i)overflow|NUMERIC_VALUE_OUT_OF_RANGE|DECIMAL"):
+        agg.category_spend_totals(df).collect()
