@@ -43,10 +43,11 @@ def decimal_column_types(report: DataFrame) -> str | None:
 def append_jdbc(report: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Append ``report`` to database table ``table`` at ``url``, creating it if absent.
 
-    Each task inserts its own partition, so a failure part-way can leave
-    some rows behind; reports are small and computed before the write starts.
+    Reports are small (at most N rows per group), so they are written as one
+    partition: one task and one transaction, and a failure part-way leaves no
+    rows behind.
     """
-    writer = report.write.mode("append")
+    writer = report.coalesce(1).write.mode("append")
     types = decimal_column_types(report)
     if types:
         writer = writer.option("createTableColumnTypes", types)
