@@ -77,9 +77,22 @@ def append_attempt(df: DataFrame, location: str, unit_keys: list[str], units: li
     return attempt
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether anything has been written at ``location`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path))
+
+
 def read_committed(spark: SparkSession, location: str, unit_keys: list[str]) -> DataFrame:
-    """The rows of the latest committed attempt of every unit (without ``attempt``)."""
+    """The rows of the latest committed attempt of every unit (without ``attempt``).
+
+    Empty while nothing has been committed yet.
+    """
     data = spark.read.parquet(location)
+    if not path_exists(spark, f"{location}/{COMMITS}"):
+        return data.where(F.lit(False)).drop("attempt")
     commits = spark.read.parquet(f"{location}/{COMMITS}")
     latest = commits.groupBy(*unit_keys).agg(F.max_by("attempt", "committed_ns").alias("_attempt"))
     cond = F.col("attempt") == latest["_attempt"]
