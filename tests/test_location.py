@@ -330,3 +330,28 @@ def test_slash_zero_block_and_empty_network_table(spark, purchases):
     assert geo.locate_purchases(purchases, empty).count() == 0
     assert geo.attach_country(purchases, empty).where("country_name is not null").count() == 0
     geo.clear_location_lookups()
+
+
+def test_hot_address_gives_same_answer_broadcast_or_shuffled(spark, networks):
+    """One address holds a third of all rows; both join strategies agree."""
+    from basketry.operators import aggregate as agg
+
+    rnd = random.Random(3)
+    # Invented purchases: every third row comes from one buyer address.
+    addrs = ["10.1.2.3" if i % 3 == 0 else f"10.{rnd.choice([0, 1, 2])}.{rnd.randrange(256)}.{rnd.randrange(256)}" for i in range(3000)]
+    schema = "product_name string, product_price decimal(38,12), purchase_date timestamp, category string, ip_address string"
+    rows = [("p", None, None, "c", a) for a in addrs]
+    df = spark.createDataFrame(rows, schema).repartition(6)
+    results = []
+    for limit in (geo.BROADCAST_ROW_LIMIT, 0):
+        geo.clear_location_lookups()
+        results.append(bag(agg.count_by(geo.locate_purchases(df, networks, broadcast_row_limit=limit), ["country_name"]).collect()))
+    assert results[0] == results[1]
+    ranges = model_ranges(NETWORKS)
+    expected = {}
+    for a in addrs:
+        c = model_country(model_key(a), ranges)
+        if c:
+            expected[c] = expected.get(c, 0) + 1
+    assert results[0] == bag(expected.items())
+    geo.clear_location_lookups()
