@@ -1,6 +1,7 @@
 """Command line: run one report over a folder of Parquet tables.
 
     python -m basketry top_countries --tables /data/shop --out /data/reports/top_countries
+    python -m basketry top_products --tables /data/shop --n 5
     python -m basketry --list
 
 Without ``--out`` the report is printed (first ``--show`` rows).
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", help="folder holding purchases.parquet, networks.parquet, ...")
     parser.add_argument("--out", help="write the report here as Parquet instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--n", type=int, default=None, help="N for top-N reports (default 10)")
     parser.add_argument("--master", default=None, help="Spark master (default: the launcher's)")
     parser.add_argument("--list", action="store_true", help="list the report names")
     args = parser.parse_args(argv)
@@ -53,7 +55,13 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    df = available[args.report](spark, args.tables)
+    run = available[args.report]
+    if args.n is not None:
+        if "n" not in run.__code__.co_varnames[: run.__code__.co_argcount]:
+            parser.error(f"{args.report} takes no N")
+        df = run(spark, args.tables, n=args.n)
+    else:
+        df = run(spark, args.tables)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
