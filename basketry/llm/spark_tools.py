@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +64,17 @@ def components(edges: DataFrame) -> DataFrame:
 def _pointing_down(edges: DataFrame) -> DataFrame:
     """Distinct edges from the larger to the smaller node, without loops."""
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+
+
+def keep_texts(docs: DataFrame, column: str, decide: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+    """Rows of ``docs`` for whose text ``decide`` says true, with all their columns.
+
+    ``decide`` gets a batch of texts (null where null) and answers each.  Rows are judged
+    one by one, so repeated ids, extra columns and empty tables need no special care.
+    """
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(decide(batch.column(column).to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
