@@ -14,6 +14,7 @@ leaves exactly one finite path, the one that merging finds.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import unicodedata
@@ -26,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.sources.tables import read_table
+
 SPACE = "▁"
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
@@ -215,7 +218,12 @@ def read_model(path: str) -> bytes:
 
 
 def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per row of ``docs``: id, ids and n_tokens.  A null text has null ids and 0 tokens."""
+    """Per row of ``docs``: id, ids, n_tokens and ``exact``.
+
+    ``exact`` tells whether decoding gives the text again; only ``▁`` in a text, a
+    normaliser or squeezed spaces prevent that.  A null text has null ids, 0 tokens and
+    is exact.
+    """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,9 +232,11 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
             for at in range(0, len(frame), 500):  # token lists take more room than text
                 part = frame.iloc[at : at + 500]
                 ids = [None if text is None else compiled.encode(text) for text in part["text"]]
-                yield pd.DataFrame({"id": part["id"].to_numpy(), "ids": ids})
+                exact = [i is None or compiled.decode(i) == text for i, text in zip(ids, part["text"])]
+                yield pd.DataFrame({"id": part["id"].to_numpy(), "ids": ids, "exact": exact})
 
-    encoded = texts.mapInPandas(encode, f"id {dict(texts.dtypes)['id']}, ids array<int>").withColumnRenamed("id", id_column)
+    schema = f"id {dict(texts.dtypes)['id']}, ids array<int>, exact boolean"
+    encoded = texts.mapInPandas(encode, schema).withColumnRenamed("id", id_column)
     return encoded.withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)).cast("bigint"))
 
 
@@ -240,3 +250,13 @@ def decode_ids(encoded: DataFrame, model: bytes, id_column: str = "doc_id", ids_
             yield pd.DataFrame({"id": frame["id"].to_numpy(), "text": texts})
 
     return rows.mapInPandas(decode, f"id {dict(rows.dtypes)['id']}, text string").withColumnRenamed("id", id_column)
+
+
+def default_model() -> bytes:
+    """The byte-pair model in ``TOKENIZER_DIR``."""
+    return read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def run_piece_encoding(spark, folder: str) -> DataFrame:
+    """Ids of every document, and whether decoding them gives the text again."""
+    return encode_texts(read_table(spark, folder, "documents"), default_model())
