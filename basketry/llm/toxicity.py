@@ -136,13 +136,13 @@ def without_toxic(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     return keep_texts(docs, "text", lambda texts: [chain.probabilities(t)[-1] < THRESHOLD for t in texts])
 
 
-def chain_for_folder(spark, folder: str) -> ToxicityChain:
-    """The chain learned from the labelled documents of a folder of tables."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
-    return train_chain(with_kinds(labelled), [*KINDS, "toxic"])
+def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
+    """The chain of ``KINDS`` and then toxicity, from labels (doc_id, toxic)."""
+    known = labels.where("toxic is not null").select("doc_id", "toxic")
+    return train_chain(with_kinds(docs.select("doc_id", "text").join(known, "doc_id")), [*KINDS, "toxic"])
 
 
 def run_toxicity(spark, folder: str) -> DataFrame:
     """Toxicity probabilities of every document and whether it is rejected."""
-    return score_toxicity(read_table(spark, folder, "documents"), chain_for_folder(spark, folder))
+    docs = read_table(spark, folder, "documents")
+    return score_toxicity(docs, learn_from_labels(docs, read_table(spark, folder, "labels")))
