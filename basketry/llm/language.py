@@ -42,11 +42,12 @@ def language_dictionaries(labelled: DataFrame, text_column: str = "text", lang_c
     A fixed pseudo-random draw of ``SAMPLE_TEXTS`` texts per language, the first by their
     hash, gives ``SAMPLE_CHARS`` each, up to ``DICTIONARY_BYTES`` in all.
     """
-    rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("draw"))
+    text = F.substring(text_column, 1, SAMPLE_CHARS)
+    rows = labelled.select(F.col(lang_column).alias("lang"), text.alias("text"), F.xxhash64(text_column).alias("draw"))
     first = Window.partitionBy("lang").orderBy("draw", "text")
     rows = rows.where("lang is not null and length(text) > 0").withColumn("place", F.row_number().over(first))
     drawn: dict[str, set[bytes]] = {}
-    for lang, text in rows.where(F.col("place") <= SAMPLE_TEXTS).select("lang", F.substring("text", 1, SAMPLE_CHARS)).collect():
+    for lang, text in rows.where(F.col("place") <= SAMPLE_TEXTS).select("lang", "text").collect():
         drawn.setdefault(lang, set()).add(_letters(text))
     out = {}
     for lang, texts in sorted(drawn.items()):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.linear import fit_lasso_logistic, logistic
-from basketry.llm.spark_tools import keep_texts, saved
+from basketry.llm.spark_tools import join_checked, keep_texts, saved
 from basketry.sources.tables import read_table
 
 #: Most labelled rows to learn from, and most features: words, and beginnings of words
@@ -71,12 +71,12 @@ def with_kinds(labelled: DataFrame) -> DataFrame:
 def train_chain(labelled: DataFrame, categories: list[str]) -> ToxicityChain:
     """Fit the chain on rows of text and a 0/1 column per category (null: unknown, left out).
 
-    Takes the ``TRAINING_ROWS`` rows whose texts hash lowest.  Features are those
-    whose presence differs most, in standard errors, between a category and the rest.
+    ``labelled`` should hold about ``TRAINING_ROWS`` rows at most, as their features are
+    gathered for the fit.  Features are those whose presence differs most, in standard errors,
+    between a category and the rest.
     """
     columns = [F.col(c).cast("int").alias(f"c{k}") for k, c in enumerate(categories)]
     rows = labelled.select("text", *columns).dropna().withColumn("row", F.xxhash64("text"))
-    rows = rows.orderBy("row").limit(TRAINING_ROWS)
 
     def distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -137,9 +137,13 @@ def without_toxic(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
-    """The chain of ``KINDS`` and then toxicity, from labels (doc_id, toxic)."""
+    """The chain of ``KINDS`` and then toxicity, from labels (doc_id, toxic).
+
+    Learns from ``TRAINING_ROWS`` labels at most, the first by a hash of the id.
+    """
     known = labels.where("toxic is not null").select("doc_id", "toxic")
-    return train_chain(with_kinds(docs.select("doc_id", "text").join(known, "doc_id")), [*KINDS, "toxic"])
+    drawn = saved(known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(TRAINING_ROWS))
+    return train_chain(with_kinds(join_checked(docs.select("doc_id", "text"), drawn, "doc_id")), [*KINDS, "toxic"])
 
 
 def run_toxicity(spark, folder: str) -> DataFrame:
