@@ -32,8 +32,8 @@ from basketry.sources.tables import read_table
 SPACE = "▁"
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
-#: Chunks whose paths a process remembers (some 150 MB).
-_CACHED = 600_000
+#: Chunks whose paths a task remembers (some 80 MB).
+_CACHED = 300_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -234,6 +234,8 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
                 ids = [None if text is None else compiled.encode(text) for text in part["text"]]
                 exact = [i is None or compiled.decode(i) == text for i, text in zip(ids, part["text"])]
                 yield pd.DataFrame({"id": part["id"].to_numpy(), "ids": ids, "exact": exact})
+        compiled.paths.clear()  # the process lives on, and other tasks need the memory
+        compiled.pairs.clear()
 
     schema = f"id {dict(texts.dtypes)['id']}, ids array<int>, exact boolean"
     encoded = texts.mapInPandas(encode, schema).withColumnRenamed("id", id_column)
