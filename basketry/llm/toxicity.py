@@ -80,7 +80,9 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> ToxicityChain:
 
     def distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield frame.drop(columns="text").assign(words=[sorted(_features(t)) for t in frame["text"]])
+            for at in range(0, len(frame), 200):  # features take far more room than text
+                part = frame.iloc[at : at + 200]
+                yield part.drop(columns="text").assign(words=[sorted(_features(t)) for t in part["text"]])
 
     names = [f"c{k}" for k in range(len(categories))]
     schema = ", ".join(f"{c} int" for c in names) + ", row bigint, words array<string>"
