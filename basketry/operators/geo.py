@@ -29,6 +29,10 @@ purchase side.
 
 from __future__ import annotations
 
+import uuid
+from collections import deque
+from typing import NamedTuple
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -334,8 +338,28 @@ def collapse_network_ranges(networks: DataFrame, bucket_bits: int = DEFAULT_BUCK
 FINE_BITS = 8
 MAX_SEGMENTS_PER_BUCKET = 8
 
-# Lookups built in this process, by application, network plan and settings.
-_LOOKUPS: dict[tuple, tuple[DataFrame, DataFrame, bool]] = {}
+
+
+class LocationLookup(NamedTuple):
+    """A network table prepared for locating addresses.
+
+    Wherever a report takes ``networks``, it also takes such a lookup, so that several
+    reports can share one build.  It describes the network table as it was when built.
+    """
+
+    segments: DataFrame
+    dense: DataFrame
+    broadcast: bool
+
+    def unpersist(self) -> None:
+        """Free the stored tables; the lookup still works, and is then computed again."""
+        self.segments.unpersist()
+        self.dense.unpersist()
+
+
+# The newest lookups, kept only to free their storage; none is ever used again by itself.
+_STORED: deque[LocationLookup] = deque()
+MAX_STORED = 8
 
 
 def _lookup_keys(
@@ -379,52 +403,44 @@ def location_lookup(
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     broadcast_row_limit: int | None = None,
     max_segments_per_bucket: int = MAX_SEGMENTS_PER_BUCKET,
-) -> tuple[DataFrame, DataFrame, bool]:
+) -> LocationLookup:
     """The persisted lookup, the finely keyed buckets, and whether the lookup broadcasts.
 
     Both tables are persisted (memory, spilling to disk; lost blocks are rebuilt
     from lineage) and counted exactly, so the broadcast decision rests on real
     sizes.  The dense-bucket list can never exceed ``2^(32 - bucket_bits)`` rows.
-    Like Spark's own cache, the build is reused for any later network table
-    with the same plan in the same application, so several reports in one
-    session share one build and one size check; ``clear_location_lookups``
-    forgets them.
+    Every call reads the network table anew.  The storage of all but the newest
+    ``MAX_STORED`` lookups is freed.
     """
     broadcast_row_limit = _row_limit(networks.sparkSession, broadcast_row_limit)
-    memo_key = (
-        networks.sparkSession.sparkContext.applicationId,
-        networks.semanticHash(),
-        bucket_bits,
-        broadcast_row_limit,
-        max_segments_per_bucket,
-    )
-    if memo_key in _LOOKUPS:
-        return _LOOKUPS[memo_key]
-    # The segments feed three steps below: compute them once for the build.
-    segs = location_segments(networks, bucket_bits).persist(StorageLevel.MEMORY_AND_DISK)
+    # The segments feed three steps below: compute them once for the build.  Spark reuses
+    # stored tables with an equal plan, even if files have changed, so a mark tells builds apart.
+    mark = F.lit(uuid.uuid4().hex)
+    segs = location_segments(networks, bucket_bits).withColumn("_build", mark).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lookup, dense = _lookup_keys(segs, bucket_bits, max_segments_per_bucket)
-        lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-        dense = dense.persist(StorageLevel.MEMORY_AND_DISK)
-        small = lookup.count() <= broadcast_row_limit
+        segments, dense = _lookup_keys(segs, bucket_bits, max_segments_per_bucket)
+        segments = segments.withColumn("_build", mark).persist(StorageLevel.MEMORY_AND_DISK)
+        dense = dense.withColumn("_build", mark).persist(StorageLevel.MEMORY_AND_DISK)
+        small = segments.count() <= broadcast_row_limit
         dense.count()
     finally:
         segs.unpersist()
-    _LOOKUPS[memo_key] = (lookup, dense, small)
-    return lookup, dense, small
+    built = LocationLookup(segments, dense, small)
+    _STORED.append(built)
+    while len(_STORED) > MAX_STORED:
+        _STORED.popleft().unpersist()
+    return built
 
 
 def clear_location_lookups() -> None:
-    """Drop the persisted lookups built in this process (e.g. after the network table changed)."""
-    for lookup, dense, _ in _LOOKUPS.values():
-        lookup.unpersist()
-        dense.unpersist()
-    _LOOKUPS.clear()
+    """Free the storage of all lookups built in this process."""
+    while _STORED:
+        _STORED.pop().unpersist()
 
 
 def attach_country(
     purchases: DataFrame,
-    networks: DataFrame,
+    networks: DataFrame | LocationLookup,
     how: str = "left",
     address: str = "ip_address",
     bucket_bits: int = DEFAULT_BUCKET_BITS,
@@ -438,7 +454,9 @@ def attach_country(
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    lookup, dense, small = location_lookup(networks, bucket_bits, broadcast_row_limit)
+    if not isinstance(networks, LocationLookup):
+        networks = location_lookup(networks, bucket_bits, broadcast_row_limit)
+    lookup, dense, small = networks
     if small:
         lookup = F.broadcast(lookup)
     # The dense-bucket list has at most one row per bucket: always broadcast.

@@ -50,10 +50,10 @@ def require_valid_addresses(purchases: DataFrame) -> DataFrame:
 
 
 def require_wellformed_networks(networks: DataFrame) -> DataFrame:
-    """Fail at the first network row that is not ``a.b.c.d/p`` with p in 0-32."""
+    """Fail at the first network row without a country or that is not ``a.b.c.d/p`` with p in 0-32."""
     msg = F.concat(F.lit("malformed network row: "), F.coalesce(F.col("network"), F.lit("null")))
     return networks.where(
-        F.when(cidr_prefix("network").isNotNull(), F.lit(True)).otherwise(F.raise_error(msg))
+        F.when(cidr_prefix("network").isNotNull() & F.col("country_name").isNotNull(), F.lit(True)).otherwise(F.raise_error(msg))
     )
 
 

@@ -50,18 +50,14 @@ def approx_price_quantiles_per_category(purchases: DataFrame, accuracy: int = QU
     Each value is an actual price whose rank is within ``n / accuracy`` of the
     exact rank.
     """
-    q = F.percentile_approx("product_price", [0.5, 0.9, 0.99], accuracy)
-    return (
-        purchases.where(F.col("category").isNotNull() & F.col("product_price").isNotNull())
-        .groupBy("category")
-        .agg(q.alias("_q"))
-        .select(
-            "category",
-            F.col("_q")[0].cast("decimal(38,12)").alias("p50"),
-            F.col("_q")[1].cast("decimal(38,12)").alias("p90"),
-            F.col("_q")[2].cast("decimal(38,12)").alias("p99"),
-        )
-    )
+    priced = purchases.where(F.col("category").isNotNull() & F.col("product_price").isNotNull())
+    found = priced.groupBy("category").agg(F.percentile_approx("product_price", [0.5, 0.9, 0.99], accuracy).alias("_q"))
+    # Spark estimates in doubles, which hold 15 digits: take the actual price next to each.
+    nearest = [
+        F.min_by("product_price", F.struct(F.abs(F.col("product_price").cast("double") - F.col("_q")[k].cast("double")), F.col("product_price"))).alias(name)
+        for k, name in enumerate(["p50", "p90", "p99"])
+    ]
+    return priced.join(found, "category").groupBy("category").agg(*nearest)
 
 
 def approx_distinct_products_per_category(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

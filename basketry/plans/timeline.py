@@ -79,12 +79,13 @@ def category_month_over_month(purchases: DataFrame) -> DataFrame:
 
 
 def _zero_filled_daily(purchases: DataFrame) -> DataFrame:
-    """Daily purchase counts per category, with zero days between first and last."""
+    """Daily purchase counts per category, with zero days from its first to the log's last day."""
     daily = agg.count_by(
         purchases.where(F.col("category").isNotNull()).withColumn("day", utc_day("purchase_date")),
         ["category", "day"],
     )
-    span = daily.groupBy("category").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    span = daily.groupBy("category").agg(F.min("day").alias("_first"))
+    span = span.withColumn("_last", daily.select(F.max("day")).scalar())
     calendar = span.select(
         "category", "_first", F.explode(F.sequence("_first", "_last")).alias("day")
     )
@@ -189,33 +190,39 @@ def purchase_anomaly_days(
 def country_spend_forecast(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     """Next month's located spend per country from its monthly history.
 
-    A least-squares linear trend over the country's calendar months (missing
-    months count as 0), evaluated one month past its last month, and clipped
-    at 0.  ``recent_mean`` is the mean of its last three months, for reference.
+    A least-squares linear trend over the country's calendar months, from its first to
+    the log's last (missing months count as 0), evaluated one month later and clipped at 0.
+    If the log ends before its last month does, that month does not shape the trend, unless
+    the country has no other.  ``recent_mean`` is the mean of the last three months that do.
     Output: ``country_name, month, forecast, recent_mean, history_months``.
     """
     located = geo.locate_purchases(purchases, networks)
     monthly = located.groupBy("country_name", utc_month("purchase_date").alias("month")).agg(
         F.coalesce(F.sum("product_price"), F.lit(0)).cast("double").alias("spend")
     )
-    span = monthly.groupBy("country_name").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
+    last_day = purchases.select(F.max(utc_day("purchase_date"))).scalar()
+    span = monthly.groupBy("country_name").agg(F.min("month").alias("_first")).withColumn("_day", last_day)
+    span = span.withColumn("_last", F.trunc("_day", "month"))
+    whole = F.when(F.col("_day") == F.last_day("_day"), F.col("_last")).otherwise(F.add_months("_last", -1))
+    span = span.withColumn("_whole", F.greatest("_first", whole))
     calendar = span.select(
         "country_name",
         "_first",
-        "_last",
+        "_whole",
         F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("month"),
     )
     hist = calendar.join(monthly, ["country_name", "month"], "left").select(
         "country_name",
         "month",
-        "_last",
+        "_whole",
         F.months_between("month", "_first").cast("int").alias("t"),
         F.coalesce("spend", F.lit(0.0)).alias("spend"),
     )
-    recent = F.avg(F.when(F.months_between("_last", "month") < 3, F.col("spend")))
+    recent = F.avg(F.when(F.months_between("_whole", "month").between(0, 2), F.col("spend")))
+    shaping = F.when(F.col("month") <= F.col("_whole"), F.col("spend"))
     fit = hist.groupBy("country_name").agg(
-        F.regr_slope("spend", "t").alias("_slope"),
-        F.regr_intercept("spend", "t").alias("_icept"),
+        F.regr_slope(shaping, "t").alias("_slope"),
+        F.regr_intercept(shaping, "t").alias("_icept"),
         F.max("t").alias("_tmax"),
         F.max("month").alias("_lastm"),
         recent.alias("recent_mean"),

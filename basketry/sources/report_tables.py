@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 
 def append_table(report: DataFrame, location: str, fmt: str = "parquet") -> None:
@@ -71,6 +71,8 @@ def append_attempt(df: DataFrame, location: str, unit_keys: list[str], units: li
     attempt = "a" + uuid.uuid4().hex
     df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*unit_keys, "attempt").parquet(location)
     stamp = time.time_ns()
+    if path_exists(spark, f"{location}/{COMMITS}"):  # a clock that is behind must not hide this attempt
+        stamp = max(stamp, 1 + (spark.read.parquet(f"{location}/{COMMITS}").agg(F.max("committed_ns")).first()[0] or 0))
     rows = [tuple(str(v) for v in unit) + (attempt, stamp) for unit in units]
     schema = ", ".join(f"`{k}` string" for k in unit_keys) + ", attempt string, committed_ns bigint"
     spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{location}/{COMMITS}")
@@ -88,16 +90,19 @@ def path_exists(spark: SparkSession, location: str) -> bool:
 def read_committed(spark: SparkSession, location: str, unit_keys: list[str]) -> DataFrame:
     """The rows of the latest committed attempt of every unit (without ``attempt``).
 
-    Empty while nothing has been committed yet.
+    Unit keys are strings, exactly as committed.  Empty while nothing has been committed yet.
     """
-    data = spark.read.parquet(location)
+    # Spark would otherwise read a key such as "007" back from its folder as a number.
+    found = spark.read.parquet(location).schema
+    kinds = StructType([StructField(f.name, StringType()) if f.name in unit_keys else f for f in found.fields])
+    data = spark.read.schema(kinds).parquet(location)
     if not path_exists(spark, f"{location}/{COMMITS}"):
         return data.where(F.lit(False)).drop("attempt")
     commits = spark.read.parquet(f"{location}/{COMMITS}")
     latest = commits.groupBy(*unit_keys).agg(F.max_by("attempt", "committed_ns").alias("_attempt"))
     cond = F.col("attempt") == latest["_attempt"]
     for k in unit_keys:
-        cond = cond & (data[k].cast("string") == latest[k])
+        cond = cond & (data[k] == latest[k])
     return data.join(latest, cond, "left_semi").drop("attempt")
 
 
