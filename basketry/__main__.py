@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from basketry.plans import counts, geography, ingest, sketches, timeline
+from basketry.plans import buyers, counts, geography, ingest, sketches, timeline
 
-MODULES = (counts, geography, ingest, sketches, timeline)
+MODULES = (buyers, counts, geography, ingest, sketches, timeline)
 
 
 def reports() -> dict:

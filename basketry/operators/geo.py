@@ -34,8 +34,9 @@ from collections import deque
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from basketry.functions.ipv4 import (
     ADDRESS_PATTERN,
@@ -489,8 +490,19 @@ def locate_purchases(purchases: DataFrame, networks: DataFrame, **kw) -> DataFra
 
 
 def write_located(located: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write located purchases as Parquet partitioned by ``country_name``."""
-    located.write.mode(mode).partitionBy("country_name").parquet(path)
+    """Write located purchases as Parquet partitioned by ``country_name``.
+
+    Rows are first brought together by country, so that a country has few files; a large
+    country is split over several tasks.
+    """
+    located.hint("rebalance", "country_name").write.mode(mode).partitionBy("country_name").parquet(path)
+
+
+def read_located(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``write_located`` wrote, with country names as exactly the same text."""
+    found = spark.read.parquet(path).schema
+    kinds = StructType([StructField(f.name, StringType()) if f.name == "country_name" else f for f in found.fields])
+    return spark.read.schema(kinds).parquet(path)
 
 
 def location_status(purchases: DataFrame, networks: DataFrame, **kw) -> DataFrame:

@@ -98,3 +98,28 @@ def top_n_with_ties(df: DataFrame, measure: str, n: int, rank_column: str = "ran
     ahead = F.sum("_rows").over(Window.orderBy(m.desc()).rowsBetween(Window.unboundedPreceding, -1))
     ranks = values.select(m, (F.coalesce(ahead, F.lit(0)) + F.lit(1)).cast("int").alias(rank_column))
     return kept.join(F.broadcast(ranks), measure)
+
+
+def order_statistics(df: DataFrame, column: str, places: list[int]) -> list:
+    """The values of ``column`` at the given places (from 1) of its ascending order.
+
+    Values are counted, then dealt into ranges; running counts inside each range, on top of
+    what lies in lower ranges, tell where each place falls.  No task sees all values.
+    """
+    if not places:
+        return []
+    counted = df.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = counted.repartitionByRange("v").withColumn("part", F.spark_partition_id()).checkpoint()
+    totals = {r["part"]: r["n"] for r in ranges.groupBy("part").agg(F.sum("n").alias("n")).collect()}
+    below, lower = 0, []
+    for part in sorted(totals):
+        # Keep only the ranges in which a place falls.
+        inside = [p - below for p in places if below < p <= below + totals[part]]
+        lower += [(part, p, p + below) for p in inside]
+        below += totals[part]
+    running = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    placed = ranges.where(F.col("part").isin([part for part, _, _ in lower])).withColumn("upto", running)
+    wanted = df.sparkSession.createDataFrame(lower, "part int, at bigint, place bigint")
+    hits = placed.join(F.broadcast(wanted), "part").where("at > upto - n and at <= upto").select("place", "v")
+    found = {r["place"]: r["v"] for r in hits.collect()}
+    return [found[p] for p in places]

@@ -185,6 +185,26 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_purchases(spark, folder), read_networks(spark, folder)
 
 
+def network_release_impact(purchases: DataFrame, networks: DataFrame, release: DataFrame) -> DataFrame:
+    """Purchases and spend that a new release of the network table would move.
+
+    One row per pair of differing countries, null where a table places an address nowhere.
+    Output: ``old_country, new_country, purchases, spend``.
+    """
+    paid = purchases.select("ip_address", "product_price")
+    placed = geo.attach_country(paid, networks).withColumnRenamed("country_name", "old_country")
+    placed = geo.attach_country(placed, release).withColumnRenamed("country_name", "new_country")
+    moved = placed.where(~F.col("old_country").eqNullSafe(F.col("new_country")))
+    spend = F.coalesce(F.sum("product_price"), F.lit(0)).cast("decimal(38,12)")
+    return moved.groupBy("old_country", "new_country").agg(F.count(F.lit(1)).alias("purchases"), spend.alias("spend"))
+
+
+def run_network_release_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return network_release_impact(
+        read_purchases(spark, folder), read_networks(spark, folder), read_networks(spark, folder, "networks_clean")
+    )
+
+
 def run_key_by_ip(spark: SparkSession, folder: str) -> DataFrame:
     return geo.key_by_ip(read_purchases(spark, folder))
 

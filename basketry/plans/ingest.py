@@ -87,22 +87,15 @@ def ingest_purchase_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Split lines into typed rows and quarantined rejects.
 
-    With locations given, both outputs are written as Parquet tables in one
-    pass over the input (the verdicts are computed once, then each side is
-    written from the same persisted result) and read back.
+    With locations given, both outputs are written as Parquet tables and read back.
+    Each is a scan of its own: keeping the checked log between them would store all of
+    it.  ``path`` and ``line_no`` are carried along where the lines have them.
     """
+    good, bad = accepted_lines(lines), rejected_lines(lines)
     if typed_location is None or quarantine_location is None:
-        return accepted_lines(lines), rejected_lines(lines)
-    checked = with_verdict(lines).persist()
-    try:
-        good = checked.where(F.col("reason").isNull()).select(
-            "path", "line_no", *L.typed_columns(F.col("_fields"))
-        )
-        bad = checked.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
-        good.write.mode(mode).parquet(typed_location)
-        bad.write.mode(mode).parquet(quarantine_location)
-    finally:
-        checked.unpersist()
+        return good, bad
+    good.write.mode(mode).parquet(typed_location)
+    bad.write.mode(mode).parquet(quarantine_location)
     spark = lines.sparkSession
     return spark.read.parquet(typed_location), spark.read.parquet(quarantine_location)
 
@@ -113,7 +106,8 @@ def ingest_purchase_lines(
 
 
 def run_type_purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return type_purchase_lines(read_purchase_lines(spark, folder))
+    """The folder's log without malformed lines, typed strictly."""
+    return type_purchase_lines(read_purchase_lines(spark, folder, "purchase_lines_clean"))
 
 
 def run_validate_purchase_lines(spark: SparkSession, folder: str) -> DataFrame:

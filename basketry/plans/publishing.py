@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketry import schemas
 from basketry.functions.ipv4 import ADDRESS_PATTERN, cidr_prefix
 from basketry.plans import counts, geography
-from basketry.plans.ingest import accepted_lines, type_lines
+from basketry.plans.ingest import accepted_lines, rejected_lines, type_lines
 from basketry.sources.logs import read_log_lines
 from basketry.sources.report_tables import ReportSink, publish_run, read_runs
 from basketry.sources.tables import read_networks, read_purchase_lines, read_purchases
@@ -109,14 +109,20 @@ def top_countries_job(
 
 
 def top_countries_lenient_job(
-    lines: DataFrame, networks: DataFrame, report_location: ReportSink | str, n: int = DEFAULT_N
+    lines: DataFrame,
+    networks: DataFrame,
+    report_location: ReportSink | str,
+    n: int = DEFAULT_N,
+    quarantine_location: str | None = None,
 ) -> DataFrame:
     """Top ``n`` spending countries, skipping malformed lines, networks and addresses.
 
     ``lines`` has a ``line`` column (e.g. ``read_log_lines`` or the
-    ``purchase_lines`` table); malformed lines are left out here and reported
-    by ``plans.ingest.rejected_lines``.
+    ``purchase_lines`` table).  Malformed lines are appended with a reason to the
+    table at ``quarantine_location``, if one is given.
     """
+    if quarantine_location is not None:
+        rejected_lines(lines).write.mode("append").parquet(quarantine_location)
     report = geography.top_countries(accepted_lines(lines), networks, n)
     return _finish(report, report_location)
 
@@ -183,5 +189,8 @@ def run_append_top_countries_report(spark: SparkSession, folder: str, report_loc
     return append_top_countries_report(read_purchases(spark, folder), read_networks(spark, folder), report_location)
 
 
-def run_top_countries_lenient_job(spark: SparkSession, folder: str, report_location: ReportSink | str) -> DataFrame:
-    return top_countries_lenient_job(read_purchase_lines(spark, folder), read_networks(spark, folder), report_location)
+def run_top_countries_lenient_job(
+    spark: SparkSession, folder: str, report_location: ReportSink | str, quarantine_location: str | None = None
+) -> DataFrame:
+    lines, networks = read_purchase_lines(spark, folder), read_networks(spark, folder)
+    return top_countries_lenient_job(lines, networks, report_location, quarantine_location=quarantine_location)

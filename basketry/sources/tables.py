@@ -28,14 +28,14 @@ def read_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return schemas.conform(read_table(spark, folder, "purchases"), schemas.PURCHASES)
 
 
-def read_networks(spark: SparkSession, folder: str) -> DataFrame:
+def read_networks(spark: SparkSession, folder: str, name: str = "networks") -> DataFrame:
     """The IPv4 block to country table, as listed (unsorted, possibly dirty)."""
-    return schemas.conform(read_table(spark, folder, "networks"), schemas.NETWORKS)
+    return schemas.conform(read_table(spark, folder, name), schemas.NETWORKS)
 
 
-def read_purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_purchase_lines(spark: SparkSession, folder: str, name: str = "purchase_lines") -> DataFrame:
     """Raw log lines with their file path and 1-based line number."""
-    return schemas.conform(read_table(spark, folder, "purchase_lines"), schemas.PURCHASE_LINES)
+    return schemas.conform(read_table(spark, folder, name), schemas.PURCHASE_LINES)
 
 
 def read_report(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
