@@ -175,7 +175,7 @@ def network_nesting(networks: DataFrame) -> DataFrame:
     enclosing block with the largest prefix.
     """
     nodes = network_ranges(networks, keep_prefix=True).select("low_ip", "high_ip", "prefix").distinct()
-    cand = _enclosing_candidates(nodes, "low_ip", F.col("prefix"), inclusive=False)
+    cand = _enclosing_candidates(nodes, "low_ip", F.col("prefix"), inclusive=False, prefixes=present_prefixes(nodes))
     anc = _node_keys(nodes).select(
         F.col("_nprefix"), F.col("_nbase"), F.col("low_ip").alias("a_low"), F.col("high_ip").alias("a_high")
     )
@@ -209,7 +209,7 @@ def network_conflicts(networks: DataFrame) -> DataFrame:
         .agg(F.min("network").alias("network"))
     )
     # Nested pairs: the outer entry holds the inner entry's block.
-    inner = _enclosing_candidates(entries, "low_ip", F.col("prefix"), inclusive=False)
+    inner = _enclosing_candidates(entries, "low_ip", F.col("prefix"), inclusive=False, prefixes=present_prefixes(entries))
     outer = _node_keys(entries).select(
         "_nprefix", "_nbase", F.col("network").alias("o_network"), F.col("country_name").alias("o_country")
     )

@@ -52,13 +52,15 @@ def _summaries(keys: list[str], k: int, keep: int) -> callable:
         return out[(out > 0) | out.index.isin(top)]
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
+        acc, room = pd.Series(dtype="int64"), 2 * k
         for batch in batches:
             counts = batch.groupby(keys, sort=False, dropna=False).size()
             acc = counts if acc.empty else acc.add(counts, fill_value=0).astype("int64")
-            acc = prune(acc)
+            if len(acc) > room:  # pruning sorts all counters, so they first double
+                acc = prune(acc)
+                room = max(2 * k, 2 * len(acc))
         if not acc.empty:
-            out = acc.rename("count").reset_index()
+            out = prune(acc).rename("count").reset_index()
             out.columns = [*keys, "count"]
             yield out
 

@@ -121,7 +121,10 @@ def category_share(purchases: DataFrame) -> DataFrame:
         all_spend.isNotNull() & (all_spend != 0),
         F.coalesce(F.col("_spend"), F.lit(0)).cast("double") / all_spend.cast("double"),
     )
-    return per.where(F.col("category").isNotNull()).select(
+    # A filter on the category alone would move below the aggregate, which would then differ
+    # from the one that the totals reuse.
+    named = F.when(F.col("_rows") > 0, F.col("category")).isNotNull()
+    return per.where(named).select(
         "category",
         (F.col("_rows") / all_rows).cast("double").alias("purchase_share"),
         spend_share.alias("spend_share"),
@@ -195,30 +198,21 @@ def category_variants(purchases: DataFrame) -> DataFrame:
 def address_activity(purchases: DataFrame) -> DataFrame:
     """Per address text: purchases, spend, first and last time, distinct categories.
 
-    Distinct categories are counted from (address, category) pairs, so a hot
-    address never holds a set of categories in one task.
+    The log is summed by (address, category) first, so a hot address never holds a set of
+    categories in one task, and then by address.
     """
-    base = purchases.where(F.col("ip_address").isNotNull())
-    main = base.groupBy("ip_address").agg(
+    pairs = purchases.where(F.col("ip_address").isNotNull()).groupBy("ip_address", "category").agg(
         agg.row_count("purchases"),
         agg.exact_spend(),
         F.min("purchase_date").alias("first_seen"),
         F.max("purchase_date").alias("last_seen"),
     )
-    cats = (
-        base.where(F.col("category").isNotNull())
-        .select("ip_address", "category")
-        .distinct()
-        .groupBy("ip_address")
-        .agg(F.count(F.lit(1)).alias("categories"))
-    )
-    return main.join(cats, "ip_address", "left").select(
-        "ip_address",
-        "purchases",
-        "spend",
-        "first_seen",
-        "last_seen",
-        F.coalesce(F.col("categories"), F.lit(0)).cast("bigint").alias("categories"),
+    return pairs.groupBy("ip_address").agg(
+        F.sum("purchases").alias("purchases"),
+        F.sum("spend").cast("decimal(38,12)").alias("spend"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("category").alias("categories"),
     )
 
 

@@ -122,12 +122,14 @@ def country_category_spend_rollup(purchases: DataFrame, networks: DataFrame) ->
     """Located spend by (country, category), per country, and in total.
 
     ``level`` is 2 for a pair (null category is a real group), 1 for a
-    country subtotal and 0 for the grand total.
+    country subtotal and 0 for the grand total.  Subtotals add up the pairs' sums,
+    so each purchase is summed once.
     """
     located = geo.locate_purchases(purchases, networks)
+    pairs = located.groupBy("country_name", "category").agg(agg.exact_spend(), agg.row_count("purchases"))
     level = (F.lit(2) - F.grouping("country_name") - F.grouping("category")).cast("int")
-    return located.rollup("country_name", "category").agg(
-        level.alias("level"), agg.exact_spend(), agg.row_count("purchases")
+    return pairs.rollup("country_name", "category").agg(
+        level.alias("level"), F.sum("spend").cast("decimal(38,12)").alias("spend"), F.sum("purchases").alias("purchases")
     )
 
 
