@@ -18,7 +18,7 @@ from basketry.sources.tables import read_networks, read_purchases
 DEFAULT_N = 10
 FORECAST_DAYS = 28
 ANOMALY_WINDOW_DAYS = 28
-ANOMALY_MIN_HISTORY = 14
+ANOMALY_MIN_HISTORY = 1
 ANOMALY_Z = 3.5
 
 
