@@ -59,13 +59,14 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[str, bool, bool, str]] = []
         self.arrangements: list[tuple[str, str]] = []
         self.text: list[str] = []
+        self.blank = True  # whether the block has had white space alone so far
         self.place: tuple = ("", "", False, False, [])
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append((self.place[1], self.place[2], self.place[3], text))
-        self.text = []
+        self.text, self.blank = [], True
 
     def _close(self, depth: int) -> None:
         for tag, path, _, _, children in reversed(self.open[depth:]):
@@ -115,8 +116,9 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.text or not "".join(self.text).strip():
+        if self.blank:
             self.place = self.open[-1] if self.open else ("", "", False, False, [])
+            self.blank = not data.strip()
         self.text.append(data)
 
 

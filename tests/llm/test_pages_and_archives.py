@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import time
 
 from pyspark.sql import functions as F
 
 from basketry.llm.archives import convert_arc, parse_arc, read_warc
 from basketry.llm.fingerprints import edited_paragraphs, likeness, with_fingerprint
-from basketry.llm.main_text import extract_main_text
+from basketry.llm.main_text import extract_main_text, parse_page
 
 PAGES = "page_id int, url string, html string"
 # An invented page with every kind of frame around and inside its article.
@@ -28,6 +29,14 @@ def test_articles_without_their_frames(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_a_block_of_very_many_inline_elements():
+    html = "<p>" + "<b>a</b> <i>b</i> " * 100_000
+    started = time.process_time()
+    blocks = parse_page(html).blocks
+    assert [b[3] for b in blocks] == [("a b " * 100_000).strip()]
+    assert time.process_time() - started < 20  # grows with the page, not with its square
+
+
 def test_what_a_site_repeats_on_every_page_is_cut(spark):
     page = "<body><div class='top'>Best site ever</div><div class='story'><p>Story {0} of {0}</p></div></body>"
     rows = [(k, "http://b.example/", page.format(k)) for k in range(40)] + [(99, "http://c.example/", page.format(99))]
