@@ -47,6 +47,23 @@ def rank_within(
     return df.withColumn(out, F.row_number().over(w))
 
 
+def rank_large_groups(
+    df: DataFrame, group: Sequence[str], measure: str, keys: Sequence[str], out: str = "row_number"
+) -> DataFrame:
+    """The numbers of ``rank_within`` for groups (without nulls) that are too large for one task.
+
+    Rows are dealt into ranges in ranking order.  A row's number is its place within its
+    range, on top of its group's rows in earlier ranges.
+    """
+    order = [F.col(g).asc() for g in group] + _order(measure, keys)
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = ranges.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*group, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    placed = rank_within(ranges, [*group, "_range"], measure, keys, out).join(starts, [*group, "_range"])
+    return placed.withColumn(out, (F.col(out) + F.col("_before")).cast("int")).select(*df.columns, out)
+
+
 def top_n_per_group(
     df: DataFrame,
     group: Sequence[str],

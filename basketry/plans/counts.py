@@ -29,7 +29,7 @@ def top_categories(purchases: DataFrame, n: int = DEFAULT_N) -> DataFrame:
 
 def rank_products(purchases: DataFrame) -> DataFrame:
     """Every (category, product) with its count and 1-based ``row_number`` in the category."""
-    ranked = ranking.rank_within(agg.product_counts(purchases), ["category"], "count", ["product_name"])
+    ranked = ranking.rank_large_groups(agg.product_counts(purchases), ["category"], "count", ["product_name"])
     return ranked.select("category", "product_name", "count", "row_number")
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import lines as L
+from basketry.operators.aggregate import exact_spend, row_count
+from basketry.schemas import MONEY
 from basketry.sources.tables import read_purchase_lines
 
 LINE_IDS = ("path", "line_no")
@@ -100,6 +102,21 @@ def ingest_purchase_lines(
     return spark.read.parquet(typed_location), spark.read.parquet(quarantine_location)
 
 
+def file_ledger(typed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """How each file fared: ``path, lines, typed, rejected, spend``.
+
+    ``typed`` and ``rejected`` are the two tables of an ingestion, with ``path``.
+    """
+    good = typed.select("path", F.lit(1).alias("good"), "product_price")
+    bad = rejected.select("path", F.lit(0).alias("good"), F.lit(None).cast(MONEY).alias("product_price"))
+    return good.unionByName(bad).groupBy("path").agg(
+        row_count("lines"),
+        F.sum("good").alias("typed"),
+        F.sum(1 - F.col("good")).alias("rejected"),
+        exact_spend(),
+    )
+
+
 # --------------------------------------------------------------------------
 # Runners over a folder of tables
 # --------------------------------------------------------------------------

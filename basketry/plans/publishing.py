@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.functions.ipv4 import ADDRESS_PATTERN, cidr_prefix
+from basketry.operators import aggregate as agg
+from basketry.operators.ranking import check_n, top_n, top_n_per_group
 from basketry.plans import counts, geography
 from basketry.plans.ingest import accepted_lines, rejected_lines, type_lines
 from basketry.sources.logs import read_log_lines
@@ -108,6 +110,31 @@ def top_countries_job(
     return _finish(report, report_location)
 
 
+def publish_reports(
+    spark: SparkSession, log_paths: str | Sequence[str], networks: DataFrame, reports_folder: str, n: int = DEFAULT_N
+) -> dict[str, DataFrame]:
+    """Append the category, product and country reports of the log files, each to its own table.
+
+    The tables ``categories``, ``products`` and ``countries`` lie in ``reports_folder``.  All
+    reports are finished before the first is appended, so a malformed line, address or network
+    row leaves every table as it was.  Returns the appended reports by name.
+    """
+    check_n(n)
+    purchases = strict_purchases_from_logs(spark, log_paths)
+    products = agg.product_counts(purchases).checkpoint()  # categories are sums of their products
+    categories = products.groupBy("category").agg(F.sum("count").alias("count"))
+    located = require_valid_addresses(purchases), require_wellformed_networks(networks)
+    reports = {
+        "categories": top_n(categories, "count", ["category"], n),
+        "products": top_n_per_group(products, ["category"], "count", ["product_name"], n),
+        "countries": geography.top_countries_preaggregated(*located, n),
+    }
+    done = {name: report.checkpoint() for name, report in reports.items()}
+    for name, report in done.items():
+        ReportSink.files(f"{reports_folder.rstrip('/')}/{name}").append(report)
+    return done
+
+
 def top_countries_lenient_job(
     lines: DataFrame,
     networks: DataFrame,

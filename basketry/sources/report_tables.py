@@ -87,19 +87,44 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
-def read_committed(spark: SparkSession, location: str, unit_keys: list[str]) -> DataFrame:
+def latest_attempts(spark: SparkSession, location: str, unit_keys: list[str]) -> DataFrame:
+    """The latest committed ``_attempt`` of every unit, from the commit log alone."""
+    commits = spark.read.parquet(f"{location}/{COMMITS}")
+    return commits.groupBy(*unit_keys).agg(F.max_by("attempt", "committed_ns").alias("_attempt"))
+
+
+def read_units(spark: SparkSession, location: str, unit_key: str, units: list[int]) -> DataFrame | None:
+    """The committed rows of a few numbered units (without ``attempt``); None if they have none.
+
+    Only the folders of their latest attempts are listed and read, however many others the
+    table has gathered.
+    """
+    if not path_exists(spark, f"{location}/{COMMITS}"):
+        return None
+    live = latest_attempts(spark, location, [unit_key]).where(F.col(unit_key).isin([str(u) for u in units])).collect()
+    folders = [f"{location}/{unit_key}={r[unit_key]}/attempt={r['_attempt']}" for r in live]
+    folders = [f for f in folders if path_exists(spark, f)]  # an attempt without rows has no folder
+    return spark.read.option("basePath", location).parquet(*folders).drop("attempt") if folders else None
+
+
+def read_committed(
+    spark: SparkSession, location: str, unit_keys: list[str], schema: StructType | None = None
+) -> DataFrame:
     """The rows of the latest committed attempt of every unit (without ``attempt``).
 
     Unit keys are strings, exactly as committed.  Empty while nothing has been committed yet.
+    With ``schema`` (the columns besides the unit keys) a table that never got a row can be read too.
     """
     # Spark would otherwise read a key such as "007" back from its folder as a number.
-    found = spark.read.parquet(location).schema
+    if schema is None:
+        found = spark.read.parquet(location).schema
+    else:
+        found = StructType([*schema.fields, *(StructField(c, StringType()) for c in [*unit_keys, "attempt"])])
     kinds = StructType([StructField(f.name, StringType()) if f.name in unit_keys else f for f in found.fields])
     data = spark.read.schema(kinds).parquet(location)
     if not path_exists(spark, f"{location}/{COMMITS}"):
         return data.where(F.lit(False)).drop("attempt")
-    commits = spark.read.parquet(f"{location}/{COMMITS}")
-    latest = commits.groupBy(*unit_keys).agg(F.max_by("attempt", "committed_ns").alias("_attempt"))
+    latest = latest_attempts(spark, location, unit_keys)
     cond = F.col("attempt") == latest["_attempt"]
     for k in unit_keys:
         cond = cond & (data[k] == latest[k])
