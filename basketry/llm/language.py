@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.spark_tools import keep_texts
+from basketry.llm.spark_tools import join_checked, keep_texts, saved
 from basketry.sources.tables import read_table
 
 #: Labelled texts drawn per language, and the bytes of them that make its dictionary.
@@ -29,6 +29,8 @@ PIECE_BYTES, LEVEL = 1_000, 9
 MIN_MARGIN = 0.003
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
+#: The same characters for Spark's regular expressions.
+_NO_LETTERS_SQL = r"[^\p{L}\p{Nl}\p{No}]+"
 
 
 def _letters(text: str) -> bytes:
@@ -39,19 +41,20 @@ def _letters(text: str) -> bytes:
 def language_dictionaries(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> dict[str, bytes]:
     """Raw dictionary content per language, from rows with text and a language.
 
-    A fixed pseudo-random draw of ``SAMPLE_TEXTS`` texts per language, the first by their
-    hash, gives ``SAMPLE_CHARS`` each, up to ``DICTIONARY_BYTES`` in all.
+    A fixed pseudo-random draw of ``SAMPLE_TEXTS`` distinct texts per language, the first by
+    their hash, gives ``SAMPLE_CHARS`` each, up to ``DICTIONARY_BYTES`` in all.  Texts whose
+    samples have the same letters count as one, however many rows hold them.
     """
-    text = F.substring(text_column, 1, SAMPLE_CHARS)
-    rows = labelled.select(F.col(lang_column).alias("lang"), text.alias("text"), F.xxhash64(text_column).alias("draw"))
-    first = Window.partitionBy("lang").orderBy("draw", "text")
-    rows = rows.where("lang is not null and length(text) > 0").withColumn("place", F.row_number().over(first))
-    drawn: dict[str, set[bytes]] = {}
-    for lang, text in rows.where(F.col("place") <= SAMPLE_TEXTS).select("lang", "text").collect():
-        drawn.setdefault(lang, set()).add(_letters(text))
+    letters = F.trim(F.regexp_replace(F.lower(F.substring(text_column, 1, SAMPLE_CHARS)), _NO_LETTERS_SQL, " "))
+    rows = labelled.select(F.col(lang_column).alias("lang"), letters.alias("letters")).where("lang is not null and letters <> ''")
+    rows = rows.withColumn("draw", F.xxhash64("letters"))
+    first = Window.partitionBy("lang").orderBy("draw")
+    places = rows.select("lang", "draw").distinct().withColumn("place", F.row_number().over(first))
+    drawn = saved(places.where(F.col("place") <= SAMPLE_TEXTS).select("lang", "draw"))
+    texts = join_checked(rows, drawn, ["lang", "draw"], "left_semi").groupBy("lang").agg(F.collect_set("letters"))
     out = {}
-    for lang, texts in sorted(drawn.items()):
-        out[lang] = b" ".join(sorted(texts))[-DICTIONARY_BYTES:]
+    for lang, found in sorted(texts.collect()):
+        out[lang] = b" ".join(sorted({_letters(text) for text in found}))[-DICTIONARY_BYTES:]
     return out
 
 

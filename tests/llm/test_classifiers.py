@@ -38,6 +38,15 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_copies_take_no_places_in_a_dictionary(spark):
+    names = ["".join(chr(97 + int(d)) for d in str(k)) for k in range(300)]
+    copies = spark.range(20_000).select(F.lit("aa").alias("lang"), F.concat(F.lit("Copied text "), F.col("id") % 20).alias("text"))
+    others = spark.createDataFrame([(lang, f"{lang} {name}") for lang in ("aa", "bb") for name in names], "lang string, text string")
+    found = language.language_dictionaries(copies.union(others))
+    assert found["bb"] == b" ".join(sorted(f"bb {name}".encode() for name in names))
+    assert found["aa"] == b" ".join(sorted([b"copied text", *(f"aa {name}".encode() for name in names)]))
+
+
 def test_toxic_documents_that_training_has_not_seen(spark, folder):
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     unseen = F.col("doc_id") % 4 == 0
