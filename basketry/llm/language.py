@@ -27,6 +27,8 @@ SAMPLE_TEXTS, SAMPLE_CHARS, DICTIONARY_BYTES = 500, 1_000, 400_000
 PIECE_BYTES, LEVEL = 1_000, 9
 #: Least share of the runner-up's bytes that the winner must save.
 MIN_MARGIN = 0.003
+#: What a piece takes besides its content when it is stored uncompressed.
+_FRAME_BYTES = len(zstandard.ZstdCompressor(write_content_size=False).compress(b"a")) - 1
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 #: The same characters for Spark's regular expressions.
@@ -68,23 +70,27 @@ def _encoders(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.Zst
     return encoders
 
 
-def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float, float]:
-    """(language, score, margin) of one text; ("und", 0, 0) without text or letters.
+def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float, float, bool]:
+    """(language, score, margin, rejected) of one text; ("und", 0, 0, True) without text or letters.
 
-    ``margin`` is the share of the runner-up's bytes that the winner saves.  ``score`` is
-    the winner's weight among all languages, 1 when the others are far behind.  Ties go
-    to the language whose name sorts first.
+    ``margin`` is the share of the runner-up's bytes that the winner saves, and a text with
+    less than ``MIN_MARGIN`` is rejected.  ``score`` is the winner's weight among all
+    languages, 1 when the others are far behind.  Ties go to the language whose name sorts
+    first.  A text so short that no dictionary saves a byte of it says nothing for or against
+    any language: it is "und" too, but not rejected.
     """
     data = _letters(text or "")
     if not dictionaries or not data:
-        return "und", 0.0, 0.0
+        return "und", 0.0, 0.0, True
     pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
     sizes = np.array([sum(len(e.compress(p)) for p in pieces) for e in _encoders(dictionaries)], float)
+    if len(sizes) > 1 and sizes.min() == sizes.max() >= len(data) + len(pieces) * _FRAME_BYTES:
+        return "und", 1 / len(sizes), 0.0, False
     best = int(sizes.argmin())
     behind = np.delete(sizes, best) - sizes[best]
     weight = 1 / (1 + np.exp(-behind / (1 + 0.01 * sizes[best])).sum())
     margin = behind.min() / (behind.min() + sizes[best]) if len(behind) else 1.0
-    return dictionaries[best][0], float(weight), float(margin)
+    return dictionaries[best][0], float(weight), float(margin), bool(margin < MIN_MARGIN)
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -94,13 +100,12 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], id_colum
 
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = pd.DataFrame([classify(t, known) for t in frame["text"]], columns=["lang_pred", "score", "margin"])
+            found = pd.DataFrame([classify(t, known) for t in frame["text"]], columns=["lang_pred", "score", "margin", "rejected"])
             found.insert(0, "id", frame["id"].to_numpy())
             yield found
 
-    out = texts.mapInPandas(predict, f"id {dict(texts.dtypes)['id']}, lang_pred string, score double, margin double")
-    rejected = (F.col("lang_pred") == "und") | (F.col("margin") < MIN_MARGIN)
-    return out.withColumnRenamed("id", id_column).withColumn("rejected", rejected)
+    out = texts.mapInPandas(predict, f"id {dict(texts.dtypes)['id']}, lang_pred string, score double, margin double, rejected boolean")
+    return out.withColumnRenamed("id", id_column)
 
 
 def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
@@ -108,8 +113,7 @@ def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> Data
     known = tuple(sorted(dictionaries.items()))
 
     def reliable(texts: list[str | None]) -> list[bool]:
-        found = [classify(text, known) for text in texts]
-        return [lang != "und" and margin >= MIN_MARGIN for lang, _, margin in found]
+        return [not classify(text, known)[3] for text in texts]
 
     return keep_texts(docs, "text", reliable)
 

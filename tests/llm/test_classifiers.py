@@ -38,6 +38,14 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_texts_too_short_to_tell_are_kept_without_a_language(spark):
+    docs = spark.createDataFrame([(1, "This."), (2, "Von."), (3, "Good day 12"), (4, "?"), (5, "qxj vkw zpy " * 90)], "doc_id int, text string")
+    known = {"aa": b"word words wording", "bb": b"other things entirely"}
+    found = {r.doc_id: (r.lang_pred, r.rejected) for r in language.identify_languages(docs, known).collect()}
+    assert found == {1: ("und", False), 2: ("und", False), 3: ("und", False), 4: ("und", True), 5: ("aa", True)}
+    assert sorted(r.doc_id for r in language.with_known_language(docs, known).collect()) == [1, 2, 3]
+
+
 def test_copies_take_no_places_in_a_dictionary(spark):
     names = ["".join(chr(97 + int(d)) for d in str(k)) for k in range(300)]
     copies = spark.range(20_000).select(F.lit("aa").alias("lang"), F.concat(F.lit("Copied text "), F.col("id") % 20).alias("text"))
