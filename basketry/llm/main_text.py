@@ -7,7 +7,8 @@ are measured by entropy, and branches of low importance are cut from every page.
 
 A site of few pages says little about itself.  What HTML names outright therefore counts
 whatever the entropy says: ``article`` and ``main`` hold the text, while ``nav``, ``footer``,
-``aside`` or a class such as ``sidebar`` or ``comments`` have no importance.
+``aside`` or a class such as ``sidebar`` or ``comments`` have no importance.  Entropy decides
+about nothing within an article.
 """
 
 from __future__ import annotations
@@ -145,6 +146,7 @@ def site_tree(pages: DataFrame) -> DataFrame:
     over the ``m`` pages, in logarithms of base ``m``: 0 if all pages share one text, 1 if each
     has its own.  Branches average what they hold.  The importance of a node's presentation is
     the entropy of its arrangements of children, and weighs more, the more of them there are.
+    Pages of a host that differ in their frames at most count as one.
     """
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,12 +154,14 @@ def site_tree(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(frame["host"], frame["html"]):
                 page = parse_page(html)
-                rows += [(host, path, True, h) for path, h in {(b[0], xxhash.xxh3_64_intdigest(b[3]) >> 1) for b in page.blocks}]
-                rows += [(host, path, False, h) for path, h in {(p, xxhash.xxh3_64_intdigest(c) >> 1) for p, c in page.arrangements}]
-            yield pd.DataFrame(rows, columns=["host", "path", "content", "feature"])
-
-    rows = pages.select(_host("url").alias("host"), "html").mapInPandas(features, "host string, path string, content boolean, feature bigint")
-    shared = rows.groupBy("host", "path", "content", "feature").agg(F.count(F.lit(1)).alias("d"))
+                same = xxhash.xxh3_64_intdigest("\n".join(f"{b[0]} {b[3]}" for b in page.blocks if not b[1])) >> 1
+                rows += [(host, path, True, h, same) for path, h in {(b[0], xxhash.xxh3_64_intdigest(b[3]) >> 1) for b in page.blocks}]
+                rows += [(host, path, False, h, same) for path, h in {(p, xxhash.xxh3_64_intdigest(c) >> 1) for p, c in page.arrangements}]
+            yield pd.DataFrame(rows, columns=["host", "path", "content", "feature", "page"])
+
+    fields = "host string, path string, content boolean, feature bigint, page bigint"
+    rows = pages.select(_host("url").alias("host"), "html").mapInPandas(features, fields)
+    shared = rows.groupBy("host", "path", "content", "feature").agg(F.count_distinct("page").alias("d"))
     nodes = saved(
         shared.groupBy("host", "path", "content").agg(
             F.sum("d").alias("m"), F.count(F.lit(1)).alias("kinds"), F.sum(F.col("d") * F.log("d")).alias("weighted")
@@ -180,7 +184,7 @@ def _main_text(html: str | None, cut: frozenset[str]) -> str:
     inside = any(article and not frame for _, frame, article, _ in blocks)
     kept = []
     for path, frame, article, text in blocks:
-        if not frame and article >= inside and not (cut and any(path == c or path.startswith(c + "/") for c in cut)):
+        if not frame and article >= inside and (article or not any(path == c or path.startswith(c + "/") for c in cut)):
             kept.append(text)
     return "\n".join(kept)
 

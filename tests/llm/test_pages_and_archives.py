@@ -45,6 +45,24 @@ def test_what_a_site_repeats_on_every_page_is_cut(spark):
     assert found[99] == "Best site ever\nStory 99 of 99"  # one page tells nothing about its site
 
 
+def _texts(spark, pages: list[str]) -> list[str]:
+    """Main texts of the pages of one invented site."""
+    rows = [(k, "http://d.example/", html) for k, html in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()]
+
+
+def test_articles_stay_whole_on_sites_of_any_size(spark):
+    page = "<article><h1>T{0}</h1><p>Text {0}</p><h2>References</h2></article>"
+    assert _texts(spark, [page.format(k) for k in range(19)])[7] == "T7\nText 7\nReferences"
+    assert _texts(spark, [page.format(k) for k in range(40)])[7] == "T7\nText 7\nReferences"
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    for page in ("<article><p>One</p></article>", "<h1>Title</h1><div><p>One</p></div><div class='ad'>{0}</div>"):
+        texts = _texts(spark, [page.format(k) for k in range(40)])
+        assert set(texts) == {"One" if "article" in page else "Title\nOne"}
+
+
 def test_fingerprints_locate_edits(spark):
     rows = [("a b.\nc d\n\ne f\ng", "a b.\nc X\n\ne f\ng"), ("same", "same"), (None, ""), ("", "x"), ("w " * 9000, "w " * 9001)]
     docs = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
