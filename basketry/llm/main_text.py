@@ -7,8 +7,9 @@ are measured by entropy, and branches of low importance are cut from every page.
 
 A site of few pages says little about itself.  What HTML names outright therefore counts
 whatever the entropy says: ``article`` and ``main`` hold the text, while ``nav``, ``footer``,
-``aside`` or a class such as ``sidebar`` or ``comments`` have no importance.  Entropy decides
-about nothing within an article.
+``aside`` or a class such as ``sidebar`` or ``comments`` have no importance.  A name that
+only contains such a word, as ``share-buttons`` and ``related-work`` do, is doubtful: entropy
+decides about it, also within an article, where it decides about nothing else.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ _FRAME = frozenset(
     "aside button canvas dialog embed footer form head header iframe input label menu nav noscript object "
     "script select style svg template textarea title".split()
 )
-# Words in a class, id or role that name such parts.
+# A class, id or role made of these words alone names such a part.
 _FRAME_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer form header login masthead menu modal nav navbar navigation newsletter notice popup promo related replies "
@@ -46,39 +47,59 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
     "td th time tt u var wbr".split()
 )
+_CELLS = ("td", "th")
+# Names of these elements tell about the page or a few words, not about a part of the page.
+_UNNAMED = _INLINE - {*_CELLS} | {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 # A new element of the first kind ends an open one of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+# Why an element is frame: its tag, or a name.
+_BY_TAG, _BY_NAME = 1, 2
+_NOWHERE: tuple = ("", "", 0, False, [], ())
+
+
 class _Page(HTMLParser):
-    """Collects text blocks (path, frame, in article, text) and arrangements (path, children)."""
+    """Collects text blocks (path, frame, in article, text, doubtful) and arrangements (path, children).
+
+    ``doubtful`` has the paths of the elements with doubtful names between article and block.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple] = []  # tag, path, frame, article, children
-        self.blocks: list[tuple[str, bool, bool, str]] = []
+        self.open: list[tuple] = []  # tag, path, frame, article, children, doubtful
+        self.blocks: list[tuple[str, int, bool, str, tuple[str, ...]]] = []
         self.arrangements: list[tuple[str, str]] = []
         self.text: list[str] = []
         self.blank = True  # whether the block has had white space alone so far
-        self.place: tuple = ("", "", False, False, [])
+        self.place = _NOWHERE
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.place[1], self.place[2], self.place[3], text))
+            self.blocks.append((self.place[1], self.place[2], self.place[3], text, self.place[5]))
         self.text, self.blank = [], True
 
     def _close(self, depth: int) -> None:
-        for tag, path, _, _, children in reversed(self.open[depth:]):
+        for tag, path, frame, _, children, _ in reversed(self.open[depth:]):
             if tag not in _INLINE:
                 self._end_block()
                 self.arrangements.append((path, " ".join(children)))
+            elif frame and tag in _CELLS:
+                self._end_block()
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br" or tag in ("td", "th"):
+        if tag == "br" or tag in _CELLS:
             self.text.append(" ")
+        if tag in _CELLS:
+            for depth in range(len(self.open) - 1, -1, -1):
+                name = self.open[depth][0]
+                if name in _CELLS:
+                    self._close(depth)
+                if name in _CELLS or name not in _INLINE:
+                    break
         if tag not in _INLINE and tag != "br":
             self._end_block()
             ends = _ENDS.get(tag, ()) or ("p",)
@@ -89,19 +110,28 @@ class _Page(HTMLParser):
                     break
                 if name not in _INLINE and name != "p":
                     break
-        _, path, frame, article, children = self.open[-1] if self.open else ("", "", False, False, [])
+        _, path, frame, article, children, doubtful = self.open[-1] if self.open else _NOWHERE
         if tag not in _INLINE:
             children.append(tag)
         if tag in _VOID:
             return
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
-        words = {w.lower() for w in _WORDS.findall(named)} if named else set()
-        framed = tag in _FRAME or not words.isdisjoint(_FRAME_WORDS)
-        if not article and not framed and (tag in ("article", "main") or "main" in words and "role" in dict(attrs)):
-            frame, article = False, True  # names of what lies around an article do not concern it
+        names = [name for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()] if attrs else []
+        named = [{w.lower() for w in _WORDS.findall(name)} for name in names]
+        words = set().union(*named)
+        listed = not words.isdisjoint(_FRAME_WORDS)
+        text_holder = tag in ("article", "main") or bool(names) and ("role", "main") in attrs
+        framed = _BY_TAG if tag in _FRAME else 0
+        if listed and tag not in _UNNAMED and not text_holder and any(w and w <= _FRAME_WORDS for w in named):
+            framed = _BY_NAME
         if tag not in _INLINE:
             path = f"{path}/{tag}" + ("." + ".".join(sorted(words)) if words else "")
-        self.open.append((tag, path, frame or framed, article, [] if tag not in _INLINE else children))
+        if text_holder and not article and not framed and not (listed and frame == _BY_NAME):
+            frame, article, doubtful = 0, True, ()  # names of what lies around an article do not concern it
+        elif article and listed and not framed and tag not in _UNNAMED and tag not in _CELLS:
+            doubtful = (*doubtful, path)
+        if framed and tag in _CELLS:
+            self._end_block()  # the row's other cells are read without it
+        self.open.append((tag, path, max(frame, framed), article, [] if tag not in _INLINE else children, doubtful))
 
     def handle_startendtag(self, tag: str, attrs) -> None:
         self.handle_starttag(tag, attrs)
@@ -118,7 +148,7 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.blank:
-            self.place = self.open[-1] if self.open else ("", "", False, False, [])
+            self.place = self.open[-1] if self.open else _NOWHERE
             self.blank = not data.strip()
         self.text.append(data)
 
@@ -181,10 +211,16 @@ def site_tree(pages: DataFrame) -> DataFrame:
 
 def _main_text(html: str | None, cut: frozenset[str]) -> str:
     blocks = parse_page(html).blocks
-    inside = any(article and not frame for _, frame, article, _ in blocks)
+    inside = any(article and not frame for _, frame, article, _, _ in blocks)
     kept = []
-    for path, frame, article, text in blocks:
-        if not frame and article >= inside and (article or not any(path == c or path.startswith(c + "/") for c in cut)):
+    for path, frame, article, text, doubtful in blocks:
+        if frame or article < inside:
+            continue
+        if article:
+            repeated = not cut.isdisjoint(doubtful)
+        else:
+            repeated = any(path == c or path.startswith(c + "/") for c in cut)
+        if not repeated:
             kept.append(text)
     return "\n".join(kept)
 

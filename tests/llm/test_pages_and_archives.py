@@ -52,9 +52,9 @@ def _texts(spark, pages: list[str]) -> list[str]:
 
 
 def test_articles_stay_whole_on_sites_of_any_size(spark):
-    page = "<article><h1>T{0}</h1><p>Text {0}</p><h2>References</h2></article>"
-    assert _texts(spark, [page.format(k) for k in range(19)])[7] == "T7\nText 7\nReferences"
-    assert _texts(spark, [page.format(k) for k in range(40)])[7] == "T7\nText 7\nReferences"
+    page = "<article><h1>T{0}</h1><p>Text {0}</p><h2>References</h2><div class='share-buttons'>Tell all</div></article>"
+    assert _texts(spark, [page.format(k) for k in range(19)])[7] == "T7\nText 7\nReferences\nTell all"
+    assert _texts(spark, [page.format(k) for k in range(40)])[7] == "T7\nText 7\nReferences"  # all pages share the buttons
 
 
 def test_copies_of_a_page_are_no_template(spark):
@@ -63,6 +63,22 @@ def test_copies_of_a_page_are_no_template(spark):
         assert set(texts) == {"One" if "article" in page else "Title\nOne"}
 
 
+def test_names_that_only_contain_a_frame_word(spark):
+    pages = {
+        "<body class='no-sidebar'><p>a</p></body>": "a",
+        "<body class='sidebar'><p>a</p></body>": "a",
+        "<article class='comments-open'><p>a</p></article>": "a",
+        "<article><h2 id='related'>a</h2><section id='related-work'>b</section><div id='social-structure'>c</div></article>": "a\nb\nc",
+        "<article><pre><code><span class='comment'># a</span> b</code></pre></article>": "# a b",
+        "<article>a<div class='cookieBanner'>x</div><div class='wide sidebar'>y</div></article>": "a",
+        "<article>a</article><div id='comments'><article class='comment-body'>x</article></div>": "a",
+        "<form><article class='comments-open'>a</article></form>": "a",
+        "<div class='main-sidebar' role='presentation'>x</div><div role='main'>a</div>": "a",
+        "<table><tr><td class='nav'>x<td>a<td>b</table>": "a b",
+    }
+    assert _texts(spark, list(pages)) == list(pages.values())
+
+
 def test_fingerprints_locate_edits(spark):
     rows = [("a b.\nc d\n\ne f\ng", "a b.\nc X\n\ne f\ng"), ("same", "same"), (None, ""), ("", "x"), ("w " * 9000, "w " * 9001)]
     docs = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
