@@ -2,7 +2,8 @@
 
 A text is a tree: sections (parted by blank lines) of paragraphs (lines) of pieces.  A piece
 ends after a word whose last character is one of ``PIECE_ENDS``, so that an edit moves no
-cut but its own.  Every node's digest covers its children's, up to the root: equal roots
+cut but its own.  A piece of more than ``LONG`` characters is split again, after every
+character of a fixed class that all scripts have, with or without spaces.  Every node's digest covers its children's, up to the root: equal roots
 mean equal texts, and following the digests that differ leads to what was edited.
 
 A fingerprint is ``root:tree``.  The tree lists a short digest of every piece, with ``,``
@@ -15,11 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE_ENDS = ".,;:!?|dn"
+LONG = 64
 #: Hexadecimal digits of a piece in the tree and of the root.
 SHORT, ROOT = 6, 32
 
 _SECTION, _PARAGRAPH, _PIECE = r"(?<=\n\n)(?=[^\n])", r"(?<=\n)(?=[^\n])", rf"(?<=[{PIECE_ENDS}] )"
 
+# After a character whose last UTF-8 byte ends in the digit 2, about one in 16, in text that shows each byte as a character.
+_RUN = r"(?<=[\x222BRbr\x82\x92\xa2\xb2])(?![\x80-\xbf]|\z)"
+
+
+def _split_long(piece: Column) -> Column:
+    """The parts of a long piece; what has no character to end at is cut every ``LONG`` bytes."""
+    runs = F.split(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), _RUN)
+    even = lambda run: F.regexp_extract_all(run, F.lit(f"(?s).{{1,{LONG}}}"), F.lit(0))
+    return F.flatten(F.transform(runs, lambda run: F.when(F.length(run) > LONG, even(run)).otherwise(F.array(run))))
+
 
 def _digest(children: Column) -> Column:
     return F.sha2(F.array_join(children, ""), 256)
@@ -28,7 +40,8 @@ def _digest(children: Column) -> Column:
 def with_fingerprint(docs: DataFrame, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of a text column; a null text counts as empty."""
     paragraphs = lambda section: F.split(section, _PARAGRAPH)
-    pieces = lambda paragraph: F.transform(F.split(paragraph, _PIECE), lambda piece: F.sha2(piece, 256))
+    parts = lambda piece: F.when(F.length(piece) > LONG, _split_long(piece)).otherwise(F.array(piece))
+    pieces = lambda paragraph: F.transform(F.flatten(F.transform(F.split(paragraph, _PIECE), parts)), lambda piece: F.sha2(piece, 256))
     tree = F.transform(F.split(F.coalesce(text_column, F.lit("")), _SECTION), lambda s: F.transform(paragraphs(s), pieces))
     root = _digest(F.transform("_tree", lambda s: _digest(F.transform(s, _digest))))
     short = lambda p: F.array_join(F.transform(p, lambda piece: F.left(piece, F.lit(SHORT))), "")

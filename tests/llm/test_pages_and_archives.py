@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 import time
 
 from pyspark.sql import functions as F
@@ -89,6 +90,16 @@ def test_fingerprints_locate_edits(spark):
     assert all(0 <= r.like <= 1 for r in found)
 
 
+def test_half_edited_lines_without_punctuation_stay_alike(spark):
+    # Invented lines: words without a usual end, a script without spaces, digits, one letter.
+    rng = random.Random(3)
+    alphabets = ("aeioust ", "".join(map(chr, range(0x4E00, 0x5200))), "013456789", "x")
+    lines = [["".join(rng.choices(letters, k=300)) for _ in range(2)] for letters in alphabets]
+    rows = [(one, one[:150] + other[:150] + "!") for one, other in lines]
+    docs = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
+    assert all(r.like >= 0.25 for r in docs.select(likeness("fa", "fb").alias("like")).collect())
+
+
 def _arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     """An invented archive of one version."""
     more = " 200 - - 0 x.arc" if version == 2 else ""
