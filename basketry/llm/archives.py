@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,6 +25,8 @@ MIN_REVISIT_BYTES = 100
 RECORDS_PER_ARCHIVE = 5_000
 
 _FIELDS = {1: 5, 2: 10}
+# An address, later a date, and a length at the end of the line.
+_ARC_HEADER = re.compile(rb"^[a-z]+:[^\n]* \d{8,14} [^\n]* \d+\r?$", re.MULTILINE)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -31,12 +34,12 @@ def _unpacked(data: bytes) -> bytes:
     return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
 
 
-def parse_arc(data: bytes) -> Iterator[tuple[int, list[str], bytes]]:
+def parse_arc(data: bytes) -> Iterator[tuple[int, list[str] | None, bytes]]:
     """(offset, fields, block) of an archive's records, the version record left out.
 
     The fields are url, ip, date and content type in either version.  Without a version
-    record, the number of fields in a line tells the version.  A damaged header line ends the
-    archive: without its length, nothing after it can be found.
+    record, the number of fields in a line tells the version.  After a damaged header line
+    the next line that looks like a header is taken; what lies between has no fields.
     """
     data, at, version = _unpacked(data), 0, None
     while at < len(data):
@@ -44,18 +47,25 @@ def parse_arc(data: bytes) -> Iterator[tuple[int, list[str], bytes]]:
         if end == at:  # the line break after a record
             at += 1
             continue
-        line = data[at : end if end > 0 else len(data)].decode("utf-8", "replace").rstrip("\r")
-        if end < 0 or not line.rpartition(" ")[2].isdigit():
-            return
-        length = int(line.rpartition(" ")[2])
-        block = data[end + 1 : end + 1 + length]
+        end = end if end > 0 else len(data)
+        line = data[at:end].decode("utf-8", "replace").rstrip("\r")
+        fields = _FIELDS.get(version) or (10 if line.count(" ") >= 9 else 5)
         if line.startswith("filedesc://"):
-            version = int(block.split(None, 1)[0])
+            fields = 2
+        url, *rest = line.rsplit(" ", fields - 1)  # an address may hold spaces
+        if len(rest) < fields - 1 or not rest[-1].isdecimal():
+            following = _ARC_HEADER.search(data, end)
+            until = following.start() if following else len(data)
+            yield at, None, data[at:until]
+            at = until
+            continue
+        until = end + 1 + int(rest[-1])
+        block = data[end + 1 : until]
+        if line.startswith("filedesc://"):
+            version = int(block[:1]) if block[:1].isdigit() else None
         else:
-            fields = _FIELDS.get(version) or (10 if line.count(" ") >= 9 else 5)
-            url, *rest = line.rsplit(" ", fields - 1)  # an address may hold spaces
             yield at, [url, *rest[:3]], block
-        at = end + 1 + length
+        at = until
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -69,7 +79,8 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
 def read_arc(spark, path: str, payloads: bool = True) -> DataFrame:
     """One row per record: archive, offset, url, ip, date, content_type, head, size, digest, payload.
 
-    ``payloads=False`` leaves the payload column out.  Archives may be compressed.
+    ``payloads=False`` leaves the payload column out.  Archives may be compressed.  Parts that
+    cannot be read are rows without url, ip, date and content_type.
     """
 
     def records(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,8 +88,8 @@ def read_arc(spark, path: str, payloads: bool = True) -> DataFrame:
             for archive, data in zip(frame["path"], frame["content"]):
                 rows = []
                 for offset, fields, block in parse_arc(data):
-                    head, payload = _split_http(block)
-                    row = (archive, offset, *fields, head, len(payload), hashlib.sha256(payload).hexdigest())
+                    head, payload = _split_http(block) if fields else (b"", block)
+                    row = (archive, offset, *(fields or [None] * 4), head, len(payload), hashlib.sha256(payload).hexdigest())
                     rows.append((*row, payload) if payloads else row)
                 yield pd.DataFrame(rows, columns=columns)
 
@@ -88,18 +99,21 @@ def read_arc(spark, path: str, payloads: bool = True) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInPandas(records, schema)
 
 
-def convert_arc(spark, path: str, target: str, order: Column | None = None) -> None:
+def convert_arc(spark, path: str, target: str, order: Column | None = None) -> DataFrame:
     """Write the records of the ARC files in ``path`` as compressed WARC files in ``target``.
 
+    Returns the parts that could not be read: archive, offset and size.
+
     Of records with equal payloads of at least ``MIN_REVISIT_BYTES``, the first by ``order``
     (a column of ``read_arc``'s rows; by default the date) becomes a response, and the others
     refer to it as revisits without a payload.
     """
     order = F.col("date") if order is None else order
     key = F.struct(order.alias("order"), "archive", "offset", "url", "date")
-    light = read_arc(spark, path, payloads=False).where(F.col("size") >= MIN_REVISIT_BYTES)
+    everything = read_arc(spark, path, payloads=False)
+    light = everything.where((F.col("size") >= MIN_REVISIT_BYTES) & F.col("url").isNotNull())
     first = saved(light.groupBy("digest").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    records = join_checked(read_arc(spark, path), first, "digest", "left").withColumn("key", key)
+    records = join_checked(read_arc(spark, path).where("url is not null"), first, "digest", "left").withColumn("key", key)
     revisit = F.coalesce((F.col("size") >= MIN_REVISIT_BYTES) & (F.col("key") != F.col("first")), F.lit(False))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     response = F.length("head") > 0
@@ -129,6 +143,7 @@ def convert_arc(spark, path: str, target: str, order: Column | None = None) -> N
     # The text writer puts out a string's bytes as they are, and ends each with the separator.
     rows = records.select(F.concat(header.cast("binary"), block).cast("string").alias("value"))
     rows.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(target)
+    return everything.where("url is null").select("archive", "offset", "size")
 
 
 def _record_id(key: Column) -> Column:
@@ -143,21 +158,31 @@ def _iso(date: Column) -> Column:
 
 
 def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(lower-cased header fields, block) of an archive's records, by declared lengths."""
+    """(lower-cased header fields, block) of an archive's records, by declared lengths.
+
+    A record without a length ends where the next one seems to begin, and has no fields.
+    """
     data, at = _unpacked(data), 0
     while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at) + 4
+        end = data.find(b"\r\n\r\n", at) + 4
         lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:-2]
         fields = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
-        at = end + int(fields["content-length"])
-        yield fields, data[end:at]
+        if end > 3 and fields.get("content-length", "").isdecimal():
+            at = end + int(fields["content-length"])
+            yield fields, data[end:at]
+        else:
+            until = data.find(b"\r\n\r\nWARC/", at)
+            until = until + 4 if until > 0 else len(data)
+            yield {}, data[at:until]
+            at = until
 
 
 def read_warc(spark, path: str, payloads: bool = True) -> DataFrame:
     """One row per record: record_id, type, url, date, refers_to, head, size, digest, payload.
 
-    ``digest`` is the declared SHA-256 of the full payload.  It is checked where the payload
-    is stored, and a difference fails the read.  A revisit's size is null.
+    ``digest`` is the SHA-256 of the full payload, in a revisit as it declares it.  A stored
+    payload that differs from its declared SHA-256 fails the read.  A revisit's size is null.  A part that
+    cannot be read has the type ``unreadable``, and its bytes as payload.
     """
     schema = "record_id string, type string, url string, date string, refers_to string, head binary, size bigint, digest string"
     schema += ", payload binary" if payloads else ""
@@ -169,9 +194,11 @@ def read_warc(spark, path: str, payloads: bool = True) -> DataFrame:
                 rows = []
                 for fields, block in parse_warc(data):
                     head, payload = _split_http(block)
-                    stored, digest = fields["warc-type"] != "revisit", fields["warc-payload-digest"].rpartition(":")[2]
-                    if stored and hashlib.sha256(payload).hexdigest() != digest:
-                        raise ValueError(f"{archive}: the payload of {fields['warc-record-id']} does not match its digest")
+                    stored, declared = fields.get("warc-type") != "revisit", fields.get("warc-payload-digest", "")
+                    digest = hashlib.sha256(payload).hexdigest() if stored else declared.rpartition(":")[2]
+                    if stored and declared.startswith("sha256:") and declared != f"sha256:{digest}":
+                        raise ValueError(f"{archive}: the payload of {fields.get('warc-record-id')} does not match its digest")
+                    fields = fields or {"warc-type": "unreadable"}
                     names = ("warc-record-id", "warc-type", "warc-target-uri", "warc-date", "warc-refers-to")
                     row = (*map(fields.get, names), head, len(payload) if stored else None, digest)
                     rows.append((*row, payload if stored else None) if payloads else row)

@@ -7,9 +7,8 @@ are measured by entropy, and branches of low importance are cut from every page.
 
 A site of few pages says little about itself.  What HTML names outright therefore counts
 whatever the entropy says: ``article`` and ``main`` hold the text, while ``nav``, ``footer``,
-``aside`` or a class such as ``sidebar`` or ``comments`` have no importance.  A name that
-only contains such a word, as ``share-buttons`` and ``related-work`` do, is doubtful: entropy
-decides about it, also within an article, where it decides about nothing else.
+``aside`` or a class such as ``sidebar`` or ``comment-list`` have no importance, nor has an
+article within them.  Entropy decides about the other branches, but not within an article.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -32,16 +32,22 @@ MIN_IMPORTANCE, MIN_PAGES = 0.05, 20
 DAMPING = 0.9
 
 # Elements that never hold article text.
-_FRAME = frozenset(
-    "aside button canvas dialog embed footer form head header iframe input label menu nav noscript object "
-    "script select style svg template textarea title".split()
-)
-# A class, id or role made of these words alone names such a part.
+_FRAME = frozenset("aside dialog footer form head header input label menu nav title".split())
+# The same within a line of text, which goes on after them.
+_EMBEDDED = frozenset("button canvas embed iframe noscript object script select style svg template textarea".split())
+# A class, id or role names such a part if it has one of these words,
 _FRAME_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer form header login masthead menu modal nav navbar navigation newsletter notice popup promo related replies "
-    "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter notice popup promo "
+    "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+)
+# and besides them only words for its place or shape.
+_SHAPE_WORDS = frozenset(
+    "area article bar block body bottom box button buttons container entry global group icons inner item items links list "
+    "panel post posts section site slot thread top unit wrap wrapper".split()
 )
+# The header of an article holds its title.
+_TITLED = frozenset(("article", "entry", "post"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
@@ -55,21 +61,42 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "op
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-# Why an element is frame: its tag, or a name.
-_BY_TAG, _BY_NAME = 1, 2
-_NOWHERE: tuple = ("", "", 0, False, [], ())
+#: Elements nested deeper belong to the branch of the last one above.
+DEEPEST = 100
 
+# A form can wrap a whole page, so an article within it counts; what is within other frame parts does not.
+_LOOSE, _FIRM = 1, 2
 
-class _Page(HTMLParser):
-    """Collects text blocks (path, frame, in article, text, doubtful) and arrangements (path, children).
 
-    ``doubtful`` has the paths of the elements with doubtful names between article and block.
-    """
+def _names_frame(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role names a part without article text."""
+    words = {w.lower() for w in _WORDS.findall(name)}
+    if "header" in words and (in_article or words & _TITLED):
+        words -= {"header"}
+    return bool(words & _FRAME_WORDS) and words <= _FRAME_WORDS | _SHAPE_WORDS
+
+
+class _Element(NamedTuple):
+    """An open element: its branch, how surely it is frame, and whether its text is left out of the line around it."""
+
+    tag: str
+    path: str
+    frame: int
+    article: bool
+    children: list[str]
+    hidden: bool
+
+
+_NOWHERE = _Element("", "", 0, False, [], False)
+
+
+class _Page(HTMLParser):
+    """Collects text blocks (path, frame, in article, text) and arrangements (path, children)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple] = []  # tag, path, frame, article, children, doubtful
-        self.blocks: list[tuple[str, int, bool, str, tuple[str, ...]]] = []
+        self.open: list[_Element] = []
+        self.blocks: list[tuple[str, int, bool, str]] = []
         self.arrangements: list[tuple[str, str]] = []
         self.text: list[str] = []
         self.blank = True  # whether the block has had white space alone so far
@@ -78,11 +105,13 @@ class _Page(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.place[1], self.place[2], self.place[3], text, self.place[5]))
+            self.blocks.append((self.place.path, self.place.frame, self.place.article, text))
         self.text, self.blank = [], True
 
     def _close(self, depth: int) -> None:
-        for tag, path, frame, _, children, _ in reversed(self.open[depth:]):
+        for tag, path, frame, _, children, hidden in reversed(self.open[depth:]):
+            if hidden:
+                continue
             if tag not in _INLINE:
                 self._end_block()
                 self.arrangements.append((path, " ".join(children)))
@@ -91,11 +120,16 @@ class _Page(HTMLParser):
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        above = self.open[-1] if self.open else _NOWHERE
+        if above.hidden or tag in _EMBEDDED:
+            if tag not in _VOID:
+                self.open.append(above._replace(tag=tag, hidden=True))
+            return
         if tag == "br" or tag in _CELLS:
             self.text.append(" ")
         if tag in _CELLS:
             for depth in range(len(self.open) - 1, -1, -1):
-                name = self.open[depth][0]
+                name = self.open[depth].tag
                 if name in _CELLS:
                     self._close(depth)
                 if name in _CELLS or name not in _INLINE:
@@ -104,51 +138,53 @@ class _Page(HTMLParser):
             self._end_block()
             ends = _ENDS.get(tag, ()) or ("p",)
             for depth in range(len(self.open) - 1, -1, -1):
-                name = self.open[depth][0]
+                name = self.open[depth].tag
                 if name in ends:
                     self._close(depth)
                     break
                 if name not in _INLINE and name != "p":
                     break
-        _, path, frame, article, children, doubtful = self.open[-1] if self.open else _NOWHERE
+        above = self.open[-1] if self.open else _NOWHERE
         if tag not in _INLINE:
-            children.append(tag)
+            above.children.append(tag)
         if tag in _VOID:
             return
         names = [name for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()] if attrs else []
-        named = [{w.lower() for w in _WORDS.findall(name)} for name in names]
-        words = set().union(*named)
-        listed = not words.isdisjoint(_FRAME_WORDS)
-        text_holder = tag in ("article", "main") or bool(names) and ("role", "main") in attrs
-        framed = _BY_TAG if tag in _FRAME else 0
-        if listed and tag not in _UNNAMED and not text_holder and any(w and w <= _FRAME_WORDS for w in named):
-            framed = _BY_NAME
-        if tag not in _INLINE:
-            path = f"{path}/{tag}" + ("." + ".".join(sorted(words)) if words else "")
-        if text_holder and not article and not framed and not (listed and frame == _BY_NAME):
-            frame, article, doubtful = 0, True, ()  # names of what lies around an article do not concern it
-        elif article and listed and not framed and tag not in _UNNAMED and tag not in _CELLS:
-            doubtful = (*doubtful, path)
+        main = tag == "main" or bool(names) and ("role", "main") in attrs
+        framed = 0
+        if tag in _FRAME and not (tag == "header" and above.article):
+            framed = _LOOSE if tag == "form" else _FIRM
+        elif names and tag not in _UNNAMED and not main and any(_names_frame(name, above.article) for name in names):
+            framed = _FIRM
+        path, frame, article = above.path, max(above.frame, framed), above.article
+        if tag not in _INLINE and len(self.open) < DEEPEST:
+            words = sorted({w.lower() for name in names for w in _WORDS.findall(name)})
+            path = ".".join((f"{path}/{tag}", *words))
+        if not article and (main or tag == "article" and frame < _FIRM):
+            frame, article = 0, True
         if framed and tag in _CELLS:
             self._end_block()  # the row's other cells are read without it
-        self.open.append((tag, path, max(frame, framed), article, [] if tag not in _INLINE else children, doubtful))
+        self.open.append(_Element(tag, path, frame, article, [] if tag not in _INLINE else above.children, False))
 
     def handle_startendtag(self, tag: str, attrs) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in _VOID and tag not in _INLINE and self.open and self.open[-1][0] == tag and tag in ("svg", "iframe"):
-            self._close(len(self.open) - 1)
+        if tag in _EMBEDDED and self.open and self.open[-1].tag == tag:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 self._close(depth)
                 return
-            if tag in _INLINE and self.open[depth][0] not in _INLINE:
+            if tag in _INLINE and self.open[depth].tag not in _INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
+        above = self.open[-1] if self.open else _NOWHERE
+        if above.hidden:
+            return
         if self.blank:
-            self.place = self.open[-1] if self.open else _NOWHERE
+            self.place = above
             self.blank = not data.strip()
         self.text.append(data)
 
@@ -211,18 +247,9 @@ def site_tree(pages: DataFrame) -> DataFrame:
 
 def _main_text(html: str | None, cut: frozenset[str]) -> str:
     blocks = parse_page(html).blocks
-    inside = any(article and not frame for _, frame, article, _, _ in blocks)
-    kept = []
-    for path, frame, article, text, doubtful in blocks:
-        if frame or article < inside:
-            continue
-        if article:
-            repeated = not cut.isdisjoint(doubtful)
-        else:
-            repeated = any(path == c or path.startswith(c + "/") for c in cut)
-        if not repeated:
-            kept.append(text)
-    return "\n".join(kept)
+    inside = any(article and not frame for _, frame, article, _ in blocks)
+    repeated = lambda path: any(path == c or path.startswith(c + "/") for c in cut)
+    return "\n".join(text for path, frame, article, text in blocks if not frame and (article if inside else not repeated(path)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

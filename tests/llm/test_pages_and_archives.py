@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import random
 import time
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -54,8 +55,8 @@ def _texts(spark, pages: list[str]) -> list[str]:
 
 def test_articles_stay_whole_on_sites_of_any_size(spark):
     page = "<article><h1>T{0}</h1><p>Text {0}</p><h2>References</h2><div class='share-buttons'>Tell all</div></article>"
-    assert _texts(spark, [page.format(k) for k in range(19)])[7] == "T7\nText 7\nReferences\nTell all"
-    assert _texts(spark, [page.format(k) for k in range(40)])[7] == "T7\nText 7\nReferences"  # all pages share the buttons
+    for size in (1, 19, 40):
+        assert _texts(spark, [page.format(k) for k in range(size)])[-1] == f"T{size - 1}\nText {size - 1}\nReferences"
 
 
 def test_copies_of_a_page_are_no_template(spark):
@@ -80,6 +81,26 @@ def test_names_that_only_contain_a_frame_word(spark):
     assert _texts(spark, list(pages)) == list(pages.values())
 
 
+def test_articles_within_frames_and_frames_within_articles(spark):
+    pages = {
+        "<main><p>a</p></main><aside><article>Related story</article></aside>": "a",
+        "<p>a</p><footer><article>More news</article></footer>": "a",
+        "<article>a</article><div class='comments'><article>nice post!</article></div>": "a",
+        "<p>a</p><div class='comment-list'>x</div><div class='ad-slot'>x</div><div class='site-footer'>x</div>": "a",
+        "<header>x</header><article><header class='entry-header'><h1>Title</h1></header><p>a</p></article>": "Title\na",
+        "<article><p>a<svg><g><text>x</text></g></svg>b <button>x</button>c<svg/>d</p></article>": "ab cd",
+    }
+    assert _texts(spark, list(pages)) == list(pages.values())
+
+
+def test_deeply_nested_elements_take_little_memory():
+    tracemalloc.start()
+    page = parse_page("<div class='a b'>" * 20_000 + "deep")
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert page.blocks[0][3] == "deep" and most < 60_000_000
+
+
 def test_fingerprints_locate_edits(spark):
     rows = [("a b.\nc d\n\ne f\ng", "a b.\nc X\n\ne f\ng"), ("same", "same"), (None, ""), ("", "x"), ("w " * 9000, "w " * 9001)]
     docs = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
@@ -115,7 +136,10 @@ def test_both_versions_and_damaged_archives():
     for version in (1, 2):
         found = list(parse_arc(_arc(version, records)))
         assert [(fields[0], block) for _, fields, block in found] == records
-        assert len(list(parse_arc(gzip.compress(_arc(version, records) + b"no length here\nrest")))) == 2
+        damaged = _arc(version, records) + b"http://b/ 5\nno such\n" + _arc(version, records[:1]).split(b"\n", 4)[4] + b"no length here\nrest"
+        found = list(parse_arc(gzip.compress(damaged)))
+        assert [fields and fields[0] for _, fields, _ in found] == [records[0][0], "dns:a.example", None, records[0][0], None]
+        assert [block for _, fields, block in found if not fields] == [b"http://b/ 5\nno such\n", b"no length here\nrest"]
     assert list(parse_arc(b"")) == []
 
 
@@ -133,3 +157,16 @@ def test_equal_payloads_become_revisits(spark, tmp_path):
     assert found["http://b/"].digest == hashlib.sha256(large).hexdigest()
     assert found["http://a/"].date == "2001-02-03T04:05:06Z"
     assert len({r.record_id for r in found.values()}) == 5
+
+
+def test_damaged_archives_lose_no_readable_record(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    data = _arc(1, [("http://a/", b"one"), ("http://b/", b"two")]).replace(b"text/html 3\none", b"text/html\none")
+    (tmp_path / "arc" / "one.arc").write_bytes(data)
+    lost = convert_arc(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).collect()
+    assert [r["size"] for r in lost] == [len("http://a/ 192.0.2.1 20010203040506 text/html\none\n")]
+    assert [(r.url, r.payload) for r in read_warc(spark, str(tmp_path / "warc")).collect()] == [("http://b/", b"two")]
+    good = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: http://c/\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "x.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: resource\r\n\r\nlost\r\n\r\n" + good)
+    assert [(r.type, r.url, r["size"]) for r in read_warc(spark, str(tmp_path / "other")).collect()] == [("unreadable", None, 41), ("resource", "http://c/", 2)]
