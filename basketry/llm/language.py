@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -17,11 +18,11 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.spark_tools import join_checked, keep_texts, saved
+from basketry.llm.spark_tools import keep_texts
 from basketry.sources.tables import read_table
 
-#: Labelled texts drawn per language, and the bytes of them that make its dictionary.
-SAMPLE_TEXTS, SAMPLE_CHARS, DICTIONARY_BYTES = 500, 1_000, 400_000
+#: What a language's dictionary is made of at most: whole labelled texts, and their characters.
+SAMPLE_TEXTS, SAMPLE_CHARS = 1_000, 400_000
 #: Texts are encoded in pieces of this size, so that a long text keeps using the
 #: dictionary instead of its own beginning.
 PIECE_BYTES, LEVEL = 1_000, 9
@@ -31,8 +32,6 @@ MIN_MARGIN = 0.003
 _FRAME_BYTES = len(zstandard.ZstdCompressor(write_content_size=False).compress(b"a")) - 1
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
-#: The same characters for Spark's regular expressions.
-_NO_LETTERS_SQL = r"[^\p{L}\p{Nl}\p{No}]+"
 
 
 def _letters(text: str) -> bytes:
@@ -43,21 +42,24 @@ def _letters(text: str) -> bytes:
 def language_dictionaries(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> dict[str, bytes]:
     """Raw dictionary content per language, from rows with text and a language.
 
-    A fixed pseudo-random draw of ``SAMPLE_TEXTS`` distinct texts per language, the first by
-    their hash, gives ``SAMPLE_CHARS`` each, up to ``DICTIONARY_BYTES`` in all.  Texts whose
-    samples have the same letters count as one, however many rows hold them.
+    A fixed pseudo-random draw of distinct texts, the first by their hash, goes in whole until
+    there are ``SAMPLE_TEXTS`` or ``SAMPLE_CHARS``.  Texts of more than a tenth of these
+    characters are not drawn, as one could fill a dictionary.  Copies count once.  Only hashes
+    below a threshold that leaves twice the texts needed are compared at all.
     """
-    letters = F.trim(F.regexp_replace(F.lower(F.substring(text_column, 1, SAMPLE_CHARS)), _NO_LETTERS_SQL, " "))
-    rows = labelled.select(F.col(lang_column).alias("lang"), letters.alias("letters")).where("lang is not null and letters <> ''")
-    rows = rows.withColumn("draw", F.xxhash64("letters"))
+    rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"), F.length(text_column).alias("chars"))
+    rows = rows.where(f"lang is not null and chars between 1 and {SAMPLE_CHARS // 10}").withColumn("draw", F.xxhash64("text"))
+    share = F.least(F.lit(1.0), 2.0 * SAMPLE_TEXTS / F.approx_count_distinct("draw"))
+    limits = rows.groupBy("lang").agg((share * 2.0**63 - 2.0**62).alias("share")).collect()
+    below = [(F.col("lang") == lang) & (F.col("draw") / 2 < limit) for lang, limit in limits]
+    drawn = rows.where(reduce(or_, below, F.lit(False))).dropDuplicates(["lang", "draw"])
     first = Window.partitionBy("lang").orderBy("draw")
-    places = rows.select("lang", "draw").distinct().withColumn("place", F.row_number().over(first))
-    drawn = saved(places.where(F.col("place") <= SAMPLE_TEXTS).select("lang", "draw"))
-    texts = join_checked(rows, drawn, ["lang", "draw"], "left_semi").groupBy("lang").agg(F.collect_set("letters"))
-    out = {}
-    for lang, found in sorted(texts.collect()):
-        out[lang] = b" ".join(sorted({_letters(text) for text in found}))[-DICTIONARY_BYTES:]
-    return out
+    drawn = drawn.withColumn("place", F.row_number().over(first)).withColumn("total", F.sum("chars").over(first))
+    texts = drawn.where(f"place <= {SAMPLE_TEXTS} and total <= {SAMPLE_CHARS}").select("lang", "draw", "text")
+    found: dict[str, list[bytes]] = {}
+    for lang, _, text in sorted(texts.collect()):
+        found.setdefault(lang, []).append(_letters(text))
+    return {lang: b" ".join(filter(None, letters)) for lang, letters in found.items() if any(letters)}
 
 
 @lru_cache(maxsize=2)
@@ -71,13 +73,14 @@ def _encoders(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.Zst
 
 
 def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float, float, bool]:
-    """(language, score, margin, rejected) of one text; ("und", 0, 0, True) without text or letters.
+    """(language, score, margin, rejected) of one text; ("und", 0, 0, True) without text, letters or dictionaries.
 
     ``margin`` is the share of the runner-up's bytes that the winner saves, and a text with
     less than ``MIN_MARGIN`` is rejected.  ``score`` is the winner's weight among all
     languages, 1 when the others are far behind.  Ties go to the language whose name sorts
-    first.  A text so short that no dictionary saves a byte of it says nothing for or against
-    any language: it is "und" too, but not rejected.
+    first.  Where a text is so short that no dictionary saves a byte of it, the language whose
+    dictionary holds it most often wins, and it is not rejected: so little text says nothing
+    against it.
     """
     data = _letters(text or "")
     if not dictionaries or not data:
@@ -85,7 +88,8 @@ def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> t
     pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
     sizes = np.array([sum(len(e.compress(p)) for p in pieces) for e in _encoders(dictionaries)], float)
     if len(sizes) > 1 and sizes.min() == sizes.max() >= len(data) + len(pieces) * _FRAME_BYTES:
-        return "und", 1 / len(sizes), 0.0, False
+        often = [content.count(data) for _, content in dictionaries]
+        return dictionaries[often.index(max(often))][0], (max(often) + 1) / (sum(often) + len(often)), 0.0, False
     best = int(sizes.argmin())
     behind = np.delete(sizes, best) - sizes[best]
     weight = 1 / (1 + np.exp(-behind / (1 + 0.01 * sizes[best])).sum())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,11 +39,11 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, {}).collect()} == {"und"}
 
 
-def test_texts_too_short_to_tell_are_kept_without_a_language(spark):
-    docs = spark.createDataFrame([(1, "This."), (2, "Von."), (3, "Good day 12"), (4, "?"), (5, "qxj vkw zpy " * 90)], "doc_id int, text string")
+def test_texts_too_short_to_tell_are_kept_with_the_likeliest_language(spark):
+    docs = spark.createDataFrame([(1, "Word."), (2, "Thin"), (3, "Zz 12"), (4, "?"), (5, "qxj vkw zpy " * 90)], "doc_id int, text string")
     known = {"aa": b"word words wording", "bb": b"other things entirely"}
     found = {r.doc_id: (r.lang_pred, r.rejected) for r in language.identify_languages(docs, known).collect()}
-    assert found == {1: ("und", False), 2: ("und", False), 3: ("und", False), 4: ("und", True), 5: ("aa", True)}
+    assert found == {1: ("aa", False), 2: ("bb", False), 3: ("aa", False), 4: ("und", True), 5: ("aa", True)}
     assert sorted(r.doc_id for r in language.with_known_language(docs, known).collect()) == [1, 2, 3]
 
 
@@ -51,8 +52,18 @@ def test_copies_take_no_places_in_a_dictionary(spark):
     copies = spark.range(20_000).select(F.lit("aa").alias("lang"), F.concat(F.lit("Copied text "), F.col("id") % 20).alias("text"))
     others = spark.createDataFrame([(lang, f"{lang} {name}") for lang in ("aa", "bb") for name in names], "lang string, text string")
     found = language.language_dictionaries(copies.union(others))
-    assert found["bb"] == b" ".join(sorted(f"bb {name}".encode() for name in names))
-    assert found["aa"] == b" ".join(sorted([b"copied text", *(f"aa {name}".encode() for name in names)]))
+    words = lambda lang: sorted(f"{lang} {name}" for name in names)
+    assert sorted(re.findall("bb [a-j]+", found["bb"].decode())) == words("bb")
+    assert found["aa"].count(b"copied text") == 20 and sorted(re.findall("aa [a-j]+", found["aa"].decode())) == words("aa")
+
+
+def test_dictionaries_hold_whole_texts_of_any_script(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_CHARS", 20_000)
+    texts = [(lang, letter * 40 + chr(ord(letter) + k % 9) * (1_000 + k)) for lang, letter in (("aa", "a"), ("zh", "一")) for k in range(90)]
+    found = language.language_dictionaries(spark.createDataFrame([*texts, ("aa", "b" * 9_000)], "lang string, text string"))
+    sizes = {lang: len(content.decode()) for lang, content in found.items()}
+    assert all(17_000 < size < 20_100 for size in sizes.values())
+    assert all(text in {t for _, t in texts} for content in found.values() for text in content.decode().split())
 
 
 def test_toxic_documents_that_training_has_not_seen(spark, folder):
