@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -25,6 +26,10 @@ from basketry.sources.tables import read_table
 # The split pattern that belongs to the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space from this length on are encoded as a piece of their own.
+LONG_BLANK = 10_000
+_LONG_BLANK = re.compile(rf"\s{{{LONG_BLANK},}}")
+
 
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -36,6 +41,20 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), lengths
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text.
+
+    The encoder's pattern fails on some hundred thousand white-space characters in a row.
+    Such a run is one piece but for its last character, which belongs to the word after it.
+    """
+    ids, at = [], 0
+    for run in _LONG_BLANK.finditer(text) if len(text) > LONG_BLANK else ():
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def line_bounds(text: bytes) -> np.ndarray:
     """Starts of a text's lines, in bytes.  A line break belongs to the line it ends."""
     starts = np.flatnonzero(np.frombuffer(text, np.uint8) == 10) + 1
@@ -81,7 +100,7 @@ def section_tokens(
                 starts = bounds(data)
                 # A character begins at every byte that does not continue one.
                 chars = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
-                rows["n_tokens"].append(attribute(lengths[np.array(encoding.encode_ordinary(text or ""), np.int64)], starts, rule))
+                rows["n_tokens"].append(attribute(lengths[np.array(encode(encoding, text or ""), np.int64)], starts, rule))
                 rows["start"].append(chars[starts])
                 rows["end"].append(chars[np.append(starts[1:], len(data))])
                 rows["section"].append(np.arange(len(starts)))

@@ -73,3 +73,14 @@ def test_section_counts_add_up(spark):
     assert ["one\ntwo\n\nthrée"[a:b] for a, b in zip(last.start, last.end)] == ["one\n", "two\n", "\n", "thrée"]
     with pytest.raises(ValueError):
         token_counts.section_tokens(docs, ranks, rule="all")
+
+
+def test_long_runs_of_white_space(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    encoding, lengths = token_counts._encoding(ranks)
+    for text in ("a" + " " * 20_000 + "b", "\n" * 30_000, " \t" * 9_000 + "\nx" + " " * 12_000):
+        assert token_counts.encode(encoding, text) == encoding.encode_ordinary(text)
+    found = token_counts.section_tokens(spark.createDataFrame([(1, "a" + " " * 5_000_000 + "b")], "doc_id int, text string"), ranks).collect()
+    assert [(r.start, r.end) for r in found] == [(0, 5_000_002)] and found[0].n_tokens > 1_000
+    assert token_counts.section_tokens(spark.createDataFrame([], "doc_id int, text string"), ranks).count() == 0
