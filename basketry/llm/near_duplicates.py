@@ -83,7 +83,7 @@ def _digest(shingles: np.ndarray) -> bytes | None:
 
 
 def sketches(docs: DataFrame, size: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per row: id, n_shingles, node (digest of the set, null if empty), bands."""
+    """Per row: id, text_hash, n_shingles, node (digest of the set, null if empty), bands."""
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -92,10 +92,10 @@ def sketches(docs: DataFrame, size: int, id_column: str = "doc_id", text_column:
                 counts.append(len(one))
                 nodes.append(_digest(one))
                 bands.append(band_keys(registers(one)) if len(one) else None)
-            yield pd.DataFrame({"id": frame["id"], "n_shingles": counts, "node": nodes, "bands": bands})
+            yield pd.DataFrame({"id": frame["id"], "text_hash": frame["text_hash"], "n_shingles": counts, "node": nodes, "bands": bands})
 
-    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInPandas(sketch, "id bigint, n_shingles bigint, node binary, bands array<bigint>")
+    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash"))
+    return texts.mapInPandas(sketch, "id bigint, text_hash bigint, n_shingles bigint, node binary, bands array<bigint>")
 
 
 def _link_rows(frame: pd.DataFrame, size: int, similarity: float) -> pd.DataFrame:
@@ -194,7 +194,7 @@ def near_duplicates(
     text_column: str = "text",
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """Per row of ``docs``: id, n_shingles, component_id and kept.
+    """Per row of ``docs``: id, n_shingles, component_id, kept and text_hash.
 
     Two documents are linked when their shingle sets have at least ``similarity`` (in
     whole hundredths) of their union in common.  ``component_id`` is the smallest id that
@@ -217,11 +217,11 @@ def near_duplicates(
     linked = links.join(classes.select("node", "first"), "node")
     lowest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = saved(linked.join(lowest, "root").select("node", "component_id"))
-    result = join_checked(own.select("id", "n_shingles", "node"), classes.select("node", "first"), "node", "left")
+    result = join_checked(own.select("id", "text_hash", "n_shingles", "node"), classes.select("node", "first"), "node", "left")
     result = join_checked(result, labels, "node", "left")
     component = F.coalesce("component_id", "first", "id")
     return result.select(
-        F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
+        F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"), "text_hash"
     )
 
 
@@ -231,9 +231,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity:
     Of rows that repeat both doc_id and text, one stays.
     """
     found = near_duplicates(docs, shingle_words, similarity)
-    dropped = saved(found.where("not kept").select("doc_id").distinct())
+    dropped = saved(found.where("not kept").select("doc_id", "text_hash").distinct())
     repeated = saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
-    rest = join_checked(docs, dropped, "doc_id", "left_anti")
+    same_text = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
+    rest = join_checked(docs, dropped, same_text, "left_anti")
     if repeated.isEmpty():
         return rest
     single = join_checked(rest, repeated, "doc_id", "left_anti")
