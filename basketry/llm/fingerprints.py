@@ -43,10 +43,11 @@ def with_fingerprint(docs: DataFrame, text_column: str = "text", name: str = "fi
     parts = lambda piece: F.when(F.length(piece) > LONG, _split_long(piece)).otherwise(F.array(piece))
     pieces = lambda paragraph: F.transform(F.flatten(F.transform(F.split(paragraph, _PIECE), parts)), lambda piece: F.sha2(piece, 256))
     tree = F.transform(F.split(F.coalesce(text_column, F.lit("")), _SECTION), lambda s: F.transform(paragraphs(s), pieces))
-    root = _digest(F.transform("_tree", lambda s: _digest(F.transform(s, _digest))))
+    held = max(docs.columns, key=len) + "_tree"  # no column of the table has this name
+    root = _digest(F.transform(held, lambda s: _digest(F.transform(s, _digest))))
     short = lambda p: F.array_join(F.transform(p, lambda piece: F.left(piece, F.lit(SHORT))), "")
-    listed = F.array_join(F.transform("_tree", lambda s: F.array_join(F.transform(s, short), ",")), "/")
-    return docs.withColumn("_tree", tree).withColumn(name, F.concat_ws(":", F.left(root, F.lit(ROOT)), listed)).drop("_tree")
+    listed = F.array_join(F.transform(held, lambda s: F.array_join(F.transform(s, short), ",")), "/")
+    return docs.withColumn(held, tree).withColumn(name, F.concat_ws(":", F.left(root, F.lit(ROOT)), listed)).drop(held)
 
 
 def _pieces(fingerprint: Column) -> Column:

@@ -41,6 +41,17 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), lengths
 
 
+def encoding_of(ranks: bytes) -> tiktoken.Encoding:
+    """The encoder of a byte-level rank file's content."""
+    return _encoding(ranks)[0]
+
+
+def default_ranks() -> bytes:
+    """The byte-level rank file in ``TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
 def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
     """The tokens of a text.
 
@@ -114,11 +125,6 @@ def section_tokens(
     return texts.mapInPandas(count, schema).withColumnRenamed("id", id_column)
 
 
-def run_line_tokens(spark, folder: str, ranks_path: str | None = None) -> DataFrame:
-    """Tokens of every line of every document.
-
-    ``ranks_path`` is a byte-level rank file, by default the one in ``TOKENIZER_DIR``.
-    """
-    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = file.read()
-    return section_tokens(read_table(spark, folder, "documents"), ranks)
+def run_line_tokens(spark, folder: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return section_tokens(read_table(spark, folder, "documents"), default_ranks())

@@ -87,7 +87,8 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> ToxicityChain:
     names = [f"c{k}" for k in range(len(categories))]
     schema = ", ".join(f"{c} int" for c in names) + ", row bigint, words array<string>"
     rows = saved(rows.mapInPandas(distinct_words, schema))
-    labels = np.array(rows.orderBy("row", *names).select(*names).collect(), float).reshape(-1, len(categories))
+    gathered = rows.orderBy("row", *names).select("row", *names).collect()
+    labels = np.array([values for _, *values in gathered], float).reshape(-1, len(categories))
     n, positive = len(labels), labels.sum(axis=0)
     counts = rows.select(F.explode("words").alias("word"), *names).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in names]
@@ -102,7 +103,8 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> ToxicityChain:
     x = np.zeros((n, len(words) + len(categories)), np.float32)
     for k, row in enumerate(known.orderBy("row", *names).select("words").toLocalIterator()):
         x[k, [words[w] for w in row["words"] if w in words]] = 1
-    fold, weights, intercepts = np.arange(n) % FOLDS, [], []
+    fold = np.array([row for row, *_ in gathered], np.int64) % FOLDS  # by text, so that no model has seen a copy
+    weights, intercepts = [], []
     penalty = 0.02 / np.sqrt(max(n, 1))  # what chance alone can explain shrinks with the rows
     for k in range(len(categories)):
         own, y = x[:, : len(words) + k], labels[:, k]

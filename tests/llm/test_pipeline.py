@@ -55,3 +55,15 @@ def test_empty_corpus(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{corpus}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_mixture_before_and_after_the_pipeline(spark, corpus):
+    found = {r["lang"]: r for r in corpus_pipeline.report_mixture(spark, corpus).collect()}
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").collect()
+    assert found.keys() == {"aa", "bb", None}
+    for lang, row in found.items():
+        own = [d for d in docs if d.lang == lang]
+        assert row.documents_before == len(own) and row.characters_before == sum(len(d.text or "") for d in own)
+        left = [d for d in own if 60 <= d.doc_id not in (301, 302, 303)]  # an id that repeats counts with both its texts
+        assert row.documents_after == len(left) and row.characters_after == sum(len(d.text) for d in left)
+        assert row.tokens_after <= row.tokens_before and (row.tokens_after > 0) == bool(left)
