@@ -16,10 +16,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from basketry.plans import buyers, counts, geography, ingest, publishing, sketches, timeline
+from basketry.plans import buyers, counts, geography, ingest, products, publishing, sharing, sketches, timeline
 from basketry.sources.logs import read_network_lines
 
-MODULES = (buyers, counts, geography, ingest, sketches, timeline)
+MODULES = (buyers, counts, geography, ingest, products, sharing, sketches, timeline)
 
 
 def reports() -> dict:

@@ -31,6 +31,8 @@ from __future__ import annotations
 
 import uuid
 from collections import deque
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark import StorageLevel
@@ -337,6 +339,9 @@ def collapse_network_ranges(networks: DataFrame, bucket_bits: int = DEFAULT_BUCK
 
 
 FINE_BITS = 8
+
+#: More than the keys of both levels: where several releases share a lookup, each has its own range of keys.
+RELEASE_KEYS = 1 << 33
 MAX_SEGMENTS_PER_BUCKET = 8
 
 
@@ -433,6 +438,19 @@ def location_lookup(
     return built
 
 
+def release_lookup(releases: Sequence[DataFrame]) -> LocationLookup:
+    """One lookup over several releases of the network table, for ``attach_country(..., release=...)``.
+
+    The keys of release ``k`` begin at ``k * RELEASE_KEYS``, so one join finds both release and range.
+    """
+    built = [location_lookup(networks) for networks in releases]
+    moved = lambda table, column, k: table.withColumn(column, F.col(column) + F.lit(k * RELEASE_KEYS))
+    segments = reduce(DataFrame.unionByName, (moved(b.segments, "key", k) for k, b in enumerate(built)))
+    dense = reduce(DataFrame.unionByName, (moved(b.dense, "bucket", k) for k, b in enumerate(built)))
+    small = all(b.broadcast for b in built) and segments.count() <= _row_limit(segments.sparkSession, None)
+    return LocationLookup(segments, dense, small)
+
+
 def clear_location_lookups() -> None:
     """Free the storage of all lookups built in this process."""
     while _STORED:
@@ -446,12 +464,14 @@ def attach_country(
     address: str = "ip_address",
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     broadcast_row_limit: int | None = None,
+    release: Column | None = None,
 ) -> DataFrame:
     """Add ``country_name`` to every row by its address (point-in-range join).
 
     ``how="left"`` keeps every row (null country for null, invalid or uncovered
     addresses); ``how="inner"`` keeps located rows only.  One output row per
-    input row: the segments are disjoint.
+    input row: the segments are disjoint.  ``release`` numbers the release in which a
+    lookup from ``release_lookup`` is to find the row; a null number finds nothing.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
@@ -468,10 +488,11 @@ def attach_country(
         keyed = purchases.where(F.col(address).rlike(ADDRESS_PATTERN)).withColumn("_ip", dotted_key(address))
     else:
         keyed = purchases.withColumn("_ip", ipv4_key(address))
+    offset = F.lit(0) if release is None else release.cast("bigint") * RELEASE_KEYS
     marks = dense.select(F.col("bucket").alias("_bucket"), F.lit(True).alias("_fine"))
-    keyed = keyed.withColumn("_bucket", F.shiftright(F.col("_ip"), bucket_bits)).join(marks, "_bucket", "left")
+    keyed = keyed.withColumn("_bucket", F.shiftright(F.col("_ip"), bucket_bits) + offset).join(marks, "_bucket", "left")
     probe = F.when(
-        F.col("_fine"), F.lit(1 << (32 - bucket_bits)) + F.shiftright(F.col("_ip"), FINE_BITS)
+        F.col("_fine"), F.lit(1 << (32 - bucket_bits)) + F.shiftright(F.col("_ip"), FINE_BITS) + offset
     ).otherwise(F.col("_bucket"))
     keyed = keyed.withColumn("_key", probe)
     lookup = lookup.select(

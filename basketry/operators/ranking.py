@@ -140,3 +140,21 @@ def order_statistics(df: DataFrame, column: str, places: list[int]) -> list:
     hits = placed.join(F.broadcast(wanted), "part").where("at > upto - n and at <= upto").select("place", "v")
     found = {r["place"]: r["v"] for r in hits.collect()}
     return [found[p] for p in places]
+
+
+def group_medians(df: DataFrame, group: str, column: str, out: str) -> DataFrame:
+    """(group, out): the exact lower median of each group's non-null values.
+
+    Of ``m`` values in ascending order it is the one at place ``floor((m + 1) / 2)``.  Values are
+    counted, then dealt into ranges of group and value, so a large group fills several ranges.
+    """
+    counted = df.where(F.col(column).isNotNull()).groupBy(F.col(group).alias("g"), F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = counted.repartitionByRange("g", "v").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = ranges.groupBy("g", "part").agg(F.sum("n").alias("here"))
+    upto = F.sum("here").over(Window.partitionBy("g").orderBy("part"))
+    place = F.floor((F.sum("here").over(Window.partitionBy("g")) + 1) / 2)
+    parts = parts.select("g", "part", (upto - F.col("here")).alias("below"), upto.alias("upto"), place.alias("place"))
+    parts = parts.where("place > below and place <= upto")
+    running = F.col("below") + F.sum("n").over(Window.partitionBy("g", "part").orderBy("v"))
+    placed = ranges.join(parts, ["g", "part"]).withColumn("running", running)
+    return placed.where("place > running - n and place <= running").select(F.col("g").alias(group), F.col("v").alias(out))

@@ -1,17 +1,24 @@
-"""Reports on buyers: who comes back, and who buys recently, often and for much.
+"""Reports on buyers: who comes back, how they visit, and who buys recently, often and for much.
 
 A buyer is a distinct address text, compared exactly; rows without one are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.time import utc_month
+from basketry.functions.time import utc_day, utc_month
 from basketry.operators.ranking import order_statistics
+from basketry.schemas import MONEY
+from basketry.session import checkpoint_root
 from basketry.sources.tables import read_purchases
 
+#: Size of a day's summary of buyers: 2^13 registers, some kilobytes on busy days.
+SKETCH_BITS = 13
+
 
 def buyer_retention_cohorts(purchases: DataFrame) -> DataFrame:
     """Share of each month's new buyers that purchase again, by months since their first.
@@ -56,6 +63,56 @@ def buyer_rfm_scores(purchases: DataFrame) -> DataFrame:
     )
 
 
+def buyer_sessions(purchases: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """Every buyer's visits: a purchase after ``idle_minutes`` or more without one begins a new visit.
+
+    Output: ``ip_address, visit_start, visit_end, purchases, spend``.
+    """
+    idle = idle_minutes * 60_000_000
+    # Purchases within half the idle time surely belong together: summed up first, even a buyer
+    # with a large part of all purchases has only as many rows as the log has such spans.
+    span = F.floor(F.unix_micros("purchase_date") / (idle // 2))
+    spans = purchases.where("ip_address is not null").groupBy("ip_address", span.alias("span")).agg(
+        F.min("purchase_date").alias("first"), F.max("purchase_date").alias("last"),
+        F.count(F.lit(1)).alias("purchases"), F.coalesce(F.sum("product_price"), F.lit(0)).cast(MONEY).alias("spend"),
+    )
+    in_order = Window.partitionBy("ip_address").orderBy("span")
+    waited = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    visits = spans.withColumn("begins", (waited >= idle).cast("bigint"))
+    visits = visits.withColumn("visit", F.coalesce(F.sum("begins").over(in_order), F.lit(0)))
+    return visits.groupBy("ip_address", "visit").agg(
+        F.min("first").alias("visit_start"), F.max("last").alias("visit_end"), F.sum("purchases").alias("purchases"), F.sum("spend").cast(MONEY).alias("spend")
+    ).drop("visit")
+
+
+def store_daily_buyers(purchases: DataFrame, store: str) -> None:
+    """Append one summary per UTC day of ``purchases`` to the table ``store``: day and sketch.
+
+    Summaries merge, so new days, and late purchases of earlier days, are stored by
+    themselves; nothing stored before is read or changed.
+    """
+    days = purchases.where("ip_address is not null").groupBy(utc_day("purchase_date").alias("day"))
+    days.agg(F.hll_sketch_agg("ip_address", F.lit(SKETCH_BITS)).alias("sketch")).write.mode("append").parquet(store)
+
+
+def distinct_buyers(days: DataFrame, periods: DataFrame) -> DataFrame:
+    """Estimated buyers of each period (period_start, period_end; both inclusive), from stored summaries.
+
+    Periods may overlap.  Those without any buyer have no row.  The standard error is about 1 %.
+    """
+    within = periods.distinct().withColumn("day", F.explode(F.sequence("period_start", "period_end")))
+    merged = within.join(days, "day").groupBy("period_start", "period_end").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("period_start", "period_end", F.hll_sketch_estimate("sketch").alias("buyers"))
+
+
+def calendar_periods(days: DataFrame) -> DataFrame:
+    """Every month, quarter and year that has one of the ``days``."""
+    period = lambda unit, months: F.struct(
+        F.trunc("day", unit).alias("period_start"), F.date_sub(F.add_months(F.trunc("day", unit), months), 1).alias("period_end")
+    )
+    return days.select(F.inline(F.array(period("month", 1), period("quarter", 3), period("year", 12)))).distinct()
+
+
 def run_buyer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return buyer_retention_cohorts(read_purchases(spark, folder))
 
@@ -64,6 +121,18 @@ def run_buyer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return buyer_rfm_scores(read_purchases(spark, folder))
 
 
+def run_buyer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return buyer_sessions(read_purchases(spark, folder))
+
+
+def run_distinct_buyers_any_period(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Buyers of every calendar month, quarter and year, from daily summaries kept in ``store``."""
+    store = store or f"{checkpoint_root(spark)}/daily-buyers-{uuid.uuid4().hex}"
+    store_daily_buyers(read_purchases(spark, folder), store)
+    days = spark.read.parquet(store)
+    return distinct_buyers(days, calendar_periods(days))
+
+
 BUYER_RETENTION_COHORTS_SQL = """
 WITH active AS (
   SELECT DISTINCT ip_address, CAST(date_trunc('month', timezone('UTC', purchase_date)) AS DATE) AS month
@@ -88,3 +157,26 @@ SELECT *, CAST(1 + (5 * (rank() OVER (ORDER BY last_purchase) - 1)) // count(*)
        CAST(1 + (5 * (rank() OVER (ORDER BY spend) - 1)) // count(*) OVER () AS INTEGER) AS monetary
 FROM buyers
 """
+
+BUYER_SESSIONS_SQL = """
+WITH ordered AS (
+  SELECT *, coalesce(purchase_date - lag(purchase_date) OVER w >= INTERVAL 30 MINUTE, false) AS begins
+  FROM purchases WHERE ip_address IS NOT NULL WINDOW w AS (PARTITION BY ip_address ORDER BY purchase_date)
+),
+visits AS (
+  SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY ip_address ORDER BY purchase_date RANGE UNBOUNDED PRECEDING) AS visit
+  FROM ordered
+)
+SELECT ip_address, min(purchase_date) AS visit_start, max(purchase_date) AS visit_end, count(*) AS purchases,
+       CAST(coalesce(sum(product_price), 0) AS DECIMAL(38,12)) AS spend
+FROM visits GROUP BY ip_address, visit
+"""
+
+#: Exact numbers of buyers, which the stored summaries estimate.
+DISTINCT_BUYERS_SQL = """
+WITH days AS (SELECT DISTINCT ip_address, timezone('UTC', purchase_date) AS day FROM purchases WHERE ip_address IS NOT NULL),
+units AS (SELECT unnest(['month', 'quarter', 'year']) AS unit, unnest([INTERVAL 1 MONTH, INTERVAL 3 MONTH, INTERVAL 1 YEAR]) AS length)
+SELECT CAST(date_trunc(unit, day) AS DATE) AS period_start, CAST(date_trunc(unit, day) + length - INTERVAL 1 DAY AS DATE) AS period_end,
+       count(DISTINCT ip_address) AS buyers
+FROM days, units GROUP BY 1, 2
+"""

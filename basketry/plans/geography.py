@@ -7,6 +7,9 @@ segments, so each purchase gets at most one country.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -201,6 +204,26 @@ def network_release_impact(purchases: DataFrame, networks: DataFrame, release: D
     return moved.groupBy("old_country", "new_country").agg(F.count(F.lit(1)).alias("purchases"), spend.alias("spend"))
 
 
+def network_release_history(purchases: DataFrame, releases: Sequence[tuple[datetime | None, DataFrame]]) -> DataFrame:
+    """Every purchase with the country that the network table in force at its time gives it.
+
+    ``releases`` pairs each release of the network table with the instant from which it is in
+    force (None: always).  Naive times are UTC.  Purchases from before the first release, and those
+    that theirs places nowhere, have a null ``country_name``.
+    """
+    instant = lambda start: -(2**63) if start is None else round(start.replace(tzinfo=start.tzinfo or timezone.utc).timestamp() * 1_000_000)
+    ordered = sorted(releases, key=lambda release: instant(release[0]))
+    begun = sum(((F.unix_micros("purchase_date") >= F.lit(instant(start))).cast("int") for start, _ in ordered), F.lit(0))
+    lookup = geo.release_lookup([networks for _, networks in ordered])
+    return geo.attach_country(purchases, lookup, release=F.when(begun > 0, begun - 1))
+
+
+def run_network_release_history(spark: SparkSession, folder: str, changed: datetime = datetime(2019, 7, 1)) -> DataFrame:
+    """Locations by ``networks`` until ``changed``, and by its next release from then on."""
+    releases = [(None, read_networks(spark, folder)), (changed, read_networks(spark, folder, "networks_clean"))]
+    return network_release_history(read_purchases(spark, folder), releases)
+
+
 def run_network_release_impact(spark: SparkSession, folder: str) -> DataFrame:
     return network_release_impact(
         read_purchases(spark, folder), read_networks(spark, folder), read_networks(spark, folder, "networks_clean")
@@ -513,3 +536,8 @@ flagged AS (
 runs AS (SELECT *, sum(starts) OVER (ORDER BY seg_low) AS run FROM flagged)
 SELECT min(seg_low) AS low_ip, max(seg_high) AS high_ip, first(country_name) AS country_name FROM runs GROUP BY run
 """
+
+NETWORK_RELEASE_HISTORY_SQL = (
+    "SELECT * FROM (" + IP_COUNTRY_JOIN_SQL + ") WHERE purchase_date < TIMESTAMPTZ '2019-07-01 00:00:00+00' UNION ALL "
+    "SELECT * FROM (" + IP_COUNTRY_JOIN_SQL.replace("networks", "networks_clean") + ") WHERE purchase_date >= TIMESTAMPTZ '2019-07-01 00:00:00+00'"
+)

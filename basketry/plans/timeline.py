@@ -7,6 +7,10 @@ or month), so a busy category never sends its raw rows to one task.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -187,6 +191,53 @@ def purchase_anomaly_days(
     )
 
 
+def best_runs(counts: np.ndarray) -> list[tuple[int, int]]:
+    """Split daily counts into runs (first, end) of steady level.
+
+    The split has the greatest sum of ``s * ln(s / d)`` over its runs of ``d`` days with ``s``
+    purchases, minus ``2 * ln(n)`` for each run: the likeliest levels, at a price for each.
+    """
+    n = len(counts)
+    upto = np.concatenate(([0], np.cumsum(counts)))
+    best, begin = np.zeros(n + 1), np.zeros(n + 1, int)
+    days = np.arange(n, 0, -1)
+    for end in range(1, n + 1):
+        s = upto[end] - upto[:end]
+        totals = best[:end] + s * np.log(np.maximum(s, 1) / days[n - end :]) - 2 * np.log(n)
+        begin[end] = totals.argmax()
+        best[end] = totals[begin[end]]
+    runs = []
+    while n:
+        runs.append((int(begin[n]), n))
+        n = int(begin[n])
+    return runs[::-1]
+
+
+def category_change_points(purchases: DataFrame) -> DataFrame:
+    """Each category's runs of days at a steady level of purchases; a second run marks a lasting change.
+
+    Output: ``category, first_day, last_day, purchases, daily_mean``.  All categories cover the days
+    from the log's first to its last.  A task holds one number per day of a category.
+    """
+    day = utc_day("purchase_date")
+    span = purchases.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    daily = purchases.where("category is not null").groupBy("category", day.alias("day")).agg(agg.row_count("purchases"))
+
+    def split(frame: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros((span["last"] - span["first"]).days + 1, np.int64)
+        counts[[(d - span["first"]).days for d in frame["day"]]] = frame["purchases"]
+        runs = best_runs(counts)
+        found = pd.DataFrame({
+            "category": frame["category"].iloc[0],
+            "first_day": [span["first"] + timedelta(days=a) for a, _ in runs],
+            "last_day": [span["first"] + timedelta(days=b - 1) for _, b in runs],
+            "purchases": [counts[a:b].sum() for a, b in runs],
+        })
+        return found.assign(daily_mean=[counts[a:b].mean() for a, b in runs])
+
+    return daily.groupBy("category").applyInPandas(split, "category string, first_day date, last_day date, purchases bigint, daily_mean double")
+
+
 def country_spend_forecast(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     """Next month's located spend per country from its monthly history.
 
@@ -275,6 +326,10 @@ def run_purchase_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
     return purchase_anomaly_days(read_purchases(spark, folder))
 
 
+def run_category_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    return category_change_points(read_purchases(spark, folder))
+
+
 def run_country_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return country_spend_forecast(read_purchases(spark, folder), read_networks(spark, folder))
 

@@ -7,6 +7,7 @@ blocks listed twice, host bits, /0 to /32 and malformed rows.
 
 from __future__ import annotations
 
+import datetime
 import random
 import re
 
@@ -355,3 +356,17 @@ def test_hot_address_gives_same_answer_broadcast_or_shuffled(spark, networks):
             expected[c] = expected.get(c, 0) + 1
     assert results[0] == bag(expected.items())
     geo.clear_location_lookups()
+
+
+def test_each_purchase_is_located_by_the_release_of_its_time(spark):
+    from basketry.plans.geography import network_release_history
+
+    day = lambda k: datetime.datetime(2020, 1, 1 + k)
+    table = lambda *rows: spark.createDataFrame([(net, None, name) for net, name in rows], schemas.NETWORKS)
+    many = [(f"10.0.{k}.0/24", f"old {k}") for k in range(200)]  # enough to be keyed finely
+    releases = [(day(10), table(("10.0.0.0/8", "new"))), (day(1), table(*many)), (day(20), table(("192.0.2.0/24", "last")))]
+    rows = [("p", None, day(k), None, address) for k in (0, 1, 9, 10, 25) for address in ("10.0.7.9", "192.0.2.1", "x", None)]
+    found = network_release_history(spark.createDataFrame(rows, schemas.PURCHASES), releases).collect()
+    named = {(r["purchase_date"].day - 1, r["ip_address"]): r["country_name"] for r in found if r["country_name"]}
+    assert len(found) == len(rows)
+    assert named == {(1, "10.0.7.9"): "old 7", (9, "10.0.7.9"): "old 7", (10, "10.0.7.9"): "new", (25, "192.0.2.1"): "last"}

@@ -7,12 +7,13 @@ import os
 import duckdb
 import pytest
 
-from basketry.plans import counts, geography, ingest, timeline
+from basketry.plans import buyers, counts, geography, ingest, products, sharing, timeline
 from tests.conftest import bag
 
 TABLES = [
     "purchases",
     "networks",
+    "networks_clean",
     "purchase_lines",
     "top_categories_report",
     "top_products_report",
@@ -21,7 +22,7 @@ TABLES = [
 
 CASES = [
     (module, name[4:])
-    for module in (counts, geography, ingest, timeline)
+    for module in (buyers, counts, geography, ingest, products, sharing, timeline)
     for name in sorted(dir(module))
     if name.startswith("run_") and hasattr(module, name[4:].upper() + "_SQL")
 ]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import math
+import random
 from decimal import Decimal
 
 import pytest
@@ -61,3 +63,29 @@ def test_country_spend_forecast_extends_a_linear_trend(spark):
     assert row["month"] == datetime.date(2020, 1, 1)
     assert row["forecast"] == pytest.approx(220.0)
     assert row["history_months"] == 12
+
+
+def _best_total(counts: list[int]) -> float:
+    """Brute force: the greatest score of any split into runs."""
+    n, best = len(counts), [0.0]
+    for end in range(1, n + 1):
+        score = lambda a: sum(counts[a:end]) and sum(counts[a:end]) * math.log(sum(counts[a:end]) / (end - a))
+        best.append(max(best[a] + score(a) - 2 * math.log(n) for a in range(end)))
+    return best[-1]
+
+
+def test_lasting_changes_of_level_are_found(spark):
+    rng = random.Random(1)
+    level = lambda t: 12 if t < 40 else 30 if t < 75 else 4
+    shifted = [level(t) + rng.randrange(-2, 3) for t in range(110)]
+    flat = [9 + rng.randrange(-2, 3) for _ in range(110)]
+    rows = _series(dict(enumerate(shifted)), "moving") + _series(dict(enumerate(flat)), "level") + _series({109: 1}, "once") + _series({0: 1}, None)
+    found = {}
+    for r in timeline.category_change_points(spark.createDataFrame(rows, schemas.PURCHASES)).orderBy("category", "first_day").collect():
+        found.setdefault(r["category"], []).append(((r["first_day"] - START).days, (r["last_day"] - START).days + 1, r["purchases"]))
+        assert r["daily_mean"] == r["purchases"] / ((r["last_day"] - r["first_day"]).days + 1)
+    assert [run[:2] for run in found["moving"]] == [(0, 40), (40, 75), (75, 110)]
+    assert found["level"] == [(0, 110, sum(flat))]
+    for category, counts in (("moving", shifted), ("once", [0] * 109 + [1])):
+        scores = [s * math.log(s / (b - a)) if s else 0 for a, b, s in found[category]]
+        assert sum(scores) - 2 * len(scores) * math.log(110) == pytest.approx(_best_total(counts))
