@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, language, near_duplicates, pieces, toxicity
+from basketry.llm import decontamination, language, mixture_report, near_duplicates, pieces, token_counts, toxicity
 from basketry.session import checkpoint_root
 from basketry.sources.tables import read_table
 
@@ -62,3 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{base}/{name}")
         docs = spark.read.parquet(f"{base}/{name}")
     return docs
+
+
+def report_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the stages leave of every source and language, in documents, characters and tokens."""
+    return mixture_report.corpus_mixture(read_table(spark, sf_dir, "documents"), run(spark, sf_dir), token_counts.default_ranks())
