@@ -24,16 +24,18 @@ from math import inf
 
 import ahocorasick
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.spark_tools import in_slices
 from basketry.sources.tables import read_table
 
 SPACE = "▁"
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
-#: Chunks whose paths a task remembers (some 80 MB).
-_CACHED = 300_000
+#: Chunks whose paths a task remembers, and pairs of pieces that it knows to fit or not (some 15 and 35 MB).
+_PATHS, _PAIRS = 50_000, 200_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -95,7 +97,6 @@ class PieceTransducer:
         self.texts = {i: t for t, i in self.ids.items()}
         self.last_resort = 10 - min(self.scores, default=0.0)
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.paths: dict[str, tuple[int, ...]] = {}
         if self.kind == _BPE:  # pieces that merging can never produce are no arcs
             self.ids = {t: i for t, i in self.ids.items() if len(t) == 1 or self._merged(t) == [t]}
         self.chunks = self._chunks()
@@ -103,6 +104,7 @@ class PieceTransducer:
         for text, piece in self.ids.items():
             self.arcs.add_word(text, (len(text), piece))
         self.arcs.make_automaton()
+        self.path = lru_cache(_PATHS)(self._shortest_path)
 
     def _chunks(self) -> re.Pattern:
         """Splits a text only where no piece can lie across, so that chunks have own paths."""
@@ -136,7 +138,7 @@ class PieceTransducer:
         fits = self.pairs.get((before, piece))
         if fits is None:
             one, two = self.texts[before], self.texts[piece]
-            if len(self.pairs) >= 2 * _CACHED:
+            if len(self.pairs) >= _PAIRS:
                 self.pairs.clear()
             fits = self.pairs[before, piece] = self._merged(one + two) == [one, two]
         return 0.0 if fits else inf
@@ -187,18 +189,15 @@ class PieceTransducer:
         if not text:
             return []
         ids: list[int] = []
-        paths = self.paths
         for chunk in self.chunks.findall((SPACE if self.prefix else "") + text.replace(" ", SPACE)):
-            path = paths.get(chunk)
-            if path is None:
-                path = self._shortest_path(chunk)
-                if len(chunk) <= 40:
-                    if len(paths) >= _CACHED:
-                        paths.clear()
-                    paths[chunk] = path
-            ids += path
+            ids += self.path(chunk) if len(chunk) <= 40 else self._shortest_path(chunk)
         return ids
 
+    def forget(self) -> None:
+        """Free what encoding has remembered."""
+        self.path.cache_clear()
+        self.pairs.clear()
+
     def decode(self, ids) -> str:
         """The text of ids: exact but for ``▁``, which reads as a space."""
         text = b"".join([self.output[i] for i in ids]).decode("utf-8", "replace")
@@ -226,19 +225,17 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = transducer(model)
-        for frame in frames:
-            for at in range(0, len(frame), 500):  # token lists take more room than text
-                part = frame.iloc[at : at + 500]
-                ids = [None if text is None else compiled.encode(text) for text in part["text"]]
-                exact = [i is None or compiled.decode(i) == text for i, text in zip(ids, part["text"])]
-                yield pd.DataFrame({"id": part["id"].to_numpy(), "ids": ids, "exact": exact})
-        compiled.paths.clear()  # the process lives on, and other tasks need the memory
-        compiled.pairs.clear()
+        for batch in in_slices(batches):
+            found = batch.column("text").to_pylist()
+            ids = [None if text is None else compiled.encode(text) for text in found]
+            exact = [i is None or compiled.decode(i) == text for i, text in zip(ids, found)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], ["id", "ids", "exact"])
+        compiled.forget()  # the process lives on, and other tasks need the memory
 
     schema = f"id {dict(texts.dtypes)['id']}, ids array<int>, exact boolean"
-    encoded = texts.mapInPandas(encode, schema).withColumnRenamed("id", id_column)
+    encoded = texts.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
     return encoded.withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)).cast("bigint"))
 
 

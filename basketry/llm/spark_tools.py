@@ -66,6 +66,13 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches: as Python objects, texts take far more room than in a batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def keep_texts(docs: DataFrame, column: str, decide: Callable[[list[str | None]], list[bool]]) -> DataFrame:
     """Rows of ``docs`` for whose text ``decide`` says true, with all their columns.
 
@@ -74,7 +81,7 @@ def keep_texts(docs: DataFrame, column: str, decide: Callable[[list[str | None]]
     """
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.filter(pa.array(decide(batch.column(column).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
