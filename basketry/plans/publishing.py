@@ -186,12 +186,12 @@ def append_top_countries_report(
 
 
 def publish_top_categories_run(
-    lines: DataFrame, report_location: ReportSink | str, run_id: str, n: int = DEFAULT_N
+    lines: DataFrame, report_location: str, run_id: str, n: int = DEFAULT_N
 ) -> DataFrame:
-    """Publish the top categories of ``lines`` as run ``run_id``; safe to rerun.
+    """Publish the top categories of ``lines`` as run ``run_id`` of a file table; safe to rerun.
 
-    Malformed lines are left out.  A rerun after a stop part-way through the
-    write supersedes the stopped attempt, so the table shows the run once.
+    Malformed lines are left out.  A rerun, after a stop part-way too, takes the place of what
+    the run has written before, so the table shows it once.
     Returns the table after publishing: ``category, count, run_id``.
     """
     report = counts.top_categories(accepted_lines(lines), n).checkpoint(eager=True)

@@ -2,19 +2,16 @@
 
 Reports are appended: earlier rows stay, and running a job twice appends its
 rows twice.  A file table is written through Spark's commit protocol, so a
-job that fails part-way appends nothing.  ``publish_run`` adds an idempotent
-form that is still append-only: each attempt of a run is appended with a
-commit record, and readers see only the latest committed attempt of a run.
+job that fails part-way appends nothing.  ``replace_part`` is the form that is
+safe to repeat: a run, or a micro-batch of a stream, has a partition of its own,
+which Spark's writer replaces as a whole when the job succeeds.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
 
 def append_table(report: DataFrame, location: str, fmt: str = "parquet") -> None:
@@ -54,29 +51,13 @@ def append_jdbc(report: DataFrame, url: str, table: str, properties: dict[str, s
     writer.jdbc(url, table, properties=dict(properties or {}))
 
 
-COMMITS = "_commits"
-
-
-def append_attempt(df: DataFrame, location: str, unit_keys: list[str], units: list[tuple]) -> str:
-    """Append ``df`` as a new attempt for ``units``, then record the commit.
+def replace_part(rows: DataFrame, location: str, *keys: str) -> None:
+    """Write ``rows`` to the table at ``location`` in place of the partitions of ``keys`` that they fall in.
 
-    ``df`` carries the ``unit_keys`` columns (a run id, a batch id, a key
-    bucket).  Its rows go to a new ``attempt=<id>`` partition, and only then one
-    row per unit is appended to the commit log ``<location>/_commits`` (hidden
-    from readers of the table).  Nothing is overwritten or deleted: an attempt
-    stopped before its commit stays invisible, and a rerun adds a newer
-    committed attempt that ``read_committed`` prefers.
+    The new files take effect only when all are written, so a job that stops before leaves the table
+    as it was, and repeating it leaves one copy.  Other partitions stay, and no rows replace nothing.
     """
-    spark = df.sparkSession
-    attempt = "a" + uuid.uuid4().hex
-    df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*unit_keys, "attempt").parquet(location)
-    stamp = time.time_ns()
-    if path_exists(spark, f"{location}/{COMMITS}"):  # a clock that is behind must not hide this attempt
-        stamp = max(stamp, 1 + (spark.read.parquet(f"{location}/{COMMITS}").agg(F.max("committed_ns")).first()[0] or 0))
-    rows = [tuple(str(v) for v in unit) + (attempt, stamp) for unit in units]
-    schema = ", ".join(f"`{k}` string" for k in unit_keys) + ", attempt string, committed_ns bigint"
-    spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{location}/{COMMITS}")
-    return attempt
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(location)
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:
@@ -87,63 +68,30 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
-def latest_attempts(spark: SparkSession, location: str, unit_keys: list[str]) -> DataFrame:
-    """The latest committed ``_attempt`` of every unit, from the commit log alone."""
-    commits = spark.read.parquet(f"{location}/{COMMITS}")
-    return commits.groupBy(*unit_keys).agg(F.max_by("attempt", "committed_ns").alias("_attempt"))
-
-
-def read_units(spark: SparkSession, location: str, unit_key: str, units: list[int]) -> DataFrame | None:
-    """The committed rows of a few numbered units (without ``attempt``); None if they have none.
-
-    Only the folders of their latest attempts are listed and read, however many others the
-    table has gathered.
-    """
-    if not path_exists(spark, f"{location}/{COMMITS}"):
-        return None
-    live = latest_attempts(spark, location, [unit_key]).where(F.col(unit_key).isin([str(u) for u in units])).collect()
-    folders = [f"{location}/{unit_key}={r[unit_key]}/attempt={r['_attempt']}" for r in live]
-    folders = [f for f in folders if path_exists(spark, f)]  # an attempt without rows has no folder
-    return spark.read.option("basePath", location).parquet(*folders).drop("attempt") if folders else None
-
-
-def read_committed(
-    spark: SparkSession, location: str, unit_keys: list[str], schema: StructType | None = None
-) -> DataFrame:
-    """The rows of the latest committed attempt of every unit (without ``attempt``).
+def read_parts(spark: SparkSession, location: str, key: str, kind: DataType, schema: StructType | None = None) -> DataFrame:
+    """The table at ``location`` with its partition column ``key`` as exactly the ``kind`` it was written as.
 
-    Unit keys are strings, exactly as committed.  Empty while nothing has been committed yet.
-    With ``schema`` (the columns besides the unit keys) a table that never got a row can be read too.
+    With ``schema`` (the other columns) a table that never got a row can be read too.
     """
+    if schema is not None and not path_exists(spark, location):
+        return spark.createDataFrame([], StructType([*schema.fields, StructField(key, kind)]))
     # Spark would otherwise read a key such as "007" back from its folder as a number.
-    if schema is None:
-        found = spark.read.parquet(location).schema
-    else:
-        found = StructType([*schema.fields, *(StructField(c, StringType()) for c in [*unit_keys, "attempt"])])
-    kinds = StructType([StructField(f.name, StringType()) if f.name in unit_keys else f for f in found.fields])
-    data = spark.read.schema(kinds).parquet(location)
-    if not path_exists(spark, f"{location}/{COMMITS}"):
-        return data.where(F.lit(False)).drop("attempt")
-    latest = latest_attempts(spark, location, unit_keys)
-    cond = F.col("attempt") == latest["_attempt"]
-    for k in unit_keys:
-        cond = cond & (data[k] == latest[k])
-    return data.join(latest, cond, "left_semi").drop("attempt")
+    found = schema or spark.read.parquet(location).schema
+    return spark.read.schema(StructType([*(f for f in found.fields if f.name != key), StructField(key, kind)])).parquet(location)
 
 
 def publish_run(report: DataFrame, location: str, run_id: str) -> None:
     """Write ``report`` as run ``run_id`` of the table at ``location``; safe to rerun.
 
-    Rows carry a ``run_id`` column.  A rerun after a stop part-way through the
-    write leaves exactly one visible copy of the run (``read_runs``), other
-    runs are untouched, and no file is ever removed.
+    Rows carry a ``run_id`` column.  A rerun takes the place of what the run has written before,
+    and other runs are untouched.
     """
-    append_attempt(report.withColumn("run_id", F.lit(run_id)), location, ["run_id"], [(run_id,)])
+    replace_part(report.withColumn("run_id", F.lit(run_id)), location, "run_id")
 
 
 def read_runs(spark: SparkSession, location: str) -> DataFrame:
     """Every run published to ``location``, each exactly once."""
-    return read_committed(spark, location, ["run_id"])
+    return read_parts(spark, location, "run_id", StringType())
 
 
 class ReportSink:

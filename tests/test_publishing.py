@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.plans import publishing
-from basketry.sources.report_tables import append_table, publish_run, read_table
+from basketry.sources.report_tables import append_table, publish_run, read_runs, read_table
 
 # Invented purchase log lines spread over a nested folder tree.
 GOOD = {
@@ -80,21 +80,19 @@ def test_append_keeps_earlier_rows_and_twelve_decimals(spark, tmp_path, data_roo
     assert after.exceptAll(earlier).count() == 10
 
 
-def test_publish_run_is_idempotent_and_append_only(spark, tmp_path):
-    from basketry.sources.report_tables import read_runs
-
+def test_a_rerun_takes_the_place_of_its_run_alone(spark, tmp_path):
     table = str(tmp_path / "published")
     report = spark.createDataFrame([("a", 3), ("b", 2)], schemas.CATEGORY_REPORT)
-    publish_run(report, table, "r1")
-    # An attempt of r2 that wrote its rows but stopped before its commit.
-    report.withColumn("run_id", F.lit("r2")).withColumn("attempt", F.lit("astopped")).write.partitionBy(
-        "run_id", "attempt"
-    ).mode("append").parquet(table)
-    publish_run(report, table, "r2")
-    publish_run(report, table, "r2")  # a second rerun is harmless too
+    publish_run(report, table, "007")
+    publish_run(report.limit(1), table, "7")  # the rows of an attempt that was not complete
+    failing = report.where(F.when(F.col("category") == "a", True).otherwise(F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception, match="stopped"):
+        publish_run(failing, table, "7")
+    assert read_runs(spark, table).where("run_id = '7'").count() == 1  # a failed rerun changes nothing
+    publish_run(report, table, "7")
+    publish_run(report, table, "7")
     rows = read_runs(spark, table).groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()
-    assert sorted((r["run_id"], r["n"]) for r in rows) == [("r1", 2), ("r2", 2)]
-    assert spark.read.parquet(table).count() == 8  # nothing was removed
+    assert sorted((r["run_id"], r["n"]) for r in rows) == [("007", 2), ("7", 2)]
 
 
 def test_network_table_from_text(spark, tmp_path):
