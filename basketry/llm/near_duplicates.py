@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.shingles import mix, shingle_sets
-from basketry.llm.spark_tools import components, join_checked, saved
+from basketry.llm.spark_tools import components, give_back_memory, join_checked, saved, small_batches
 from basketry.sources.tables import read_table
 
 #: Bands and registers in each: at a similarity of 0.8 a pair misses all bands
@@ -32,7 +32,7 @@ from basketry.sources.tables import read_table
 BANDS, WIDTH = 48, 7
 SCALE_BASE, RATE, TOP = 1.02, 20.0, 1200
 #: Most characters of text that one task holds of a group at once.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 6_000_000
 
 _M = BANDS * WIDTH
 _RNG = np.random.default_rng(20_240_229)
@@ -93,8 +93,10 @@ def sketches(docs: DataFrame, size: int, id_column: str = "doc_id", text_column:
                 nodes.append(_digest(one))
                 bands.append(band_keys(registers(one)) if len(one) else None)
             yield pd.DataFrame({"id": frame["id"], "text_hash": frame["text_hash"], "n_shingles": counts, "node": nodes, "bands": bands})
+        give_back_memory()
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash"))
+    small_batches(docs.sparkSession)
     return texts.mapInPandas(sketch, "id bigint, text_hash bigint, n_shingles bigint, node binary, bands array<bigint>")
 
 
@@ -127,6 +129,9 @@ def _link_rows(frame: pd.DataFrame, size: int, similarity: float) -> pd.DataFram
         linked = near[100 * both >= percent * (sizes[near] + sizes[k] - both)]
         done += [(nodes[k], nodes[i], len(linked)) for i in linked]
         label[np.isin(label, label[linked])] = label[k]
+    if sizes.sum() > 200_000:
+        del sets, rows
+        give_back_memory()
     return pd.DataFrame(done, columns=["a", "b", "links"])
 
 

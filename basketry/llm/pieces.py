@@ -28,14 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.spark_tools import in_slices
+from basketry.llm.spark_tools import give_back_memory, in_slices, small_batches
 from basketry.sources.tables import read_table
 
 SPACE = "▁"
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
-#: Chunks whose paths a task remembers, and pairs of pieces that it knows to fit or not (some 15 and 35 MB).
-_PATHS, _PAIRS = 50_000, 200_000
+#: Chunks whose paths a task remembers (some 25 MB), and pairs of pieces that a process knows to fit or not (15 MB).
+_PATHS, _PAIRS = 100_000, 200_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -96,7 +96,7 @@ class PieceTransducer:
         self.longest = max(map(len, self.ids), default=1)
         self.texts = {i: t for t, i in self.ids.items()}
         self.last_resort = 10 - min(self.scores, default=0.0)
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by the first piece's id, times the number of pieces, plus the second's
         if self.kind == _BPE:  # pieces that merging can never produce are no arcs
             self.ids = {t: i for t, i in self.ids.items() if len(t) == 1 or self._merged(t) == [t]}
         self.chunks = self._chunks()
@@ -129,38 +129,36 @@ class PieceTransducer:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def _weight(self, before: int | None, piece: int) -> float:
-        """Weight of the arc of ``piece`` after the piece ``before`` (None: none or bytes)."""
+    def _weight(self, before: int, piece: int) -> float:
+        """Weight of the arc of ``piece`` after the piece ``before`` (-1: none or bytes)."""
         if self.kind == _UNIGRAM:
             return -self.scores[piece]
-        if before is None:
+        if before < 0:
             return 0.0
-        fits = self.pairs.get((before, piece))
-        if fits is None:
-            one, two = self.texts[before], self.texts[piece]
-            if len(self.pairs) >= _PAIRS:
-                self.pairs.clear()
-            fits = self.pairs[before, piece] = self._merged(one + two) == [one, two]
+        one, two = self.texts[before], self.texts[piece]
+        if len(self.pairs) >= _PAIRS:
+            self.pairs.clear()
+        fits = self.pairs[before * len(self.scores) + piece] = self._merged(one + two) == [one, two]
         return 0.0 if fits else inf
 
     def _fall_back(self, chunk: str, end: int, cost: list[float], back: list) -> None:
         """The byte arc of the character before ``end``, where that is no piece itself."""
         if cost[end] == inf and chunk[end - 1] not in self.ids:
-            cost[end], back[end] = cost[end - 1] + self.last_resort, (end - 1, None)
+            cost[end], back[end] = cost[end - 1] + self.last_resort, (end - 1, -1)
 
     def _shortest_path(self, chunk: str) -> tuple[int, ...]:
         """Ids along the best path through the lattice of one chunk."""
         size = len(chunk)
         cost = [0.0] + [inf] * size
-        back: list[tuple[int, int | None]] = [(0, None)] * (size + 1)
-        pairs, ends = self.pairs, 0
+        back = [(0, -1)] * (size + 1)
+        pairs, pieces, ends = self.pairs, len(self.scores), 0
         for last, (length, piece) in self.arcs.iter(chunk):
             while ends < last:  # characters that no arc reaches fall back to bytes
                 ends += 1
                 self._fall_back(chunk, ends, cost, back)
             start = last + 1 - length
             before = back[start][1]
-            fits = pairs.get((before, piece))
+            fits = pairs.get(before * pieces + piece)
             total = cost[start] + (self._weight(before, piece) if fits is None else 0.0 if fits else inf)
             if total < cost[last + 1]:
                 cost[last + 1], back[last + 1] = total, (start, piece)
@@ -171,7 +169,7 @@ class PieceTransducer:
         end = size
         while end:
             start, piece = back[end]
-            if piece is not None:
+            if piece >= 0:
                 ids.append(piece)
             elif self.fallback:
                 ids += [self.byte_ids[b] for b in reversed(chunk[start:end].encode())]
@@ -193,11 +191,6 @@ class PieceTransducer:
             ids += self.path(chunk) if len(chunk) <= 40 else self._shortest_path(chunk)
         return ids
 
-    def forget(self) -> None:
-        """Free what encoding has remembered."""
-        self.path.cache_clear()
-        self.pairs.clear()
-
     def decode(self, ids) -> str:
         """The text of ids: exact but for ``▁``, which reads as a space."""
         text = b"".join([self.output[i] for i in ids]).decode("utf-8", "replace")
@@ -232,8 +225,10 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
             ids = [None if text is None else compiled.encode(text) for text in found]
             exact = [i is None or compiled.decode(i) == text for i, text in zip(ids, found)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], ["id", "ids", "exact"])
-        compiled.forget()  # the process lives on, and other tasks need the memory
+        compiled.path.cache_clear()
+        give_back_memory()
 
+    small_batches(docs.sparkSession)
     schema = f"id {dict(texts.dtypes)['id']}, ids array<int>, exact boolean"
     encoded = texts.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
     return encoded.withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)).cast("bigint"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -12,6 +14,8 @@ from basketry.session import checkpoint_root
 
 #: Rows of a few fixed-width columns that may be broadcast (some tens of MB).
 BROADCAST_ROWS = 400_000
+#: Texts that Python gets at once.
+BATCH_ROWS = 500
 
 
 def ready(spark: SparkSession) -> None:
@@ -66,7 +70,29 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python ``BATCH_ROWS`` rows at a time, if the session's setting is higher.
+
+    The usual 10,000 rows are made for short rows.  With long texts such a batch takes some 100 MB in
+    every task, in the JVM and in Python.  The setting stays lowered for the session.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on after their tasks and share the executor's memory with its JVM, so what
+    one task has freed should not stay reserved in them.
+    """
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError):  # other C libraries do this by themselves
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches: as Python objects, texts take far more room than in a batch."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
@@ -83,5 +109,7 @@ def keep_texts(docs: DataFrame, column: str, decide: Callable[[list[str | None]]
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             yield batch.filter(pa.array(decide(batch.column(column).to_pylist()), pa.bool_()))
+        give_back_memory()
 
+    small_batches(docs.sparkSession)
     return docs.mapInArrow(kept, docs.schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.linear import fit_lasso_logistic, logistic
-from basketry.llm.spark_tools import join_checked, keep_texts, saved
+from basketry.llm.spark_tools import join_checked, keep_texts, saved, small_batches
 from basketry.sources.tables import read_table
 
 #: Most labelled rows to learn from, and most features: words, and beginnings of words
@@ -86,6 +86,7 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> ToxicityChain:
 
     names = [f"c{k}" for k in range(len(categories))]
     schema = ", ".join(f"{c} int" for c in names) + ", row bigint, words array<string>"
+    small_batches(labelled.sparkSession)
     rows = saved(rows.mapInPandas(distinct_words, schema))
     gathered = rows.orderBy("row", *names).select("row", *names).collect()
     labels = np.array([values for _, *values in gathered], float).reshape(-1, len(categories))
