@@ -1,4 +1,4 @@
-"""Reports on buyers: who comes back, how they visit, and who buys recently, often and for much.
+"""Reports on buyers: who comes back, how they visit, what they buy in which order, and who spends much.
 
 A buyer is a distinct address text, compared exactly; rows without one are left out.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.time import utc_day, utc_month
 from basketry.operators.ranking import order_statistics
+from basketry.operators.sequences import frequent_sequences
 from basketry.schemas import MONEY
 from basketry.session import checkpoint_root
 from basketry.sources.tables import read_purchases
@@ -113,6 +114,34 @@ def calendar_periods(days: DataFrame) -> DataFrame:
     return days.select(F.inline(F.array(period("month", 1), period("quarter", 3), period("year", 12)))).distinct()
 
 
+def category_sequences(purchases: DataFrame, n: int = 10) -> DataFrame:
+    """The orders of two, three and four categories that most buyers go through, ``n`` of each length.
+
+    Output: ``length, rank, categories, buyers``.  Other purchases may lie between.
+    """
+    found = frequent_sequences(purchases, "ip_address", "category", "purchase_date", n)
+    return found.toDF("length", "rank", "categories", "buyers")
+
+
+def spend_bursts(purchases: DataFrame, limit: int = 500) -> DataFrame:
+    """Times at which an address begins to spend more than ``limit`` within an hour.
+
+    Output: ``ip_address, burst_start, spend``, the last being the hour's exact sum.  An address that was
+    over the limit within the hour before is still in the same burst.
+    """
+    hour = 3_600_000_000
+    moments = purchases.dropna(subset=["ip_address", "product_price"]).groupBy("ip_address", "purchase_date").agg(F.sum("product_price").cast(MONEY).alias("price"))
+    moments = moments.withColumn("at", F.unix_micros("purchase_date")).withColumn("hour", F.floor(F.col("at") / hour))
+    # Whether a burst begins depends on the two hours before, so each clock hour of an address is
+    # judged by itself, next to copies of these two.  A busy address fills many small groups.
+    moments = moments.withColumn("judged", F.explode(F.sequence("hour", F.col("hour") + 2)))
+    in_order = Window.partitionBy("ip_address", "judged").orderBy("at")
+    moments = moments.withColumn("spend", F.sum("price").over(in_order.rangeBetween(1 - hour, 0)).cast(MONEY))
+    before = F.max(F.col("spend") > limit).over(in_order.rangeBetween(1 - hour, -1))
+    begins = moments.withColumn("before", F.coalesce(before, F.lit(False))).where(f"hour = judged and spend > {limit} and not before")
+    return begins.select("ip_address", F.col("purchase_date").alias("burst_start"), "spend")
+
+
 def run_buyer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return buyer_retention_cohorts(read_purchases(spark, folder))
 
@@ -125,6 +154,10 @@ def run_buyer_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return buyer_sessions(read_purchases(spark, folder))
 
 
+def run_category_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return category_sequences(read_purchases(spark, folder))
+
+
 def run_distinct_buyers_any_period(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Buyers of every calendar month, quarter and year, from daily summaries kept in ``store``."""
     store = store or f"{checkpoint_root(spark)}/daily-buyers-{uuid.uuid4().hex}"
@@ -172,6 +205,32 @@ SELECT ip_address, min(purchase_date) AS visit_start, max(purchase_date) AS visi
 FROM visits GROUP BY ip_address, visit
 """
 
+CATEGORY_SEQUENCES_SQL = """
+WITH bought AS (
+  SELECT DISTINCT ip_address, category, purchase_date AS t FROM purchases WHERE ip_address IS NOT NULL AND category IS NOT NULL
+),
+one AS (SELECT ip_address, [category] AS categories, min(t) AS done FROM bought GROUP BY ALL),
+two AS (SELECT ip_address, list_append(categories, category) AS categories, min(t) AS done FROM one JOIN bought USING (ip_address) WHERE t > done GROUP BY ALL),
+three AS (SELECT ip_address, list_append(categories, category) AS categories, min(t) AS done FROM two JOIN bought USING (ip_address) WHERE t > done GROUP BY ALL),
+last AS (SELECT ip_address, category, max(t) AS t FROM bought GROUP BY ALL),
+four AS (SELECT ip_address, list_append(categories, category) AS categories FROM three JOIN last USING (ip_address) WHERE t > done),
+followed AS (SELECT ip_address, categories FROM two UNION ALL SELECT ip_address, categories FROM three UNION ALL FROM four)
+SELECT CAST(len(categories) AS INTEGER) AS length,
+       CAST(row_number() OVER (PARTITION BY len(categories) ORDER BY count(*) DESC, categories) AS INTEGER) AS rank,
+       categories, count(*) AS buyers
+FROM followed GROUP BY categories QUALIFY rank <= 10
+"""
+
+SPEND_BURSTS_SQL = """
+WITH hours AS (
+  SELECT ip_address, purchase_date AS t, CAST(sum(sum(product_price)) OVER (
+    PARTITION BY ip_address ORDER BY purchase_date RANGE BETWEEN INTERVAL '3599.999999 seconds' PRECEDING AND CURRENT ROW) AS DECIMAL(38,12)) AS spend
+  FROM purchases WHERE ip_address IS NOT NULL AND product_price IS NOT NULL GROUP BY 1, 2
+),
+over_limit AS (SELECT *, lag(t) OVER (PARTITION BY ip_address ORDER BY t) AS before FROM hours WHERE spend > 500)
+SELECT ip_address, t AS burst_start, spend FROM over_limit WHERE before IS NULL OR before <= t - INTERVAL 1 HOUR
+"""
+
 #: Exact numbers of buyers, which the stored summaries estimate.
 DISTINCT_BUYERS_SQL = """
 WITH days AS (SELECT DISTINCT ip_address, timezone('UTC', purchase_date) AS day FROM purchases WHERE ip_address IS NOT NULL),

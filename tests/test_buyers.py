@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 from basketry import schemas
 from basketry.plans import buyers
@@ -64,3 +66,71 @@ def test_later_days_and_late_rows_are_added_by_themselves(spark, tmp_path):
     periods = spark.createDataFrame([(day(0), day(0)), (day(0), day(1)), (day(1), day(9)), (day(5), day(9))], "period_start date, period_end date")
     found = buyers.distinct_buyers(spark.read.parquet(store), periods).collect()
     assert {(r[0], r[1]): r[2] for r in found} == {(day(0), day(0)): 3, (day(0), day(1)): 4, (day(1), day(9)): 2}
+
+
+def _sequences(rows, n: int):
+    """Brute force: every ordered choice of two to four purchases of a buyer."""
+    own, followers = defaultdict(set), Counter()
+    for _, _, time, category, buyer in rows:
+        if None not in (category, buyer):
+            own[buyer].add((time, category))
+    for events in own.values():
+        followed = set()
+        for length in (2, 3, 4):
+            for chosen in itertools.combinations(sorted(events), length):
+                if all(a[0] < b[0] for a, b in itertools.pairwise(chosen)):
+                    followed.add(tuple(c for _, c in chosen))
+        followers.update(followed)
+    found = []
+    for length in (2, 3, 4):
+        best = sorted((-k, [c.encode() for c in s], list(s)) for s, k in followers.items() if len(s) == length)[:n]
+        found += [(length, rank, s, -k) for rank, (k, _, s) in enumerate(best, 1)]
+    return found
+
+
+@pytest.mark.parametrize("n", [1, 5, 1000])
+def test_category_sequences_equal_brute_force(spark, n):
+    rng = random.Random(n)
+    categories = ["a", "A", "b ", "", "é", "z", None]
+    # One buyer has a third of all purchases; several purchases share a moment, and days have several.
+    rows = [("p", None, START + datetime.timedelta(hours=6 * rng.randrange(30)), rng.choice(categories), "busy" if k % 3 == 0 else f"b{k % 13}") for k in range(90)]
+    rows += rows[:9] + [("p", None, START, "a", None), ("p", None, START, "z", "once")]
+    found = buyers.category_sequences(spark.createDataFrame(rows, schemas.PURCHASES).repartition(3), n).collect()
+    assert sorted((r[0], r[1], list(r[2]), r[3]) for r in found) == _sequences(rows, n)
+
+
+def test_no_purchases_have_no_sequences(spark):
+    assert buyers.category_sequences(spark.createDataFrame([], schemas.PURCHASES)).collect() == []
+
+
+def bursts_of(rows, limit: int = 500):
+    """Plain Python: an hour's sum at every purchase, and no time over the limit in the hour before."""
+    hour, own, found = datetime.timedelta(hours=1), defaultdict(list), []
+    for _, price, time, _, buyer in rows:
+        if None not in (price, buyer):
+            own[buyer].append((time, price))
+    for buyer, events in own.items():
+        over = {}
+        for t in sorted({t for t, _ in events}):
+            spend = sum(price for time, price in events if t - hour < time <= t)
+            if spend > limit:
+                if not any(t - hour < earlier for earlier in over):
+                    found.append((buyer, t, spend))
+                over[t] = spend
+    return sorted(found)
+
+
+def burst_rows(seed: int, n: int = 400):
+    """Invented purchases: busy and quiet addresses, refunds, and sums exactly at the limit or an hour apart."""
+    rng = random.Random(seed)
+    at = lambda minutes, price, who: ("p", None if price is None else Decimal(price), START + datetime.timedelta(minutes=minutes), None, who)
+    rows = [at(rng.randrange(6_000), rng.choice([None, -80, 20, 90, 240]), "busy" if k % 3 else f"b{k % 5}") for k in range(n)]
+    rows += [at(0, 500, "at limit"), at(0, 300, "an hour apart"), at(60, 300, "an hour apart"), at(0, 300, "within"), at(59, 300, "within")]
+    rows += [at(60 * k, 501, "hourly") for k in range(4)] + [at(59 * k, 501, "one long burst") for k in range(9)] + [at(1, 900, None)]
+    return [*rows, rows[1], ("p", Decimal(600), datetime.datetime(1969, 12, 31, 23, 30), None, "old"), ("p", Decimal(600), datetime.datetime(1970, 1, 1, 0, 20), None, "old")]
+
+
+def test_bursts_equal_a_plain_model(spark):
+    rows = burst_rows(3)
+    found = buyers.spend_bursts(spark.createDataFrame(rows, schemas.PURCHASES).repartition(4)).collect()
+    assert sorted(map(tuple, found)) == bursts_of(rows)
