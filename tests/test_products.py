@@ -68,6 +68,41 @@ def test_a_buyer_of_20_000_products(spark):
         assert found[a] == {b: common[b] for b in best}
 
 
+def _recommended(spark, pairs, **options):
+    """Each buyer's recommendations in order, checked to be new to them, different and ranked without gaps."""
+    found, owned = defaultdict(dict), defaultdict(set)
+    for buyer, product in pairs:
+        owned[buyer].add(product)
+    for r in products.buyer_recommendations(_bought(spark, pairs), **options).collect():
+        assert r["rank"] not in found[r["ip_address"]]
+        found[r["ip_address"]][r["rank"]] = r["product_name"]
+    sold = set().union(*(items for buyer, items in owned.items() if buyer is not None))
+    for buyer, items in owned.items():
+        offers = found[buyer]
+        assert sorted(offers) == list(range(1, 1 + (0 if buyer is None else min(10, len(sold - items)))))
+        assert len(set(offers.values())) == len(offers) and set(offers.values()) <= sold - items
+    return {buyer: [offers[k] for k in sorted(offers)] for buyer, offers in found.items()}
+
+
+def test_recommendations_come_from_what_similar_buyers_buy(spark):
+    rng = random.Random(5)
+    pairs = [(f"b{g}-{k}", f"p{g}-{i}") for g in range(4) for k in range(40) for i in rng.sample(range(50), rng.randint(5, 30))]
+    found = _recommended(spark, pairs + pairs[:50])
+    own = [offer.split("-")[0][1:] == buyer.split("-")[0][1:] for buyer, offers in found.items() for offer in offers]
+    assert len(own) == 1600 and sum(own) >= 0.9 * len(own)
+
+
+@pytest.mark.parametrize("large_buyer", [3, 1000])
+def test_every_buyer_gets_recommendations(spark, large_buyer):
+    # One buyer has all products but two, one has all, and one's only product nobody else has.
+    names = [f"p{k}" for k in range(40)] + ["P1", "", "é"]
+    pairs = [("most", p) for p in names[2:]] + [("all", p) for p in names + ["alone"]] + [("lonely", "alone"), ("", "p0"), ("x", "p0"), ("x", "p1"), (None, "only of nobody")]
+    found = _recommended(spark, pairs, large_buyer=large_buyer)
+    assert found[""][0] == "p1" and set(found["most"]) == {"p0", "p1", "alone"}
+    lone = _recommended(spark, [("a", "only a's"), ("b", "p1"), ("b", "p2"), ("c", "p2")], large_buyer=large_buyer)
+    assert lone["a"] == ["p2", "p1"]  # nobody shares a purchase with them: the most popular first
+
+
 def test_previous_prices_of_a_hot_product(spark):
     rng = random.Random(6)
     sales = [("hot" if rng.random() < 0.7 else f"p{rng.randrange(9)}", rng.randrange(900)) for _ in range(3_000)]
