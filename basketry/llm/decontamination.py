@@ -150,9 +150,10 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WI
     for items in _item_parts(benchmark, ITEM_CHARS):
 
         def clean(texts: list[str | None], items=items) -> list[bool]:
-            return [not _scan(text, *_automaton(items, window))[1] for text in texts]
+            numbers, automaton = _automaton(items, window)
+            return [not _scan(text, numbers, automaton)[1] for text in texts]
 
-        docs = keep_texts(docs, "text", clean)
+        docs = keep_texts(docs, "text", clean, lambda: _automaton.cache_clear())
     return docs
 
 

@@ -119,7 +119,7 @@ def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> Data
     def reliable(texts: list[str | None]) -> list[bool]:
         return [not classify(text, known)[3] for text in texts]
 
-    return keep_texts(docs, "text", reliable)
+    return keep_texts(docs, "text", reliable, lambda: _encoders.cache_clear())
 
 
 def run_language_identification(spark, folder: str) -> DataFrame:

@@ -78,8 +78,12 @@ def likely(one: np.ndarray, n: int, others: np.ndarray, sizes: np.ndarray, simil
     return log_likelihood(similarity + 0.005) >= log_likelihood(similarity - 0.005)
 
 
-def _digest(shingles: np.ndarray) -> bytes | None:
-    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+def _digest(shingles: np.ndarray) -> int | None:
+    """64 bits that name a set, which Spark groups and compares without sorting.
+
+    Among a billion different sets, two share a name with a chance of 3 %.
+    """
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True) if len(shingles) else None
 
 
 def sketches(docs: DataFrame, size: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -92,12 +96,12 @@ def sketches(docs: DataFrame, size: int, id_column: str = "doc_id", text_column:
                 counts.append(len(one))
                 nodes.append(_digest(one))
                 bands.append(band_keys(registers(one)) if len(one) else None)
-            yield pd.DataFrame({"id": frame["id"], "text_hash": frame["text_hash"], "n_shingles": counts, "node": nodes, "bands": bands})
+            yield pd.DataFrame({"id": frame["id"], "text_hash": frame["text_hash"], "n_shingles": counts, "node": pd.array(nodes, "Int64"), "bands": bands})
         give_back_memory()
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash"))
     small_batches(docs.sparkSession)
-    return texts.mapInPandas(sketch, "id bigint, text_hash bigint, n_shingles bigint, node binary, bands array<bigint>")
+    return texts.mapInPandas(sketch, "id bigint, text_hash bigint, n_shingles bigint, node bigint, bands array<bigint>")
 
 
 def _link_rows(frame: pd.DataFrame, size: int, similarity: float) -> pd.DataFrame:
@@ -138,7 +142,7 @@ def _link_rows(frame: pd.DataFrame, size: int, similarity: float) -> pd.DataFram
 def _linked(rows: DataFrame, size: int, similarity: float) -> DataFrame:
     """Verified links within each (place, block) of ``rows``."""
     return rows.groupBy("place", "block").applyInPandas(
-        lambda frame: _link_rows(frame, size, similarity), "a binary, b binary, links bigint"
+        lambda frame: _link_rows(frame, size, similarity), "a bigint, b bigint, links bigint"
     )
 
 

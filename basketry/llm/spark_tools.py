@@ -14,8 +14,8 @@ from basketry.session import checkpoint_root
 
 #: Rows of a few fixed-width columns that may be broadcast (some tens of MB).
 BROADCAST_ROWS = 400_000
-#: Texts that Python gets at once.
-BATCH_ROWS = 500
+#: Texts that Python gets at once, and their bytes.
+BATCH_ROWS, BATCH_BYTES = 500, 4 << 20
 
 
 def ready(spark: SparkSession) -> None:
@@ -71,14 +71,15 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Let Spark hand texts to Python ``BATCH_ROWS`` rows at a time, if the session's setting is higher.
+    """Let Spark hand over at most ``BATCH_ROWS`` rows and some ``BATCH_BYTES`` at a time.
 
     The usual 10,000 rows are made for short rows.  With long texts such a batch takes some 100 MB in
-    every task, in the JVM and in Python.  The setting stays lowered for the session.
+    every task, in the JVM and in Python.  The settings stay lowered for the session.
     """
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
         spark.conf.set(name, str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def give_back_memory() -> None:
@@ -99,16 +100,21 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iter
             yield batch.slice(at, rows)
 
 
-def keep_texts(docs: DataFrame, column: str, decide: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+def keep_texts(
+    docs: DataFrame, column: str, decide: Callable[[list[str | None]], list[bool]], release: Callable[[], None] | None = None
+) -> DataFrame:
     """Rows of ``docs`` for whose text ``decide`` says true, with all their columns.
 
     ``decide`` gets a batch of texts (null where null) and answers each.  Rows are judged
     one by one, so repeated ids, extra columns and empty tables need no special care.
+    ``release`` frees what ``decide`` keeps in memory, at the end of each task.
     """
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             yield batch.filter(pa.array(decide(batch.column(column).to_pylist()), pa.bool_()))
+        if release:
+            release()
         give_back_memory()
 
     small_batches(docs.sparkSession)
