@@ -9,6 +9,8 @@ same for all, so a few per group are enough, and no pair has to be listed.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from basketry.operators.ranking import check_n, top_n_per_group
 #: Owners with more items than this count as large.
 LARGE_OWNER = 300
 
+#: Holdings that one task scores together, and of these how many at a time.
+BLOCK_HOLDINGS = 500_000
+PIECE_HOLDINGS = 20_000
+
 
 def numbered_items(owned: DataFrame, owner: str, item: str) -> tuple[DataFrame, DataFrame]:
     """(items, holdings): every item with a number in ascending order and its owners, and (owner, number) pairs.
@@ -50,15 +56,9 @@ def _groups_of_large_owners(holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, shared.agg(F.count(F.lit(1)).alias("more")).checkpoint()
 
 
-def most_in_common(owned: DataFrame, owner: str, item: str, n: int, large_owner: int = LARGE_OWNER) -> DataFrame:
-    """Each item's ``n`` others that most of its owners also have: item, other, owners, share.
-
-    ``owners`` have both items, and ``share`` is their part of all owners of ``item``.  Ties go to
-    the other item that comes first in binary order.  Rows with a null owner or item are left
-    out, and repeated rows change nothing.
-    """
+def partners_in_common(holdings: DataFrame, n: int, large_owner: int = LARGE_OWNER) -> DataFrame:
+    """(a, b, common): each item's ``n`` others that most of its owners also have, for the holdings of ``numbered_items``."""
     check_n(n)
-    items, holdings = numbered_items(owned, owner, item)
     large = holdings.groupBy("owner").count().where(F.col("count") > large_owner).select("owner").checkpoint()
     pairs = _pairs_of_small_owners(holdings.join(large, "owner", "left_anti"))
     if not large.isEmpty():
@@ -75,7 +75,87 @@ def most_in_common(owned: DataFrame, owner: str, item: str, n: int, large_owner:
         offers = top_n_per_group(offers, ["group"], "more", ["b"], n + 1)
         rest = members.join(offers, "group").select(F.col("number").alias("a"), "b", F.col("more").alias("common")).where("a <> b")
         pairs = pairs.union(rest).groupBy("a", "b").agg(F.max("common").alias("common"))
-    best = top_n_per_group(pairs, ["a"], "common", ["b"], n)
+    return top_n_per_group(pairs, ["a"], "common", ["b"], n)
+
+
+def most_in_common(owned: DataFrame, owner: str, item: str, n: int, large_owner: int = LARGE_OWNER) -> DataFrame:
+    """Each item's ``n`` others that most of its owners also have: item, other, owners, share.
+
+    ``owners`` have both items, and ``share`` is their part of all owners of ``item``.  Ties go to
+    the other item that comes first in binary order.  Rows with a null owner or item are left
+    out, and repeated rows change nothing.
+    """
+    items, holdings = numbered_items(owned, owner, item)
+    best = partners_in_common(holdings, n, large_owner)
     named = best.join(items.select(F.col("number").alias("a"), F.col("item"), F.col("owners").alias("all_owners")), "a")
     named = named.join(items.select(F.col("number").alias("b"), F.col("item").alias("other")), "b")
     return named.select("item", "other", F.col("common").alias("owners"), (F.col("common") / F.col("all_owners")).alias("share"))
+
+
+def _added_up(keys: np.ndarray, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, each with the sum of its votes."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(votes[order], first) if len(first) else votes
+
+
+def _best_of_block(held: pa.Table, lists: pa.Table, n: int) -> pa.Table:
+    """(owner, held, numbers) of every owner in ``held`` (owner, number), by the votes in ``lists`` (item, others, votes)."""
+    owners = held["owner"].combine_chunks().dictionary_encode()
+    owner, number = owners.indices.to_numpy(), held["number"].to_numpy()
+    others = lists["others"].combine_chunks()
+    lengths, votes = others.value_lengths().to_numpy(), lists["votes"].combine_chunks().flatten().to_numpy().astype("int64")
+    others = others.flatten().to_numpy()
+    names = np.unique(np.concatenate([number, others]))
+    others, size = np.searchsorted(names, others), len(names)
+    # Where the votes of an item begin, and how many there are.
+    starts, counts = np.zeros(size, "int64"), np.zeros(size, "int64")
+    voting = np.searchsorted(names, lists["item"].to_numpy())
+    starts[voting], counts[voting] = np.cumsum(lengths) - lengths, lengths
+
+    owned = np.sort(owner.astype("int64") * size + np.searchsorted(names, number))
+    keys = sums = np.zeros(0, "int64")
+    chosen, found = [], np.zeros(len(owners.dictionary), "int64")
+    for at in range(0, len(owned), PIECE_HOLDINGS):
+        piece = owned[at : at + PIECE_HOLDINGS]
+        many = counts[piece % size]
+        place = np.arange(many.sum()) + np.repeat(starts[piece % size] - np.cumsum(many) + many, many)
+        more = np.repeat(piece // size * size, many) + others[place]
+        keys, sums = _added_up(np.concatenate([keys, more]), np.concatenate([sums, votes[place]]))
+        # The piece's last owner may go on in the next one.
+        done = len(keys) if at + PIECE_HOLDINGS >= len(owned) else np.searchsorted(keys, piece[-1] // size * size)
+        ready, score = keys[:done], sums[:done]
+        new = owned[np.minimum(np.searchsorted(owned, ready), len(owned) - 1)] != ready
+        ready, score = ready[new], score[new]
+        ready = ready[np.lexsort((-score, ready // size))]
+        whose = ready // size
+        ready = ready[np.arange(len(ready)) - np.searchsorted(whose, whose) < n]
+        chosen.append(names[ready % size])
+        found += np.bincount(ready // size, minlength=len(found))
+        keys, sums = keys[done:], sums[done:]
+    ends = pa.array(np.concatenate([[0], np.cumsum(found)]), pa.int32())
+    numbers = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(chosen), pa.int64()))
+    return pa.table({"owner": owners.dictionary, "held": pa.array(np.bincount(owner), pa.int32()), "numbers": numbers})
+
+
+def best_by_votes(holdings: DataFrame, votes: DataFrame, n: int) -> DataFrame:
+    """(owner, held, numbers): for every owner up to ``n`` items they lack for which their items vote most, best first.
+
+    ``holdings`` are those of ``numbered_items``, and ``votes`` has (number, other, votes), whole numbers.
+    ``held`` counts the owner's items.  Ties go to the smaller number.  All votes of all owners are far
+    more than the holdings, so they never leave a task: owners are dealt into blocks, and
+    each block gets the votes of the items that occur in it.
+    """
+    check_n(n)
+    blocks = 1 + holdings.count() // BLOCK_HOLDINGS
+    held = holdings.withColumn("block", F.pmod(F.xxhash64("owner"), F.lit(blocks)))
+    lists = votes.groupBy("number").agg(F.collect_list(F.struct("other", "votes")).alias("v"))
+    lists = lists.select("number", F.col("v.other").alias("others"), F.col("v.votes").alias("votes"))
+    lists = held.select("block", "number").distinct().join(lists, "number").select(F.col("block").alias("for"), F.col("number").alias("item"), "others", "votes")
+
+    def best(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _best_of_block(left, right, n)
+
+    blocked = held.groupBy("block").cogroup(lists.groupBy("for"))
+    return blocked.applyInArrow(best, "owner string, held int, numbers array<bigint>")

@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketry import schemas
+from basketry.operators import baskets
 from basketry.plans import products
 
 START = datetime.datetime(2020, 1, 1)
@@ -103,6 +105,36 @@ def test_every_buyer_gets_recommendations(spark, large_buyer):
     assert lone["a"] == ["p2", "p1"]  # nobody shares a purchase with them: the most popular first
 
 
+def test_votes_add_up_within_blocks_of_owners(spark, monkeypatch):
+    rng = random.Random(7)
+    held = {f"o{k}": set(rng.sample(range(60), rng.choice([1, 3, 9, 55]))) for k in range(80)}
+    votes = {(a, b): rng.randint(1, 5) for a in range(50) for b in rng.sample(range(70), 12) if a != b}
+    expected = {}
+    for owner, items in held.items():
+        sums = Counter()
+        for (a, b), more in votes.items():
+            sums[b] += more * (a in items and b not in items)
+        expected[owner] = (len(items), sorted((b for b in sums if sums[b]), key=lambda b: (-sums[b], b))[:4])
+    holdings = spark.createDataFrame([(o, i) for o, items in held.items() for i in items], "owner string, number bigint")
+    listed = spark.createDataFrame([(*pair, more) for pair, more in votes.items()], "number bigint, other bigint, votes bigint")
+    monkeypatch.setattr(baskets, "BLOCK_HOLDINGS", 300)
+    best = baskets.best_by_votes(holdings, listed, 4)
+    assert {r["owner"]: (r["held"], r["numbers"]) for r in best.collect()} == expected
+    # Only holdings and the lists of votes are shuffled, never the votes that an owner's items add up to.
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Exchange" not in plan.split("FlatMapCoGroupsInArrow")[0]
+
+    # An owner whose items fill several pieces.
+    monkeypatch.setattr(baskets, "PIECE_HOLDINGS", 7)
+    pairs = pa.table(dict(zip(("owner", "number"), zip(*[(o, i) for o, items in held.items() for i in items]))))
+    lists = defaultdict(lambda: ([], []))
+    for (a, b), more in votes.items():
+        lists[a][0].append(b), lists[a][1].append(more)
+    lists = pa.table({"item": list(lists), "others": [x for x, _ in lists.values()], "votes": [x for _, x in lists.values()]})
+    found = baskets._best_of_block(pairs, lists, 4).to_pylist()
+    assert {r["owner"]: (r["held"], r["numbers"]) for r in found} == expected
+
+
 def test_previous_prices_of_a_hot_product(spark):
     rng = random.Random(6)
     sales = [("hot" if rng.random() < 0.7 else f"p{rng.randrange(9)}", rng.randrange(900)) for _ in range(3_000)]
