@@ -13,6 +13,7 @@ import duckdb
 import pytest
 
 from basketry import schemas
+from basketry.operators.sequences import frequent_sequences
 from basketry.plans import buyers
 from basketry.sources.tables import read_purchases
 
@@ -99,6 +100,15 @@ def test_category_sequences_equal_brute_force(spark, n):
     assert sorted((r[0], r[1], list(r[2]), r[3]) for r in found) == _sequences(rows, n)
 
 
+@pytest.mark.parametrize("large_owner", [0, 8, 1000])
+def test_sequences_of_ordinary_and_busy_buyers_add_up(spark, large_owner):
+    rng = random.Random(8)
+    rows = [("p", None, START + datetime.timedelta(hours=7 * rng.randrange(40)), rng.choice("abcd"), f"b{min(k % 16, 11)}") for k in range(110)]
+    events = spark.createDataFrame(rows, schemas.PURCHASES)
+    found = frequent_sequences(events, "ip_address", "category", "purchase_date", 6, large_owner=large_owner).collect()
+    assert sorted((r[0], r[1], list(r[2]), r[3]) for r in found) == _sequences(rows, 6)
+
+
 def test_no_purchases_have_no_sequences(spark):
     assert buyers.category_sequences(spark.createDataFrame([], schemas.PURCHASES)).collect() == []
 
