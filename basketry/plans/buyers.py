@@ -131,14 +131,15 @@ def spend_bursts(purchases: DataFrame, limit: int = 500) -> DataFrame:
     """
     hour = 3_600_000_000
     moments = purchases.dropna(subset=["ip_address", "product_price"]).groupBy("ip_address", "purchase_date").agg(F.sum("product_price").cast(MONEY).alias("price"))
-    moments = moments.withColumn("at", F.unix_micros("purchase_date")).withColumn("hour", F.floor(F.col("at") / hour))
-    # Whether a burst begins depends on the two hours before, so each clock hour of an address is
-    # judged by itself, next to copies of these two.  A busy address fills many small groups.
-    moments = moments.withColumn("judged", F.explode(F.sequence("hour", F.col("hour") + 2)))
+    day_of = lambda at: F.floor(at / (24 * hour))
+    # Whether a burst begins depends on the two hours before, so each day of an address is judged
+    # by itself, next to copies of the last two hours before it.  A busy address fills many small groups.
+    at = F.unix_micros("purchase_date")
+    moments = moments.select("*", F.explode(F.sequence(day_of(at), day_of(at + 2 * hour))).alias("judged")).withColumn("at", at)
     in_order = Window.partitionBy("ip_address", "judged").orderBy("at")
     moments = moments.withColumn("spend", F.sum("price").over(in_order.rangeBetween(1 - hour, 0)).cast(MONEY))
     before = F.max(F.col("spend") > limit).over(in_order.rangeBetween(1 - hour, -1))
-    begins = moments.withColumn("before", F.coalesce(before, F.lit(False))).where(f"hour = judged and spend > {limit} and not before")
+    begins = moments.withColumn("before", F.coalesce(before, F.lit(False))).where(day_of(F.col("at")) == F.col("judged")).where(f"spend > {limit} and not before")
     return begins.select("ip_address", F.col("purchase_date").alias("burst_start"), "spend")
 
 

@@ -144,3 +144,12 @@ def test_bursts_equal_a_plain_model(spark):
     rows = burst_rows(3)
     found = buyers.spend_bursts(spark.createDataFrame(rows, schemas.PURCHASES).repartition(4)).collect()
     assert sorted(map(tuple, found)) == bursts_of(rows)
+
+
+def test_bursts_around_midnight_equal_a_plain_model(spark):
+    rng = random.Random(9)
+    # Invented purchases within three hours of midnight, when one day's bursts reach into the next.
+    night = lambda: START + datetime.timedelta(days=rng.randrange(1, 5), minutes=rng.randrange(-180, 180))
+    rows = [("p", Decimal(rng.choice([60, 200, 450])), night(), None, f"b{k % 6}") for k in range(300)]
+    purchases = spark.createDataFrame(rows, schemas.PURCHASES).repartition(4)
+    assert sorted(map(tuple, buyers.spend_bursts(purchases).collect())) == bursts_of(rows)
