@@ -9,7 +9,8 @@ lattice of arcs between character positions, and its best path in the tropical s
 In a unigram model an arc weighs minus the log-probability of its piece.  A byte-pair model
 has no such weights: its merges allow a piece after another only if merging the text of both
 gives just these two.  Such a pair weighs nothing and any other is infinitely heavy, which
-leaves exactly one finite path, the one that merging finds.
+leaves exactly one finite path, the one that merging finds.  A search that tries long pieces
+first meets it after few arcs, so the others are never weighed.
 """
 
 from __future__ import annotations
@@ -93,12 +94,15 @@ class PieceTransducer:
             elif kind == 2:
                 self.unknown = index
         self.fallback = any(self.byte_ids)
-        self.longest = max(map(len, self.ids), default=1)
-        self.texts = {i: t for t, i in self.ids.items()}
+        self.reach: dict[str, int] = {}  # length of the longest piece that begins with these three characters
+        for text in self.ids:
+            self.reach[text[:3]] = max(len(text), self.reach.get(text[:3], 2))
         self.last_resort = 10 - min(self.scores, default=0.0)
         self.pairs: dict[int, bool] = {}  # by the first piece's id, times the number of pieces, plus the second's
+        self.merges: dict[int, tuple[tuple[float, str, str], ...]] = {}
         if self.kind == _BPE:  # pieces that merging can never produce are no arcs
-            self.ids = {t: i for t, i in self.ids.items() if len(t) == 1 or self._merged(t) == [t]}
+            self.merges = {i: self._merges(t) for t, i in self.ids.items()}
+            self.ids = {t: i for t, i in self.ids.items() if self.merges[i][-1][1] == t}
         self.chunks = self._chunks()
         self.arcs = ahocorasick.Automaton()
         for text, piece in self.ids.items():
@@ -117,66 +121,124 @@ class PieceTransducer:
         odd = re.escape("".join(sorted(mixed)))
         return re.compile(f"{SPACE}*[^\\W_{odd}]+|{SPACE}*(?:[\\W_{odd}](?<!{SPACE}))+|{SPACE}+")
 
-    def _merged(self, text: str) -> list[str]:
-        """What byte-pair merging makes of a short text: the best-scored pair first."""
-        parts = list(text)
-        while len(parts) > 1:
+    def _merges(self, text: str) -> tuple[tuple[float, str, str], ...]:
+        """How byte-pair merging, the best-scored pair first, goes on a piece's text.
+
+        Each merge's score, with the first and the last part before it; at the end, no score and what is left.
+        """
+        parts, steps = list(text), []
+        while True:
             joined = [self.ids.get(a + b) for a, b in zip(parts, parts[1:])]
             known = [(-self.scores[i], k) for k, i in enumerate(joined) if i is not None]
             if not known:
-                break
-            k = min(known)[1]
+                return (*steps, (-inf, parts[0], parts[-1]))
+            cost, k = min(known)
+            steps.append((-cost, parts[0], parts[-1]))
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return parts
 
     def _weight(self, before: int, piece: int) -> float:
         """Weight of the arc of ``piece`` after the piece ``before`` (-1: none or bytes)."""
         if self.kind == _UNIGRAM:
             return -self.scores[piece]
-        if before < 0:
-            return 0.0
-        one, two = self.texts[before], self.texts[piece]
+        return 0.0 if before < 0 or self._fits(before, piece) else inf
+
+    def _fits(self, one: int, two: int) -> bool:
+        """Whether merging the text of both pieces gives just these two.
+
+        Each is merged as it would be alone, unless a merge across their border comes first.
+        """
+        left, right = iter(self.merges[one]), iter(self.merges[two])
+        (own, _, end), (other, start, _) = next(left), next(right)
+        while True:
+            across = self.ids.get(end + start)
+            if across is not None and self.scores[across] > own and self.scores[across] >= other:
+                fits = False
+                break
+            if own == other == -inf:
+                fits = True
+                break
+            if own >= other:
+                own, _, end = next(left)
+            else:
+                other, start, _ = next(right)
         if len(self.pairs) >= _PAIRS:
             self.pairs.clear()
-        fits = self.pairs[before * len(self.scores) + piece] = self._merged(one + two) == [one, two]
-        return 0.0 if fits else inf
+        self.pairs[one * len(self.scores) + two] = fits
+        return fits
 
     def _fall_back(self, chunk: str, end: int, cost: list[float], back: list) -> None:
         """The byte arc of the character before ``end``, where that is no piece itself."""
         if cost[end] == inf and chunk[end - 1] not in self.ids:
             cost[end], back[end] = cost[end - 1] + self.last_resort, (end - 1, -1)
 
-    def _shortest_path(self, chunk: str) -> tuple[int, ...]:
-        """Ids along the best path through the lattice of one chunk."""
+    def _finite_path(self, chunk: str) -> list[tuple[int, int]]:
+        """Starts and pieces (-1: bytes) of the one path that merging allows; none if there is no such path.
+
+        Only one path leads to a position, so a position without a way on is not tried again.
+        """
+        ids, pairs, reach, pieces, size = self.ids, self.pairs, self.reach, len(self.scores), len(chunk)
+        path: list[tuple[int, int]] = []
+        dead: set[int] = set()
+        start, before, end = 0, -1, min(size, reach.get(chunk[:3], 2))
+        while start < size:
+            while end > start:
+                piece = ids.get(chunk[start:end])
+                if piece is not None and end not in dead:
+                    fits = before < 0 or pairs.get(before * pieces + piece)
+                    if self._fits(before, piece) if fits is None else fits:
+                        break
+                end -= 1
+            else:
+                piece, end = -1, start + 1
+                if end in dead or chunk[start] in ids:
+                    if not path:
+                        return []
+                    dead.add(start)
+                    end = start - 1
+                    start, _ = path.pop()
+                    before = path[-1][1] if path else -1
+                    continue
+            path.append((start, piece))
+            start, before = end, piece
+            end = min(size, start + reach.get(chunk[start : start + 3], 2))
+        return path
+
+    def _lightest_path(self, chunk: str) -> list[tuple[int, int]]:
+        """Starts and pieces (-1: bytes) of the path of least weight, from all arcs of the lattice."""
         size = len(chunk)
         cost = [0.0] + [inf] * size
         back = [(0, -1)] * (size + 1)
-        pairs, pieces, ends = self.pairs, len(self.scores), 0
+        ends = 0
         for last, (length, piece) in self.arcs.iter(chunk):
             while ends < last:  # characters that no arc reaches fall back to bytes
                 ends += 1
                 self._fall_back(chunk, ends, cost, back)
             start = last + 1 - length
-            before = back[start][1]
-            fits = pairs.get(before * pieces + piece)
-            total = cost[start] + (self._weight(before, piece) if fits is None else 0.0 if fits else inf)
+            total = cost[start] + self._weight(back[start][1], piece)
             if total < cost[last + 1]:
                 cost[last + 1], back[last + 1] = total, (start, piece)
         while ends < size:
             ends += 1
             self._fall_back(chunk, ends, cost, back)
-        ids: list[int] = []
-        end = size
+        path, end = [], size
         while end:
-            start, piece = back[end]
+            path.append(back[end])
+            end = back[end][0]
+        return path[::-1]
+
+    def _shortest_path(self, chunk: str) -> tuple[int, ...]:
+        """Ids along the best path through the lattice of one chunk."""
+        path = (self.kind == _BPE and self._finite_path(chunk)) or self._lightest_path(chunk)
+        ids: list[int] = []
+        for at, (start, piece) in enumerate(path):
             if piece >= 0:
                 ids.append(piece)
             elif self.fallback:
-                ids += [self.byte_ids[b] for b in reversed(chunk[start:end].encode())]
+                end = path[at + 1][0] if at + 1 < len(path) else len(chunk)
+                ids += [self.byte_ids[b] for b in chunk[start:end].encode()]
             else:
                 ids.append(self.unknown)
-            end = start
-        return tuple(reversed(ids))
+        return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; an empty text has none."""

@@ -29,6 +29,15 @@ def test_shortest_paths_are_the_tokenizer_s_encoding(model):
         assert compiled.decode(ids) == text
 
 
+def test_merged_pieces_are_found_without_weighing_every_arc(model):
+    reference = sentencepiece.SentencePieceProcessor(model_proto=model)
+    compiled, rng = pieces.PieceTransducer(model), random.Random(4)
+    compiled.arcs = None  # the lattice of all arcs
+    short = sorted(text for text in compiled.ids if len(text) < 4)
+    for text in TEXTS + [" ".join("".join(rng.choices(short, k=5)).replace(pieces.SPACE, "") for _ in range(9)) for _ in range(1000)]:
+        assert compiled.encode(text) == reference.encode(text)
+
+
 def test_a_unigram_model_takes_the_likeliest_pieces():
     import struct
 
