@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import time
 from decimal import Decimal
 
 import pytest
@@ -52,7 +53,7 @@ def test_run_ids_that_look_like_numbers_stay_whole(spark, tmp_path):
 def test_the_later_attempt_wins_though_the_clock_is_behind(spark, tmp_path, monkeypatch):
     location, now = str(tmp_path / "report"), 10**18
     for minutes, count in ((0, 3), (1, 9)):
-        monkeypatch.setattr(report_tables.time, "time_ns", lambda at=now - minutes * 60 * 10**9: at)
+        monkeypatch.setattr(time, "time_ns", lambda at=now - minutes * 60 * 10**9: at)
         report_tables.publish_run(spark.createDataFrame([("toys", count)], "category string, count bigint"), location, "r")
     assert [r["count"] for r in report_tables.read_runs(spark, location).collect()] == [9]
 
