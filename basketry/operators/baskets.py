products_bought_together: move holdings and pairs through fewer shuffles

Symptom: The report shuffled 945 MB to compare the products of 4,080,000 purchases.
Evidence: Buyers' products were made distinct twice and shuffled by buyer four times to part large buyers from others, and all pairs went through three more shuffles in both orders.
Fix: Names are numbered before holdings are built, one capped list per buyer tells large buyers, and pairs stay in one order until only each product's best are kept.
Effect: at 1 GB of input CPU 1215 -> 1098 s, shuffle 6.24 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 641 -> 471 MB; at 6 GB of input CPU 5790 -> 4376 s, shuffle 37.99 -> 21.35 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.36 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 1081 -> 942 s, shuffle 5.68 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 573 -> 403 MB.

@@ -29,28 +29,44 @@ def numbered_items(owned: DataFrame, owner: str, item: str) -> tuple[DataFrame,
 
     Numbers take the place of long names in all that follows, and compare as names do.
     """
-    owned = owned.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna().distinct()
-    items = owned.groupBy("item").agg(F.count(F.lit(1)).alias("owners"))
-    items = items.orderBy("item").withColumn("number", F.monotonically_increasing_id()).checkpoint()
-    return items, owned.join(items.select("item", "number"), "item").select("owner", "number").checkpoint()
+    owned = owned.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna()
+    # Names alone are few, so numbering them first moves the long list of owners only once.
+    names = owned.select("item").distinct().orderBy("item").withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    holdings = owned.distinct().join(names, "item").select("owner", "number").checkpoint()
+    owners = holdings.groupBy("number").agg(F.count(F.lit(1)).alias("owners"))
+    return names.join(owners, "number").select("item", "owners", "number").checkpoint(), holdings
 
 
-def _pairs_of_small_owners(holdings: DataFrame) -> DataFrame:
-    """(a, b, common): both orders of each pair of items, with the number of owners that have both."""
-    listed = holdings.groupBy("owner").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
-    firsts = listed.select("numbers", F.posexplode("numbers").alias("at", "a")).where(F.col("at") < F.size("numbers") - 1)
+def _lists_of_owners(holdings: DataFrame, most: int) -> DataFrame:
+    """(owner, numbers): every owner's items in ascending order, or the first ``most`` of them."""
+    first = Window.partitionBy("owner").orderBy("number")
+    first = holdings.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most)
+    return first.groupBy("owner").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+
+
+def _pairs_of_small_owners(lists: DataFrame) -> DataFrame:
+    """(a, b, common): each pair of items with a < b, and the number of owners that have both."""
+    firsts = lists.select("numbers", F.posexplode("numbers").alias("at", "a")).where(F.col("at") < F.size("numbers") - 1)
     rest = F.slice("numbers", F.col("at") + 2, F.size("numbers"))
-    pairs = firsts.select("a", F.explode(rest).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
-    return pairs.select(F.explode(F.array(F.struct("a", "b", "common"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "common"))).alias("p")).select("p.*")
+    return firsts.select("a", F.explode(rest).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+
+
+def _best_of_pairs(pairs: DataFrame, n: int) -> DataFrame:
+    """(a, b, common): each item's ``n`` best partners, for pairs that are listed in one order only."""
+    both = F.array(F.struct("a", "b", "common"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "common"))
+    return top_n_per_group(pairs.select(F.inline(both)), ["a"], "common", ["b"], n)
 
 
 def _groups_of_large_owners(holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(members, shared): the group of every item that large owners have, and the owners that two groups share.
 
-    Two items are in one group if the same large owners have them.  Two 64-bit sums of owner hashes name a group.
+    Two items are in one group if the same large owners have them.  Two 64-bit sums of owner hashes tell
+    groups apart, and the first item of a group stands for it, as a number is short.
     """
     digest = lambda seed: F.expr(f"bit_xor(xxhash64(owner, {seed}))")
-    members = holdings.groupBy("number").agg(F.struct(digest(0).alias("x"), digest(1).alias("y")).alias("group")).checkpoint()
+    marked = holdings.groupBy("number").agg(digest(0).alias("x"), digest(1).alias("y"))
+    groups = marked.groupBy("x", "y").agg(F.min("number").alias("group"))
+    members = marked.join(groups, ["x", "y"]).select("number", "group").checkpoint()
     owners = holdings.join(members, "number").select("owner", "group").distinct()
     shared = owners.join(owners.withColumnRenamed("group", "other"), "owner").groupBy("group", "other")
     return members, shared.agg(F.count(F.lit(1)).alias("more")).checkpoint()
@@ -59,23 +75,27 @@ def _groups_of_large_owners(holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
 def partners_in_common(holdings: DataFrame, n: int, large_owner: int = LARGE_OWNER) -> DataFrame:
     """(a, b, common): each item's ``n`` others that most of its owners also have, for the holdings of ``numbered_items``."""
     check_n(n)
-    large = holdings.groupBy("owner").count().where(F.col("count") > large_owner).select("owner").checkpoint()
-    pairs = _pairs_of_small_owners(holdings.join(large, "owner", "left_anti"))
-    if not large.isEmpty():
-        members, shared = _groups_of_large_owners(holdings.join(large, "owner", "left_semi"))
-        # Listed pairs lack the large owners that have both items.
-        both = pairs.join(members.withColumnRenamed("number", "a"), "a", "left")
-        both = both.join(members.select(F.col("number").alias("b"), F.col("group").alias("other")), "b", "left").join(shared, ["group", "other"], "left")
-        pairs = both.select("a", "b", (F.col("common") + F.coalesce("more", F.lit(0))).alias("common"))
-        # An item's best partners among the rest: of each group the first n + 1 (one may be the item
-        # itself), and of all groups again n + 1.  Whatever comes later has n better ones before it.
-        first = Window.partitionBy("group").orderBy("number")
-        first = members.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= n + 1)
-        offers = shared.join(first.select(F.col("group").alias("other"), F.col("number").alias("b")), "other")
-        offers = top_n_per_group(offers, ["group"], "more", ["b"], n + 1)
-        rest = members.join(offers, "group").select(F.col("number").alias("a"), "b", F.col("more").alias("common")).where("a <> b")
-        pairs = pairs.union(rest).groupBy("a", "b").agg(F.max("common").alias("common"))
-    return top_n_per_group(pairs, ["a"], "common", ["b"], n)
+    # One item more than a small owner can have tells the large ones.
+    lists = _lists_of_owners(holdings, large_owner + 1).checkpoint()
+    large = lists.where(F.size("numbers") > large_owner).select("owner")
+    pairs = _pairs_of_small_owners(lists.where(F.size("numbers") <= large_owner))
+    if large.isEmpty():
+        return _best_of_pairs(pairs, n)
+    members, shared = _groups_of_large_owners(holdings.join(large, "owner", "left_semi").checkpoint())
+    # Listed pairs lack the large owners that have both items.
+    both = pairs.join(members.withColumnRenamed("number", "a"), "a", "left")
+    both = both.join(members.select(F.col("number").alias("b"), F.col("group").alias("other")), "b", "left").join(shared, ["group", "other"], "left")
+    listed = _best_of_pairs(both.select("a", "b", (F.col("common") + F.coalesce("more", F.lit(0))).alias("common")), n)
+    # An item's best partners among the rest: of each group the first n + 1 (one may be the item
+    # itself), and of all groups again n + 1.  Whatever comes later has n better ones before it.
+    first = Window.partitionBy("group").orderBy("number")
+    first = members.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= n + 1)
+    offers = shared.join(first.select(F.col("group").alias("other"), F.col("number").alias("b")), "other")
+    offers = top_n_per_group(offers, ["group"], "more", ["b"], n + 1)
+    rest = members.join(offers, "group").select(F.col("number").alias("a"), "b", F.col("more").alias("common")).where("a <> b")
+    # A listed pair that is not among the n best can come back with a smaller count only, so it stays out.
+    best = listed.union(rest).groupBy("a", "b").agg(F.max("common").alias("common"))
+    return top_n_per_group(best, ["a"], "common", ["b"], n)
 
 
 def most_in_common(owned: DataFrame, owner: str, item: str, n: int, large_owner: int = LARGE_OWNER) -> DataFrame:

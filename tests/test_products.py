@@ -48,6 +48,25 @@ def test_products_bought_together_equal_brute_force(spark, large_buyer):
     assert {a: sorted(others, key=lambda x: (-x[1], x[0].encode())) for a, others in found.items()} == _together(pairs, 4)
 
 
+def test_pairs_are_cut_to_the_best_before_large_buyers_add_theirs(spark):
+    pairs = [(f"b{k}", f"p{k % 7}") for k in range(40)] + [("b0", f"p{k}") for k in range(9)]
+    _, holdings = baskets.numbered_items(_bought(spark, pairs), "ip_address", "product_name")
+    plan = baskets.partners_in_common(holdings, 4, large_owner=3)._jdf.queryExecution().optimizedPlan().toString()
+    listed = plan.split("Union", 1)[1]
+    assert listed.index("Window ") < listed.index("Join ")
+
+
+def test_items_are_numbered_by_name_and_count_every_owner_once(spark):
+    rows = [("b", "z"), ("b", "z"), ("a", "z"), ("a", "Z"), ("", "é"), (None, "only without a buyer"), ("a", None), (None, None)]
+    purchases = spark.createDataFrame(rows, "buyer string, product string").repartition(3)
+    items, holdings = baskets.numbered_items(purchases, "buyer", "product")
+    found = items.orderBy("number").collect()
+    assert [(r["item"], r["owners"]) for r in found] == [("Z", 1), ("z", 2), ("é", 1)]
+    names = {r["number"]: r["item"] for r in found}
+    assert sorted((r["owner"], names[r["number"]]) for r in holdings.collect()) == [("", "é"), ("a", "Z"), ("a", "z"), ("b", "z")]
+    assert products.products_bought_together(_bought(spark, [])).collect() == []
+
+
 def test_a_buyer_of_20_000_products(spark):
     names = [f"p{k:05d}" for k in range(20_000)]
     rng = random.Random(8)
