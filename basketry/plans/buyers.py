@@ -77,7 +77,8 @@ def buyer_sessions(purchases: DataFrame, idle_minutes: int = 30) -> DataFrame:
         F.min("purchase_date").alias("first"), F.max("purchase_date").alias("last"),
         F.count(F.lit(1)).alias("purchases"), F.coalesce(F.sum("product_price"), F.lit(0)).cast(MONEY).alias("spend"),
     )
-    in_order = Window.partitionBy("ip_address").orderBy("span")
+    # Spans don't overlap, so their first purchases order them, and their numbers stay behind.
+    in_order = Window.partitionBy("ip_address").orderBy("first")
     waited = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
     visits = spans.withColumn("begins", (waited >= idle).cast("bigint"))
     visits = visits.withColumn("visit", F.coalesce(F.sum("begins").over(in_order), F.lit(0)))

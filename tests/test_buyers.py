@@ -46,6 +46,18 @@ def test_visits_equal_a_plain_model(spark):
     assert sorted(map(tuple, found)) == _visits(rows)
 
 
+def test_visits_leave_span_numbers_behind(spark):
+    found = buyers.buyer_sessions(spark.createDataFrame([], schemas.PURCHASES))
+    assert "AS span" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.collect() == []
+
+
+def test_visits_with_unknown_times_stand_apart(spark):
+    rows = [("p", Decimal(2), None, None, "b"), ("p", None, None, None, "b"), ("p", Decimal(1), START, None, "b"), ("p", Decimal(1), START, None, "b")]
+    found = buyers.buyer_sessions(spark.createDataFrame(rows, schemas.PURCHASES).repartition(2)).collect()
+    assert [tuple(r) for r in found] == [("b", START, START, 4, Decimal(4))]
+
+
 def test_buyers_of_any_period_from_daily_summaries(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.01")
     con = duckdb.connect()
